@@ -69,12 +69,16 @@ def dedup_by_key(df: DataFrame, keys, order_by: str = "ingest_seq") -> DataFrame
 def new_rows(batch: DataFrame, published_keys: DataFrame, keys=("transaction_id",)) -> DataFrame:
     """Insert-only diff: rows of ``batch`` whose key is not yet published.
 
-    A changed row with a known key is ignored; a null key never matches.
+    A changed row with a known key is ignored.  Keys compare null-safely, so
+    a null key is new until a row with a null key has been published, and
+    publishing the same batch twice appends nothing the second time.
     Catalyst chooses the join strategy from table statistics; the published
     side is never force-broadcast because it grows without bound.
     """
     keys = list(keys)
-    return batch.join(published_keys.select(*keys), keys, "left_anti")
+    other = published_keys.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)])
+    cond = [batch[k].eqNullSafe(other[f"_pk_{i}"]) for i, k in enumerate(keys)]
+    return batch.join(other, cond, "left_anti")
 
 
 def publish_candidates(staged: DataFrame, as_of_col: Column, rules=DEFAULT_RULES, score: float = 1.0,

@@ -59,3 +59,43 @@ def materialize_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild all four models from the published table and report their row counts."""
     counts = build_models(published(spark, base_dir), model_targets(spark))
     return spark.createDataFrame(list(counts.items()), "model_name STRING, row_count BIGINT")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the models hold, used by tests.
+# --------------------------------------------------------------------------
+
+def _standardized_sql(source: str) -> str:
+    return f"""
+SELECT transaction_id, user_id, lower(trim(product_category, ' ')) AS product_category, amount,
+       upper(trim(currency, ' ')) AS currency, transaction_date, transaction_date::DATE AS transaction_day,
+       upper(trim(status, ' ')) AS status, data_quality_score, ingested_at, processed_at
+FROM ({source})"""
+
+
+def _enriched_sql(source: str) -> str:
+    return f"""
+SELECT *,
+       row_number() OVER u AS txn_number,
+       sum(amount) OVER (u ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(28,2) AS running_total,
+       lag(amount) OVER u AS previous_amount,
+       (transaction_day - lag(transaction_day) OVER u)::INTEGER AS days_since_previous,
+       (sum(amount) OVER (PARTITION BY user_id))::DOUBLE / count(amount) OVER (PARTITION BY user_id) AS user_avg_amount
+FROM ({_standardized_sql(source)})
+WINDOW u AS (PARTITION BY user_id ORDER BY transaction_date ASC NULLS FIRST, transaction_id ASC NULLS FIRST)"""
+
+
+def _dimension_sql(source: str) -> str:
+    return f"""
+SELECT user_id, count(*)::BIGINT AS txn_count, sum(amount)::DECIMAL(28,2) AS total_amount,
+       sum(amount)::DOUBLE / count(amount) AS avg_amount,
+       min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date,
+       count(DISTINCT product_category)::BIGINT AS distinct_categories,
+       count(DISTINCT currency)::BIGINT AS distinct_currencies
+FROM ({_standardized_sql(source)}) GROUP BY user_id"""
+
+
+STANDARDIZE_TRANSACTIONS_SQL = _standardized_sql("SELECT * FROM published_transactions")
+ENRICH_HISTORY_SQL = _enriched_sql("SELECT * FROM published_transactions")
+FACT_TRANSACTIONS_SQL = f"SELECT * FROM ({ENRICH_HISTORY_SQL}) WHERE data_quality_score >= 0.7"
+USER_DIMENSION_SQL = _dimension_sql("SELECT * FROM published_transactions")

@@ -58,3 +58,34 @@ def record_lineage(spark: SparkSession, base_dir: str, log_target: str | None =
     target = log_target or scratch_path(spark, "lineage_log")
     append_rows(rows, target)
     return spark.read.parquet(target)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the monitoring queries return, used by tests.
+# --------------------------------------------------------------------------
+
+LAST_INGESTION_SQL = """
+SELECT r.run_id,
+       (SELECT max(s.ingested_at) FROM staged_transactions s
+        WHERE s.batch_date = r.batch_date AND s.ingested_at >= r.checked_at - INTERVAL 24 HOUR) AS last_ingestion
+FROM dag_runs r WHERE r.checked_at IS NOT NULL"""
+MONITOR_FRESHNESS_RUNS_SQL = f"""
+WITH l AS ({LAST_INGESTION_SQL}),
+     f AS (SELECT r.run_id, r.checked_at AS as_of, l.last_ingestion AS last,
+                  (epoch_us(r.checked_at) - epoch_us(l.last_ingestion)) / 3600000000.0 AS lag
+           FROM dag_runs r JOIN l USING (run_id))
+SELECT run_id, 'audit.raw_transactions' AS table_name, as_of - INTERVAL 2 HOUR AS expected_arrival_time,
+       last AS actual_arrival_time, lag::DOUBLE AS freshness_lag,
+       CASE WHEN lag IS NULL THEN 'MISSING' WHEN lag < 2 THEN 'FRESH' WHEN lag < 6 THEN 'STALE' ELSE 'MISSING' END AS status,
+       120 AS threshold_minutes
+FROM f"""
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT batch_date, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE transaction_date < batch_date::TIMESTAMP - INTERVAL 48 HOUR)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE transaction_date > ingested_at)::BIGINT AS future_rows,
+       count(*) FILTER (WHERE transaction_date IS NULL)::BIGINT AS undated_rows,
+       greatest(0, coalesce(max(floor((epoch_us(batch_date::TIMESTAMP) - epoch_us(transaction_date)) / 86400000000.0)), 0))::INTEGER
+         AS max_lateness_days,
+       count(*) FILTER (WHERE transaction_date < batch_date::TIMESTAMP - INTERVAL 48 HOUR
+                          AND status = 'COMPLETED' AND amount > 0 AND user_id IS NOT NULL)::BIGINT AS late_publishable
+FROM staged_transactions GROUP BY batch_date"""

@@ -141,3 +141,57 @@ __all__ = [
     "dedup_by_key", "new_rows", "publish_metrics", "ignored_resends", "publish_batch", "masking_rules_validation",
     "published_key_scan_job", "batch_publish_rows", "masked_candidates", "published",
 ]
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the publishing queries return, used by tests.
+# --------------------------------------------------------------------------
+
+ELIGIBLE_SQL = "status = 'COMPLETED' AND amount > 0 AND user_id IS NOT NULL"
+MASKED_ELIGIBLE_SQL = f"""
+SELECT sha256('fixture-salt' || transaction_id) AS transaction_id, user_id, product_category, amount, currency,
+       date_trunc('day', transaction_date)::TIMESTAMP AS transaction_date, status, ingested_at, ingest_seq, batch_date
+FROM staged_transactions WHERE {ELIGIBLE_SQL}"""
+DEDUPED_MASKED_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_date, transaction_id ORDER BY ingest_seq) AS rn
+  FROM ({MASKED_ELIGIBLE_SQL})) WHERE rn = 1"""
+
+FILTER_PUBLISHABLE_SQL = f"SELECT * FROM staged_transactions WHERE {ELIGIBLE_SQL}"
+STAMP_ROWS_SQL = f"""
+SELECT *, 1.0::DOUBLE AS data_quality_score, TIMESTAMP '2026-04-01 00:00:00' AS processed_at
+FROM staged_transactions WHERE {ELIGIBLE_SQL}"""
+MASK_HASH_IDS_SQL = "SELECT ingest_seq, sha256('fixture-salt' || transaction_id) AS masked_id FROM staged_transactions"
+MASK_TRUNCATE_DATES_SQL = """
+SELECT ingest_seq, date_trunc('day', transaction_date)::TIMESTAMP AS masked_date FROM staged_transactions"""
+DEDUP_BY_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_date, transaction_id ORDER BY ingest_seq) AS rn
+  FROM staged_transactions) WHERE rn = 1"""
+NEW_ROWS_SQL = f"""
+SELECT * FROM ({DEDUPED_MASKED_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM published_transactions p WHERE p.transaction_id = d.transaction_id)"""
+PUBLISH_METRICS_SQL = f"""
+WITH t AS (SELECT batch_date, count(*) AS total FROM staged_transactions GROUP BY ALL),
+     n AS (SELECT batch_date, count(*) AS c FROM ({NEW_ROWS_SQL}) GROUP BY ALL),
+     d AS (SELECT batch_date, count(DISTINCT transaction_id) AS c FROM ({MASKED_ELIGIBLE_SQL}) e
+           WHERE transaction_id IN (SELECT transaction_id FROM published_transactions) GROUP BY ALL)
+SELECT t.batch_date, total::BIGINT AS total_records, coalesce(n.c, 0)::BIGINT AS records_published,
+       (total - coalesce(n.c, 0))::BIGINT AS records_filtered, coalesce(d.c, 0)::BIGINT AS duplicate_records,
+       CASE WHEN coalesce(n.c, 0) = 0 THEN 0.0
+            ELSE ((coalesce(n.c, 0) * 20000 + total) // (2 * total)) / 100.0 END::DOUBLE AS approval_rate
+FROM t LEFT JOIN n USING (batch_date) LEFT JOIN d USING (batch_date)"""
+IGNORED_RESENDS_SQL = f"""
+WITH v AS (SELECT DISTINCT transaction_id, user_id, product_category, amount, currency, transaction_date, status
+           FROM staged_transactions WHERE {ELIGIBLE_SQL} AND transaction_id IS NOT NULL),
+     s AS (SELECT transaction_id, min(ingest_seq) AS first_ingest_seq, min(batch_date) AS first_batch,
+                  max(batch_date) AS last_batch
+           FROM staged_transactions WHERE {ELIGIBLE_SQL} AND transaction_id IS NOT NULL GROUP BY ALL)
+SELECT s.transaction_id, first_ingest_seq::BIGINT AS first_ingest_seq, count(*)::BIGINT AS versions, first_batch, last_batch
+FROM s JOIN v USING (transaction_id) GROUP BY ALL HAVING count(*) > 1"""
+PUBLISH_BATCH_SQL = f"""
+WITH dd AS (SELECT min(batch_date) AS d FROM staged_transactions)
+SELECT transaction_id, user_id, product_category, amount, currency, transaction_date, status, ingested_at, ingest_seq,
+       1.0::DOUBLE AS data_quality_score, (batch_date + INTERVAL 1 HOUR)::TIMESTAMP AS processed_at
+FROM ({NEW_ROWS_SQL}) WHERE batch_date = (SELECT d FROM dd)"""
+PUBLISHED_KEY_SCAN_SQL = "SELECT transaction_id FROM published_transactions"

@@ -222,3 +222,45 @@ def suite_config_validation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(known, F.array_sort(F.array_except(named, schema_cols))).otherwise(empty).alias("unknown_columns"),
         F.when(known, F.array_sort(F.array_except("_keys", "accepted"))).otherwise(empty).alias("ignored_args"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the single checks return, used by tests.
+# --------------------------------------------------------------------------
+
+def _row_check_sql(considered: str, unexpected: str) -> str:
+    return f"""
+SELECT batch_date,
+       count(*) FILTER (WHERE {considered})::BIGINT AS considered,
+       count(*) FILTER (WHERE {considered} AND {unexpected})::BIGINT AS unexpected_count,
+       count(*) FILTER (WHERE {considered} AND {unexpected}) = 0 AS success
+FROM staged_transactions GROUP BY batch_date"""
+
+
+CHECK_NOT_NULL_SQL = _row_check_sql("TRUE", "amount IS NULL")
+CHECK_IN_SET_SQL = _row_check_sql("currency IS NOT NULL", "currency NOT IN ('USD', 'EUR')")
+CHECK_BETWEEN_SQL = _row_check_sql("amount IS NOT NULL", "(amount < 0.01 OR amount > 1000000)")
+CHECK_MATCHES_SQL = _row_check_sql("transaction_id IS NOT NULL", "NOT regexp_matches(transaction_id, '^TX-[0-9]{12}$')")
+CHECK_LENGTH_BETWEEN_SQL = _row_check_sql(
+    "product_category IS NOT NULL", "(length(product_category) < 1 OR length(product_category) > 64)")
+CHECK_PAIR_COMPARE_SQL = _row_check_sql(
+    "transaction_date IS NOT NULL AND ingested_at IS NOT NULL", "NOT (transaction_date <= ingested_at)")
+CHECK_UNIQUE_SQL = """
+WITH k AS (SELECT batch_date, transaction_id, count(*) AS c FROM staged_transactions
+           WHERE transaction_id IS NOT NULL GROUP BY ALL),
+     b AS (SELECT batch_date, count(*) FILTER (WHERE transaction_id IS NOT NULL) AS n FROM staged_transactions GROUP BY ALL),
+     u AS (SELECT batch_date, sum(c) FILTER (WHERE c > 1) AS dup FROM k GROUP BY ALL)
+SELECT b.batch_date, n::BIGINT AS considered, coalesce(dup, 0)::BIGINT AS unexpected_count,
+       coalesce(dup, 0) = 0 AS success
+FROM b LEFT JOIN u USING (batch_date)"""
+CHECK_ROW_COUNT_BETWEEN_SQL = """
+SELECT batch_date, count(*)::BIGINT AS considered, NULL::BIGINT AS unexpected_count, count(*) >= 1 AS success
+FROM staged_transactions GROUP BY batch_date"""
+CHECK_STAT_BETWEEN_SQL = """
+SELECT batch_date, count(amount)::BIGINT AS considered, avg(amount)::DOUBLE AS stat_value,
+       NULL::BIGINT AS unexpected_count, coalesce(avg(amount) BETWEEN 1 AND 5000, FALSE) AS success
+FROM staged_transactions GROUP BY batch_date"""
+NULL_KEY_COUNTS_SQL = """
+SELECT batch_date, count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS null_users,
+       count(*) FILTER (WHERE transaction_id IS NULL)::BIGINT AS null_ids
+FROM staged_transactions GROUP BY batch_date"""

@@ -17,7 +17,8 @@ from tollgate.plans import pipeline as pl
 from tollgate.plans.config import (CRITICAL_SUITE, WARNING_SUITE, as_date, as_datetime, first_batch_date,
                                    masking_ruleset, run_time, second_batch_date, suites)
 from tollgate.operators.quality import get_suite
-from tollgate.plans.publishing import batch_publish_rows
+from tollgate.plans.models import _dimension_sql
+from tollgate.plans.publishing import ELIGIBLE_SQL, PUBLISH_BATCH_SQL, batch_publish_rows
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
 from tollgate.sources.tables import (append_rows, copy_table, published, published_key_scan, stage_batch, staged,
                                     table_path)
@@ -163,3 +164,39 @@ __all__ = [
     "blocked_batch_isolation", "stage_batch_job", "append_published_rows", "resume_publish",
     "incremental_user_dimension", "incremental_enrich_history", "pub",
 ]
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the replay produces, used by tests.  It
+# writes out the configured critical suite (a non-empty batch, no null user,
+# no null id, every id matching the pattern) as the gate.
+# --------------------------------------------------------------------------
+
+
+PASSING_BATCHES_SQL = """
+SELECT batch_date FROM staged_transactions GROUP BY batch_date
+HAVING count(*) >= 1 AND count(*) FILTER (WHERE user_id IS NULL) = 0
+   AND count(*) FILTER (WHERE transaction_id IS NULL) = 0
+   AND count(*) FILTER (WHERE NOT regexp_matches(transaction_id, '^TX-[0-9]{12}$')) = 0"""
+REPLAY_APPENDED_SQL = f"""
+WITH e AS (
+  SELECT sha256('fixture-salt' || transaction_id) AS transaction_id, user_id, product_category, amount, currency,
+         date_trunc('day', transaction_date)::TIMESTAMP AS transaction_date, status, ingested_at, ingest_seq,
+         1.0::DOUBLE AS data_quality_score, (batch_date + INTERVAL 1 HOUR)::TIMESTAMP AS processed_at, batch_date
+  FROM staged_transactions
+  WHERE {ELIGIBLE_SQL} AND batch_date IN ({PASSING_BATCHES_SQL})),
+f AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY batch_date, ingest_seq) AS rn FROM e)
+      WHERE rn = 1)
+SELECT * EXCLUDE (batch_date) FROM f
+WHERE NOT EXISTS (SELECT 1 FROM published_transactions p WHERE p.transaction_id = f.transaction_id)"""
+REPLAY_DAILY_BATCHES_SQL = f"SELECT * FROM published_transactions UNION ALL SELECT * FROM ({REPLAY_APPENDED_SQL})"
+PUBLISHED_KEYS_UNIQUE_SQL = f"""
+SELECT transaction_id, count(*)::BIGINT AS copies FROM ({REPLAY_DAILY_BATCHES_SQL})
+GROUP BY transaction_id HAVING count(*) > 1"""
+INCREMENTAL_USER_DIMENSION_SQL = _dimension_sql(REPLAY_DAILY_BATCHES_SQL)
+STAGE_BATCH_SQL = """
+SELECT * FROM staged_transactions
+WHERE batch_date = (SELECT min(batch_date) FROM staged_transactions
+                    WHERE batch_date > (SELECT min(batch_date) FROM staged_transactions))"""
+APPEND_PUBLISHED_ROWS_SQL = f"SELECT * FROM published_transactions UNION ALL SELECT * FROM ({PUBLISH_BATCH_SQL})"
