@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.schemas import AMOUNT_TYPE, RECORD_FIELDS
+from tollgate.streaming.page_state import MAX_ATTEMPTS, UNAUTHORIZED
 
 PAGE_KEY = ("batch_date", "shard", "page")
 SESSION_KEY = ("batch_date", "shard")
-MAX_ATTEMPTS = 5
-UNAUTHORIZED = 401
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 STRING_FIELDS = ("transaction_id", "product_category", "currency", "status")
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"

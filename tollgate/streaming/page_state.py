@@ -1,0 +1,54 @@
+"""Per-page retry decision for the ingest stream, run inside Spark's Python workers.
+
+This module imports nothing from the rest of the package, so it can be
+shipped to executors by value with the function that uses it.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+MAX_ATTEMPTS = 5
+UNAUTHORIZED = 401
+
+
+def decide_page(key, batches, state):
+    """Per page, decide the used attempt once the attempts before it are known.
+
+    State holds the attempts seen so far (status, usability, and the body of
+    usable ones) until the page is decided, then only a ``done`` flag.  The
+    page is decided at the first attempt number, in order 1..5, that is
+    usable (used) or a 401 (failed), provided every earlier attempt has
+    arrived; five unusable attempts fail it.  So arrival order and the split
+    into micro-batches do not change the outcome, and a page contributes once.
+    """
+    done, seen = state.get if state.exists else (False, "{}")
+    if done:
+        return
+    attempts = json.loads(seen)
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if pd.isna(r.attempt) or not (1 <= int(r.attempt) <= MAX_ATTEMPTS):
+                continue
+            attempts.setdefault(str(int(r.attempt)), [
+                None if pd.isna(r.http_status) else int(r.http_status), bool(r.usable), int(r.request_id),
+                pd.Timestamp(r.fetched_at).isoformat(), r.body if r.usable else None,
+            ])
+    for n in range(1, MAX_ATTEMPTS + 1):
+        a = attempts.get(str(n))
+        if a is None:
+            state.update((False, json.dumps(attempts)))
+            return
+        status, usable, request_id, fetched_at, body = a
+        if usable:
+            state.update((True, "{}"))
+            yield pd.DataFrame([{
+                "batch_date": key[0], "shard": key[1], "page": key[2], "request_id": request_id,
+                "fetched_at": pd.Timestamp(fetched_at), "body": body,
+            }])
+            return
+        if status == UNAUTHORIZED:
+            break
+    state.update((True, "{}"))
