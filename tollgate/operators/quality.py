@@ -536,7 +536,7 @@ def validation_log_rows(audit: DataFrame, critical_name: str = "transactions_cri
     return audit.select(
         *by,
         F.lit(table_name).alias("table_name"),
-        F.when(is_key, F.lit(NULL_KEYS_SUITE)).when(is_crit, F.lit("transactions_critical_suite"))
+        F.when(is_key, F.lit(NULL_KEYS_SUITE)).when(is_crit, F.lit(critical_name))
         .otherwise(F.lit(COMBINED_SUITES)).alias("expectation_suite_name"),
         F.when(is_key, F.lit(2)).when(is_crit, F.col("crit_total_expectations"))
         .otherwise(F.col("combined_total")).cast("long").alias("total_records"),
