@@ -37,6 +37,7 @@ def test_fetch_page_retries_then_skips():
     policy = RetryPolicy(max_attempts=5, base_delay=0)
     fetch = make_fetch()
     assert fetch_page(fetch, "u", 3, 5, {}, policy)[:4] == (3, True, 3, 200)
+    assert fetch_page(fetch, "u", 13, 5, {}, policy)[:4] == (13, True, 3, 200)
     assert fetch_page(fetch, "u", 9, 5, {}, policy)[:4] == (9, False, 5, 500)
     assert fetch_page(fetch, "u", 1, 5, {}, policy)[:4] == (1, True, 1, 200)
 
@@ -55,5 +56,13 @@ def test_scan_reads_every_page_in_parallel(spark, monkeypatch):
     failed = sorted(p for p, r in rows.items() if not r["ok"])
     assert failed == [9, 18]
     assert rows[13]["attempts"] == 3 and rows[13]["ok"]
+    assert {r["url"] for r in rows.values()} == {"http://api.invalid/transactions"}
     records = pages.filter("ok").select(F.explode(F.from_json("body", "struct<data: array<map<string,string>>>").data))
     assert records.count() == (TOTAL_PAGES - 2) * 4
+
+
+def test_scan_reads_several_endpoints(spark):
+    pages = paged_scan(spark, ["http://api.invalid/a", "http://api.invalid/b"], fetch=make_fetch(5),
+                       base_delay=0, max_partitions=3)
+    counts = {r["url"]: r["count"] for r in pages.groupBy("url").count().collect()}
+    assert counts == {"http://api.invalid/a": 5, "http://api.invalid/b": 5}

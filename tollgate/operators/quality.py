@@ -66,9 +66,10 @@ def parse_kwargs(text) -> dict:
 
 def load_suites(suites_df: DataFrame) -> dict:
     """Read suite configuration (a small, bounded table) into ``Suite`` objects."""
-    if suites_df.limit(MAX_EXPECTATIONS + 1).count() > MAX_EXPECTATIONS:
+    rows = (suites_df.select("suite_name", "check_no", "expectation_type", "kwargs", "description", "severity")
+            .limit(MAX_EXPECTATIONS + 1).collect())
+    if len(rows) > MAX_EXPECTATIONS:
         raise ValueError("expectation suite table is larger than a configuration table should be")
-    rows = suites_df.select("suite_name", "check_no", "expectation_type", "kwargs", "description", "severity").collect()
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["suite_name"], [])

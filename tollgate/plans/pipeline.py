@@ -37,8 +37,8 @@ from tollgate.operators import monitoring as mon
 from tollgate.operators import publish as pub
 from tollgate.operators import quality as q
 from tollgate.plans.models import build_models
-from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
-from tollgate.sources.tables import append_rows, published_key_scan, stage_batch
+from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
+from tollgate.sources.tables import AppendOnlyTable, append_rows, stage_batch
 from tollgate.workspace import materialize, scratch_path
 
 
@@ -47,17 +47,18 @@ class WapTables:
     """Where one deployment keeps its tables (paths or JDBC URLs)."""
 
     staging: str
-    published: str
+    published: AppendOnlyTable
     validation_log: str
     freshness_log: str
     lineage_log: str
     models: dict
 
     @classmethod
-    def under(cls, root: str) -> "WapTables":
+    def under(cls, spark: SparkSession, root: str, published_base=()) -> "WapTables":
+        """Tables under ``root``; the published table starts from ``published_base`` files."""
         return cls(
             staging=f"{root}/audit/raw_transactions",
-            published=f"{root}/prod/raw_transactions",
+            published=AppendOnlyTable.create(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base),
             validation_log=f"{root}/audit/data_quality_validations",
             freshness_log=f"{root}/audit/data_freshness",
             lineage_log=f"{root}/audit/data_lineage",
@@ -108,14 +109,14 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
 
         published_n = duplicates = None
         if verdict["passed"]:
-            keys = published_key_scan(spark, tables.published)
+            keys = tables.published.keys(spark)
             candidates = pub.publish_candidates(staged, F.lit(as_of), rules, by=())
             new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS))
             published_n = new.count()
             duplicates = candidates.select("transaction_id").join(keys, "transaction_id", "left_semi").distinct().count()
-            append_rows(new, tables.published, published_n)
+            tables.published.append(new, published_n)
         if rebuild_models:
-            build_models(spark.read.parquet(tables.published), tables.models)
+            build_models(tables.published.read(spark), tables.models)
 
         fresh = (
             staged.agg(F.max("ingested_at").alias("latest_arrival"))
@@ -160,16 +161,16 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
     return Replay(verdicts, candidates, assigned)
 
 
-def replay_batches(spark: SparkSession, staged: DataFrame, published_path: str, critical: q.Suite,
+def replay_batches(spark: SparkSession, staged: DataFrame, published: AppendOnlyTable, critical: q.Suite,
                    warning: q.Suite, rules=pub.DEFAULT_RULES) -> Replay:
-    """Replay every batch against the published table at ``published_path`` and append the result.
+    """Replay every batch against the ``published`` table and append the result.
 
     The rows to append are checkpointed first: the plan reads the table it
     writes to.  Nothing is written when no key is new.
     """
-    plan = plan_replay(staged, published_key_scan(spark, published_path), critical, warning, rules)
-    assigned = materialize(plan.assigned)
-    append_rows(assigned.select(*PUBLISHED_COLUMNS), published_path)
+    plan = plan_replay(staged, published.keys(spark), critical, warning, rules)
+    assigned = materialize(plan.assigned, "replay_new_rows")
+    published.append(assigned.select(*PUBLISHED_COLUMNS))
     return Replay(plan.verdicts, plan.candidates, assigned)
 
 
@@ -244,8 +245,8 @@ def blocked_isolation(final_published: DataFrame, staged: DataFrame, verdicts: D
     )
 
 
-def workspace_tables(spark: SparkSession, name: str = "wap") -> WapTables:
-    return WapTables.under(scratch_path(spark, name))
+def workspace_tables(spark: SparkSession, name: str = "wap", published_base=()) -> WapTables:
+    return WapTables.under(spark, scratch_path(spark, name), published_base)
 
 
 def masked_keys(staged: DataFrame, rules=pub.DEFAULT_RULES) -> DataFrame:

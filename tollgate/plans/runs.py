@@ -19,15 +19,15 @@ from tollgate.plans.config import (CRITICAL_SUITE, WARNING_SUITE, as_date, as_da
 from tollgate.operators.quality import get_suite
 from tollgate.plans.models import _dimension_sql
 from tollgate.plans.publishing import ELIGIBLE_SQL, PUBLISH_BATCH_SQL, batch_publish_rows
-from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
-from tollgate.sources.tables import (append_rows, copy_table, published, published_key_scan, stage_batch, staged,
+from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
+from tollgate.sources.tables import (AppendOnlyTable, published, published_key_scan, stage_batch, staged,
                                     table_path)
 from tollgate.workspace import materialize, scratch_path
 
 
-def writable_published(spark: SparkSession, base_dir: str, name: str = "published") -> str:
-    """A fresh writable copy of the published table; returns its path."""
-    return copy_table(published(spark, base_dir), scratch_path(spark, name))
+def writable_published(spark: SparkSession, base_dir: str, name: str = "published") -> AppendOnlyTable:
+    """The published table as a read-only base plus a fresh folder this run appends to."""
+    return AppendOnlyTable.create(spark, scratch_path(spark, name), PUBLISHED_SCHEMA, (_seed_path(base_dir),))
 
 
 def _suites(spark, base_dir, critical=CRITICAL_SUITE, warning=WARNING_SUITE):
@@ -42,8 +42,7 @@ def daily_wap_run(spark: SparkSession, base_dir: str, batch_date=None, as_of=Non
     d = as_date(batch_date) if batch_date is not None else first_batch_date(stg)
     t = as_datetime(as_of) if as_of is not None else run_time(d)
     if tables is None:
-        tables = pl.workspace_tables(spark)
-        copy_table(published(spark, base_dir), tables.published)
+        tables = pl.workspace_tables(spark, published_base=(_seed_path(base_dir),))
     critical, warning = _suites(spark, base_dir)
     rules = masking_ruleset(spark, base_dir, ruleset)
     batch = stg.filter(F.col("batch_date") == F.lit(d))
@@ -51,7 +50,7 @@ def daily_wap_run(spark: SparkSession, base_dir: str, batch_date=None, as_of=Non
 
 
 def replay(spark: SparkSession, base_dir: str, ruleset: str = "default"):
-    """Run the replay of every batch into a fresh copy of the published table."""
+    """Run the replay of every batch, appending to the published table."""
     path = writable_published(spark, base_dir)
     critical, warning = _suites(spark, base_dir)
     rules = masking_ruleset(spark, base_dir, ruleset)
@@ -61,8 +60,8 @@ def replay(spark: SparkSession, base_dir: str, ruleset: str = "default"):
 
 def replay_daily_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published table after replaying every daily batch in date order."""
-    path, _ = replay(spark, base_dir)
-    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
+    table, _ = replay(spark, base_dir)
+    return table.read(spark, PUBLISHED_COLUMNS)
 
 
 def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,8 +77,8 @@ def _seed_path(base_dir: str) -> str:
 
 def published_keys_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """Masked keys stored more than once after the replay (correctly: none)."""
-    path, _ = replay(spark, base_dir)
-    return pl.duplicate_keys(spark.read.parquet(path))
+    table, _ = replay(spark, base_dir)
+    return pl.duplicate_keys(table.keys(spark))
 
 
 def raw_id_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +89,8 @@ def raw_id_leak_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blocked_batch_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per blocked batch: published rows only it could have produced (correctly: 0)."""
-    path, result = replay(spark, base_dir)
-    return pl.blocked_isolation(spark.read.parquet(path), staged(spark, base_dir), result.verdicts)
+    table, result = replay(spark, base_dir)
+    return pl.blocked_isolation(table.read(spark, ["ingest_seq"]), staged(spark, base_dir), result.verdicts)
 
 
 def stage_batch_job(spark: SparkSession, base_dir: str, first=None, second=None) -> DataFrame:
@@ -105,15 +104,14 @@ def stage_batch_job(spark: SparkSession, base_dir: str, first=None, second=None)
     return spark.read.parquet(target).select(*STAGED_COLUMNS)
 
 
-def publish_once(spark: SparkSession, staged_batch: DataFrame, published_path: str, as_of, rules) -> int:
-    """Append the batch's new rows to ``published_path``; returns how many were appended.
+def publish_once(spark: SparkSession, staged_batch: DataFrame, table: AppendOnlyTable, as_of, rules) -> int:
+    """Append the batch's new rows to the published ``table``; returns how many were appended.
 
     The new rows are checkpointed and counted before the append (the diff
     reads the table being appended to); nothing is written when none is new.
     """
-    keys = published_key_scan(spark, published_path)
-    new = materialize(batch_publish_rows(staged_batch, keys, as_of, rules))
-    return append_rows(new, published_path)
+    new = materialize(batch_publish_rows(staged_batch, table.keys(spark), as_of, rules), "publish_new_rows")
+    return table.append(new)
 
 
 def append_published_rows(spark: SparkSession, base_dir: str, batch_date=None, as_of=None,
@@ -123,29 +121,29 @@ def append_published_rows(spark: SparkSession, base_dir: str, batch_date=None, a
     d = as_date(batch_date) if batch_date is not None else first_batch_date(stg)
     t = as_datetime(as_of) if as_of is not None else run_time(d)
     rules = masking_ruleset(spark, base_dir, ruleset)
-    path = writable_published(spark, base_dir)
+    table = writable_published(spark, base_dir)
     batch = stg.filter(F.col("batch_date") == F.lit(d))
-    publish_once(spark, batch, path, t, rules)
-    publish_once(spark, batch, path, t, rules)
-    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
+    publish_once(spark, batch, table, t, rules)
+    publish_once(spark, batch, table, t, rules)
+    return table.read(spark, PUBLISHED_COLUMNS)
 
 
-def resume_publish(spark: SparkSession, staged_batch: DataFrame, published_path: str, as_of, rules) -> int:
+def resume_publish(spark: SparkSession, staged_batch: DataFrame, table: AppendOnlyTable, as_of, rules) -> int:
     """Restart a batch's publish on a table that may already hold part of its append.
 
     Rows the stopped run already wrote are recognised by their masked key and
     skipped by the insert-only diff, so each new row ends up stored once.
     """
-    return publish_once(spark, staged_batch, published_path, as_of, rules)
+    return publish_once(spark, staged_batch, table, as_of, rules)
 
 
 def incremental_user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user dimension kept current by upserting only the users the replayed batches touched."""
     seed = published(spark, base_dir)
     target = scratch_path(spark, "dim_users")
-    inc.write_bucketed(mdl.user_dimension(mdl.enrich_history(mdl.standardize_transactions(seed))), target)
-    path, result = replay(spark, base_dir)
-    inc.upsert_user_dimension(spark, target, result.assigned.select(*PUBLISHED_COLUMNS), spark.read.parquet(path))
+    inc.write_bucketed(mdl.user_dimension(mdl.standardize_transactions(seed)), target)
+    table, result = replay(spark, base_dir)
+    inc.upsert_user_dimension(spark, target, result.assigned.select(*PUBLISHED_COLUMNS), table.read(spark))
     return inc.read_bucketed(spark, target).select(*mdl.DIMENSION_COLUMNS)
 
 
@@ -153,9 +151,9 @@ def incremental_enrich_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched history extended with the replayed rows, recomputing only touched users."""
     seed = published(spark, base_dir)
     target = scratch_path(spark, "int_transactions_enriched")
-    inc.write_bucketed(mdl.enrich_history(mdl.standardize_transactions(seed)), target)
-    path, result = replay(spark, base_dir)
-    inc.upsert_enriched(spark, target, result.assigned.select(*PUBLISHED_COLUMNS), spark.read.parquet(path))
+    inc.write_bucketed(mdl.enrich_history(mdl.standardize_transactions(seed)), target, spread_col="transaction_id")
+    table, result = replay(spark, base_dir)
+    inc.upsert_enriched(spark, target, result.assigned.select(*PUBLISHED_COLUMNS), table.read(spark))
     return inc.read_bucketed(spark, target).select(*mdl.ENRICHED_COLUMNS)
 
 

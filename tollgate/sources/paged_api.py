@@ -12,7 +12,8 @@ their pages with the retry policy:
 * a page that still fails is kept as a row with ``ok = false`` and counted,
   and the scan goes on.
 
-Each output row is one page: ``page, ok, attempts, status, body``.  The API
+Each output row is one page: ``url, page, ok, attempts, status, body``.
+Several endpoints (for example one per shard) can be read in one scan.  The API
 key is read on the executors from an environment variable whose *name* is
 passed, so the key never appears in options, plans or logs.  The number of
 partitions bounds the request rate against a rate-limited source.
@@ -37,7 +38,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-PAGE_SCHEMA = "page INT, ok BOOLEAN, attempts INT, status INT, body STRING"
+PAGE_SCHEMA = "url STRING, page INT, ok BOOLEAN, attempts INT, status INT, body STRING"
 UNAUTHORIZED = 401
 ATTEMPT_HEADER = "X-Request-Attempt"
 
@@ -91,14 +92,15 @@ def _is_object(body) -> bool:
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    def __init__(self, url: str, first: int, last: int):
+        self.url = url
         self.first = first
         self.last = last
 
 
 class PagedApiReader(DataSourceReader):
     def __init__(self, options, fetch):
-        self.url = options["url"]
+        self.urls = json.loads(options["urls"])
         self.page_size = int(options.get("page_size", 100))
         self.pages_per_partition = int(options.get("pages_per_partition", 10))
         self.max_partitions = int(options.get("max_partitions", 8))
@@ -116,24 +118,31 @@ class PagedApiReader(DataSourceReader):
             headers[self.key_header] = os.environ.get(self.key_env, "")
         return headers
 
-    def partitions(self):
-        first = fetch_page(self.fetch, self.url, 1, self.page_size, self._headers(), self.policy)
-        total = 1
+    def _total_pages(self, url: str) -> int:
+        """Page 1 tells how many pages there are; a failed page 1 leaves just that page."""
+        first = fetch_page(self.fetch, url, 1, self.page_size, self._headers(), self.policy)
         if first[1]:
             meta = json.loads(first[4]).get("meta") or {}
             value = meta.get("total_pages")
-            total = value if isinstance(value, int) and value > 0 else 1
-        size = max(self.pages_per_partition, -(-total // self.max_partitions))
-        return [PageRange(start, min(total, start + size - 1)) for start in range(1, total + 1, size)]
+            if isinstance(value, int) and not isinstance(value, bool) and value > 0:
+                return value
+        return 1
+
+    def partitions(self):
+        totals = {url: self._total_pages(url) for url in self.urls}
+        all_pages = sum(totals.values())
+        size = max(self.pages_per_partition, -(-all_pages // self.max_partitions))
+        return [PageRange(url, start, min(total, start + size - 1))
+                for url, total in totals.items() for start in range(1, total + 1, size)]
 
     def read(self, partition: PageRange):
         headers = self._headers()
         for page in range(partition.first, partition.last + 1):
-            yield fetch_page(self.fetch, self.url, page, self.page_size, headers, self.policy)
+            yield (partition.url,) + fetch_page(self.fetch, partition.url, page, self.page_size, headers, self.policy)
 
 
-def paged_scan(spark: SparkSession, url: str, fetch=None, **options) -> DataFrame:
-    """Read every page of the endpoint at ``url`` in parallel; one row per page.
+def paged_scan(spark: SparkSession, urls, fetch=None, **options) -> DataFrame:
+    """Read every page of the endpoint(s) at ``urls`` in parallel; one row per page.
 
     ``options``: ``page_size`` (100), ``max_attempts`` (5), ``base_delay``
     (2 s), ``max_delay`` (30 s), ``timeout`` (30 s), ``pages_per_partition``,
@@ -155,7 +164,8 @@ def paged_scan(spark: SparkSession, url: str, fetch=None, **options) -> DataFram
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(_PagedApi)
-    reader = spark.read.format("tollgate_paged_api").option("url", url)
+    urls = [urls] if isinstance(urls, str) else list(urls)
+    reader = spark.read.format("tollgate_paged_api").option("urls", json.dumps(urls))
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()

@@ -8,8 +8,10 @@ Catalyst prunes the scan; writes go through Spark's batched writers.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
@@ -94,3 +96,32 @@ def copy_table(df: DataFrame, target: str) -> str:
     """Write ``df`` as a new Parquet table at ``target`` (which must not exist yet)."""
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+@dataclass(frozen=True)
+class AppendOnlyTable:
+    """A Parquet table stored as read-only base files plus one folder this engine appends to.
+
+    The base is the table as it stood (for example an earlier snapshot); all
+    writes go to ``appends``, only ever in append mode.  Reading combines
+    both.  The append folder is created empty with the table's schema, so the
+    table is readable before the first append.
+    """
+
+    base: tuple
+    appends: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, appends: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(appends)
+        return cls(tuple(base), appends)
+
+    def read(self, spark: SparkSession, columns=None) -> DataFrame:
+        df = spark.read.parquet(*self.base, self.appends)
+        return df.select(*columns) if columns else df
+
+    def keys(self, spark: SparkSession, key: str = "transaction_id") -> DataFrame:
+        return self.read(spark, [key])
+
+    def append(self, df: DataFrame, row_count: int | None = None) -> int:
+        return append_rows(df, self.appends, row_count)

@@ -40,11 +40,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_uri(root)}/tollgate/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Used where a result feeds several actions, or where a later write changes
-    the data the plan reads (the published table is read and then appended to).
+    the data the plan reads (the published table is read and then appended
+    to).  The plan runs once; the result is read back columnar, so later
+    readers prune columns and push filters down, and a lost executor only
+    costs re-reading files, not recomputing the plan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
