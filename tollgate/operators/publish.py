@@ -108,7 +108,7 @@ def publish_metrics(staged: DataFrame, eligible_masked_keys: DataFrame, new: Dat
     published = new.groupBy(*by).agg(F.count(F.lit(1)).alias("records_published"))
     dup = (
         eligible_masked_keys.select(*by, "transaction_id").distinct()
-        .join(published_keys.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        .join(published_keys.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy(*by).agg(F.count(F.lit(1)).alias("duplicate_records"))
     )
     out = totals.join(published, by, "left").join(dup, by, "left")

@@ -137,13 +137,12 @@ def _timestamp_from_text(text: Column) -> Column:
     return local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
 
 
-def _field_checks(e: Column):
-    """Per record field: (present, converted value, conversion ok)."""
+def _field_checks():
+    """Per record field: (present, converted value, conversion ok), over columns ``_v_<key>`` and ``_t_<key>``."""
     out = {}
     for k in RECORD_FIELDS:
-        v = F.variant_get(e, f"$.{k}", "variant")
-        t = variant_type(v)
-        is_null = F.is_variant_null(v)
+        v, t = F.col(f"_v_{k}"), F.col(f"_t_{k}")
+        is_null = t == "VOID"
         present = v.isNotNull()
         if k in STRING_FIELDS:
             value = F.when(t == "STRING", F.variant_get(v, "$", "string"))
@@ -168,29 +167,43 @@ def _field_checks(e: Column):
     return out
 
 
-def conform_elements(elements: DataFrame) -> DataFrame:
+def conform_elements(elements: DataFrame, spread: int | None = None) -> DataFrame:
     """Accept or reject every element alone, with the reason and converted values.
 
     Rejected: not an object (``not_object``); a missing key (``missing:KEY``,
     the first in record order); a value that fails conversion (``bad:KEY``,
     first in order).  An explicit null is accepted as null; extra keys are
-    ignored.  ``raw_text`` keeps the element's JSON text for quarantine.
+    ignored.  ``raw_text`` keeps a rejected element's JSON text for quarantine.
+
+    Each field's value and JSON type are extracted once into columns, and the
+    elements are first spread round-robin over ``spread`` partitions (default:
+    the cluster's parallelism) so that the conversion work does not stay in
+    the few tasks that hold the pages.
     """
-    checks = _field_checks(F.col("_e"))
+    spark = elements.sparkSession
+    spread = spread or spark.sparkContext.defaultParallelism
+    base = elements.repartition(spread).select(
+        *PAGE_KEY, F.col("element_index").cast("int"), "fetched_at", "is_object", "_e",
+        *[F.variant_get("_e", f"$.{k}", "variant").alias(f"_v_{k}") for k in RECORD_FIELDS],
+    )
+    typed = base.select("*", *[variant_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in RECORD_FIELDS])
+    checks = _field_checks()
+    flags = typed.select(
+        *PAGE_KEY, "element_index", "fetched_at", "is_object", "_e",
+        *[checks[k][1].alias(k) for k in RECORD_FIELDS],
+        *[checks[k][0].alias(f"_p_{k}") for k in RECORD_FIELDS],
+        *[checks[k][2].alias(f"_ok_{k}") for k in RECORD_FIELDS],
+    )
     reason = F.when(~F.col("is_object"), F.lit("not_object"))
     for k in RECORD_FIELDS:
-        reason = reason.when(~checks[k][0], F.lit(f"missing:{k}"))
+        reason = reason.when(~F.col(f"_p_{k}"), F.lit(f"missing:{k}"))
     for k in RECORD_FIELDS:
-        reason = reason.when(~checks[k][2], F.lit(f"bad:{k}"))
-    conformed = elements.select(
-        *PAGE_KEY, F.col("element_index").cast("int"), "fetched_at",
-        reason.alias("reason"),
-        F.to_json(F.col("_e")).alias("raw_text"),
-        *[checks[k][1].alias(k) for k in RECORD_FIELDS],
-    )
+        reason = reason.when(~F.col(f"_ok_{k}"), F.lit(f"bad:{k}"))
+    conformed = flags.select(*PAGE_KEY, "element_index", "fetched_at", "_e", *RECORD_FIELDS, reason.alias("reason"))
     accepted = F.col("reason").isNull()
     return conformed.select(
-        *PAGE_KEY, "element_index", accepted.alias("accepted"), "reason", "raw_text", "fetched_at",
+        *PAGE_KEY, "element_index", accepted.alias("accepted"), "reason",
+        F.when(~accepted, F.to_json(F.col("_e"))).alias("raw_text"), "fetched_at",
         *[F.when(accepted, F.col(k)).alias(k) for k in RECORD_FIELDS],
     )
 
