@@ -166,3 +166,18 @@ def test_audit_does_not_depend_on_partitioning(spark, sf001):
     b = b.select("batch_date", "passed", "reason", F.col("crit_success").alias("critical_success"),
                  F.col("warn_success").alias("warning_success")).orderBy("batch_date").collect()
     assert a == b
+
+
+def test_checks_on_unsuitable_columns_fail_alone(batches):
+    suite = q.Suite("s", (
+        q.Expectation(1, "between", {"column": "currency", "min": 1}),
+        q.Expectation(2, "in_set", {"column": "amount", "values": ["10"]}),
+        q.Expectation(3, "matches", {"column": "amount", "regex": "^1"}),
+        q.Expectation(4, "stat_between", {"column": "status", "stat": "avg", "min": 1}),
+        q.Expectation(5, "pair_compare", {"left": "status", "op": "<", "right": "amount"}),
+        q.Expectation(6, "not_null", {"column": "amount"}),
+    ))
+    rows = {r["check_no"]: r for r in q.evaluate_suite(batches, suite).filter(F.col("batch_date") == D1).collect()}
+    assert [rows[i]["success"] for i in range(1, 6)] == [False] * 5
+    assert all(rows[i]["unexpected_count"] is None for i in range(1, 6))
+    assert rows[6]["success"] and rows[6]["unexpected_count"] == 0

@@ -237,6 +237,11 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
         op = kwargs["op"]
         if op not in COMPARISONS:
             raise CheckError(f"unknown comparison {op!r}")
+        lt, rt = schema[kwargs["left"]].dataType, schema[kwargs["right"]].dataType
+        comparable = (type(lt) is type(rt) or (isinstance(lt, T.NumericType) and isinstance(rt, T.NumericType))
+                      or {type(lt), type(rt)} <= {T.TimestampType, T.TimestampNTZType, T.DateType})
+        if not comparable:
+            raise CheckError(f"cannot compare {lt.simpleString()} with {rt.simpleString()}")
         left, right = F.col(kwargs["left"]), F.col(kwargs["right"])
         both = left.isNotNull() & right.isNotNull()
         return Compiled(
@@ -246,17 +251,32 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
     col = F.col(kwargs["column"])
     present = col.isNotNull()
 
+    data_type = schema[kwargs["column"]].dataType
+
     if kind.name == "in_set":
         values = kwargs["values"]
         if not isinstance(values, list):
             raise CheckError("values must be a list")
-        values = [float(x) if isinstance(x, Decimal) else x for x in values]
+        if isinstance(data_type, T.StringType):
+            if not all(isinstance(x, str) for x in values):
+                raise CheckError("values of a text column must be text")
+        elif isinstance(data_type, T.NumericType):
+            if not all(isinstance(x, (int, float, Decimal)) and not isinstance(x, bool) for x in values):
+                raise CheckError("values of a numeric column must be numbers")
+            values = [float(x) if isinstance(x, Decimal) else x for x in values]
+        else:
+            raise CheckError(f"in_set is not defined for {data_type.simpleString()}")
         return Compiled({n: F.count(col), u: F.count_if(present & ~col.isin(values))}, n, u, mostly=mostly)
 
     if kind.name == "between":
+        if not isinstance(data_type, T.NumericType):
+            raise CheckError(f"between needs a numeric column, not {data_type.simpleString()}")
         lo, hi = _number(kwargs.get("min"), "min"), _number(kwargs.get("max"), "max")
         return Compiled({n: F.count(col), u: F.count_if(present & _bounds_fail(col, lo, hi))}, n, u, mostly=mostly)
 
+    if kind.name in ("matches", "length_between") and not isinstance(data_type, T.StringType):
+        raise CheckError(f"{kind.name} needs a text column, not {data_type.simpleString()}")
+
     if kind.name == "matches":
         regex = kwargs["regex"]
         if not isinstance(regex, str):
@@ -277,14 +297,16 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
         stat = kwargs["stat"]
         if stat not in STATS:
             raise CheckError(f"unknown statistic {stat!r}")
+        if stat != "count_distinct" and not isinstance(data_type, T.NumericType):
+            raise CheckError(f"{stat} needs a numeric column, not {data_type.simpleString()}")
         lo, hi = _number(kwargs.get("min"), "min"), _number(kwargs.get("max"), "max")
-        num = col.cast("double") if stat != "count_distinct" else col
+        exact_sum = F.sum(col).cast("double")
         stat_expr = {
-            "min": lambda: F.min(num),
-            "max": lambda: F.max(num),
-            "sum": lambda: F.sum(num),
-            "avg": lambda: F.avg(num),
-            "stddev": lambda: F.stddev_samp(num),
+            "min": lambda: F.min(col).cast("double"),
+            "max": lambda: F.max(col).cast("double"),
+            "sum": lambda: exact_sum,
+            "avg": lambda: exact_sum / F.count(col),
+            "stddev": lambda: F.stddev_samp(col.cast("double")),
             "count_distinct": lambda: F.count_distinct(col),
         }[stat]()
         stat_value = F.when(F.count(col) > 0, stat_expr.cast("double"))
