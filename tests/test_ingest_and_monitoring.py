@@ -157,3 +157,27 @@ def test_status_column_edges(spark):
     df = spark.createDataFrame([(x,) for x in (None, -5.0, 0.0, 1.999, 2.0, 5.999, 6.0)], "lag double")
     got = [r[0] for r in df.select(mon.freshness_status_column(F.col("lag"))).collect()]
     assert got == ["MISSING", "FRESH", "FRESH", "FRESH", "STALE", "STALE", "MISSING"]
+
+
+def test_quarantine_report_counts_every_rejected_element(spark, sf001):
+    report = ingest.quarantine_report(spark, sf001)
+    conformed = ingest.conform_records(spark, sf001)
+    rejected = conformed.filter(~F.col("accepted"))
+    assert report.agg(F.sum("rejected")).first()[0] == rejected.count()
+    by_reason = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    got = {r["reason"]: r["n"] for r in report.groupBy("reason").agg(F.sum("rejected").alias("n")).collect()}
+    assert got == by_reason
+    assert report.filter(F.col("example").isNull()).count() == 0
+
+
+def test_validation_trend_summarises_per_batch_outcomes(spark, sf001):
+    from tollgate.plans import quality as qjobs
+
+    trend = {(r["suite_name"], r["check_no"]): r for r in qjobs.validation_trend(spark, sf001).collect()}
+    per_batch = qjobs.evaluate_suite(spark, sf001, qjobs.WARNING_SUITE).collect()
+    batches = {r["batch_date"] for r in per_batch}
+    for check_no in {r["check_no"] for r in per_batch}:
+        failed = sorted(r["batch_date"] for r in per_batch if r["check_no"] == check_no and not r["success"])
+        row = trend[(qjobs.WARNING_SUITE, check_no)]
+        assert row["batches"] == len(batches) and row["failed_batches"] == len(failed)
+        assert row["first_failed"] == (failed[0] if failed else None)

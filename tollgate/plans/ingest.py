@@ -85,3 +85,24 @@ def ingest_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.session_metrics(api.page_outcomes(r), conformed, by=()).select(
         "pages_processed", "failed_pages", "records_inserted", "rejected_records", "errors"
     )
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the loader refused: per fetch session and reason, how many elements and a first example.
+
+    The example is the rejected element with the lowest (page, index), so the
+    report is repeatable.
+    """
+    r = resolved(spark, base_dir).drop("body")
+    conformed = api.conform_elements(api.explode_used_pages(api.used_pages(r)))
+    rejected = conformed.filter(~F.col("accepted"))
+    first = F.min(F.struct("page", "element_index", "raw_text"))
+    return rejected.groupBy(*api.SESSION_KEY, "reason").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_distinct("page").alias("pages"),
+        first.alias("_first"),
+    ).select(
+        *api.SESSION_KEY, "reason", "rejected", "pages",
+        F.col("_first.page").alias("first_page"), F.col("_first.element_index").alias("first_element"),
+        F.col("_first.raw_text").alias("example"),
+    )

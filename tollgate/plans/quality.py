@@ -264,3 +264,32 @@ NULL_KEY_COUNTS_SQL = """
 SELECT batch_date, count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS null_users,
        count(*) FILTER (WHERE transaction_id IS NULL)::BIGINT AS null_ids
 FROM staged_transactions GROUP BY batch_date"""
+
+
+def validation_trend(spark: SparkSession, base_dir: str, suite_names=(CRITICAL_SUITE, WARNING_SUITE)) -> DataFrame:
+    """Per configured check: over how many batches it ran, how often it failed, and when.
+
+    Every named suite is evaluated over every staged batch in one grouped pass
+    per suite; the per-batch outcomes are then summarised per check.
+    """
+    stg = staged(spark, base_dir)
+    loaded = suites(spark, base_dir)
+    parts = []
+    for name in suite_names:
+        results = q.evaluate_suite(stg, q.get_suite(loaded, name))
+        failed = ~F.col("success")
+        parts.append(results.groupBy("check_no", "expectation_type").agg(
+            F.count(F.lit(1)).alias("batches"),
+            F.count_if(failed).alias("failed_batches"),
+            F.sum("unexpected_count").cast("long").alias("total_unexpected"),
+            F.min(F.when(failed, F.col("batch_date"))).alias("first_failed"),
+            F.max(F.when(failed, F.col("batch_date"))).alias("last_failed"),
+        ).withColumn("suite_name", F.lit(name)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "suite_name", "check_no", "expectation_type", "batches", "failed_batches",
+        (F.col("failed_batches") * 100.0 / F.col("batches")).alias("failure_rate"),
+        "total_unexpected", "first_failed", "last_failed",
+    )
