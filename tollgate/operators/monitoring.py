@@ -9,8 +9,6 @@ run with every staged row.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,5 +172,3 @@ def freshness_at_offsets(staged: DataFrame, offsets_seconds) -> DataFrame:
     return exploded.select("offset_seconds", lag.alias("lag_hours"), freshness_status_column(lag).alias("status"))
 
 
-def as_of_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")

@@ -31,8 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions.masking import apply_masking
-from tollgate.functions.numeric import percent_half_up
 from tollgate.operators import monitoring as mon
 from tollgate.operators import publish as pub
 from tollgate.operators import quality as q
@@ -249,11 +247,7 @@ def workspace_tables(spark: SparkSession, name: str = "wap", published_base=())
     return WapTables.under(spark, scratch_path(spark, name), published_base)
 
 
-def masked_keys(staged: DataFrame, rules=pub.DEFAULT_RULES) -> DataFrame:
-    return apply_masking(pub.filter_publishable(staged), list(rules)).select("batch_date", "transaction_id")
-
-
 __all__ = [
     "WapTables", "run_daily", "plan_replay", "replay_batches", "reconcile", "duplicate_keys", "raw_id_leaks",
-    "blocked_isolation", "workspace_tables", "percent_half_up",
+    "blocked_isolation", "workspace_tables",
 ]

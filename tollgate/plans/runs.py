@@ -160,7 +160,7 @@ def incremental_enrich_history(spark: SparkSession, base_dir: str) -> DataFrame:
 __all__ = [
     "daily_wap_run", "replay_daily_batches", "batch_reconciliation", "published_keys_unique", "raw_id_leak_check",
     "blocked_batch_isolation", "stage_batch_job", "append_published_rows", "resume_publish",
-    "incremental_user_dimension", "incremental_enrich_history", "pub",
+    "incremental_user_dimension", "incremental_enrich_history",
 ]
 
 

@@ -56,11 +56,6 @@ def published(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "published_transactions", PUBLISHED_COLUMNS)
 
 
-def batch_dates(df: DataFrame) -> list:
-    """Distinct batch dates of a staged table, ascending (one row per day: small)."""
-    return [r[0] for r in df.select("batch_date").distinct().orderBy("batch_date").collect()]
-
-
 def stage_batch(df: DataFrame, target: str, ingested_at=None) -> None:
     """Replace the staging table at ``target`` with ``df``: overwrite, never append.
 
@@ -92,12 +87,6 @@ def append_rows(df: DataFrame, target: str, row_count: int | None = None) -> int
     return n
 
 
-def copy_table(df: DataFrame, target: str) -> str:
-    """Write ``df`` as a new Parquet table at ``target`` (which must not exist yet)."""
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
 @dataclass(frozen=True)
 class AppendOnlyTable:
     """A Parquet table stored as read-only base files plus one folder this engine appends to.
