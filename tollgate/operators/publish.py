@@ -26,9 +26,13 @@ PUBLISHED_STATUS = "COMPLETED"
 
 
 def publishable_condition() -> Column:
-    """Status exactly COMPLETED, a positive amount and a known user; a null fails."""
-    cond = (F.col("status") == F.lit(PUBLISHED_STATUS)) & (F.col("amount") > 0) & F.col("user_id").isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    """Status exactly COMPLETED, a positive amount and a known user.
+
+    A null in any part makes the condition null, which a filter (and
+    ``count_if``) treats as false.  Kept as plain comparisons so that
+    Catalyst pushes them into the Parquet scan.
+    """
+    return (F.col("status") == F.lit(PUBLISHED_STATUS)) & (F.col("amount") > 0) & F.col("user_id").isNotNull()
 
 
 def filter_publishable(df: DataFrame) -> DataFrame:
