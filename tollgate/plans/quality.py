@@ -100,7 +100,7 @@ def evaluate_suite(spark: SparkSession, base_dir: str, suite_name: str = WARNING
     )
 
 
-def summarize_suite(spark: SparkSession, base_dir: str, suite_name: str = CRITICAL_SUITE) -> DataFrame:
+def summarize_suite(spark: SparkSession, base_dir: str, suite_name: str = WARNING_SUITE) -> DataFrame:
     """One summary per batch: success, counts, rate and failure messages in suite order."""
     return q.summarize_suite(staged(spark, base_dir), suite(spark, base_dir, suite_name))
 
