@@ -73,16 +73,25 @@ def dedup_by_key(df: DataFrame, keys, order_by: str = "ingest_seq") -> DataFrame
 def new_rows(batch: DataFrame, published_keys: DataFrame, keys=("transaction_id",)) -> DataFrame:
     """Insert-only diff: rows of ``batch`` whose key is not yet published.
 
-    A changed row with a known key is ignored.  Keys compare null-safely, so
-    a null key is new until a row with a null key has been published, and
-    publishing the same batch twice appends nothing the second time.
-    Catalyst chooses the join strategy from table statistics; the published
-    side is never force-broadcast because it grows without bound.
+    A changed row with a known key is ignored.  Rows with complete keys use a
+    plain equi anti-join, which Catalyst can plan as a broadcast, a
+    sort-merge or a shuffled hash join and can prune with a runtime filter;
+    the published side is never force-broadcast because it grows without
+    bound.  The few rows with a null key part are compared null-safely with
+    the published rows that also have one, so a null key is new until a row
+    with that null key has been published, and publishing the same batch
+    twice appends nothing the second time.
     """
     keys = list(keys)
-    other = published_keys.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)])
-    cond = [batch[k].eqNullSafe(other[f"_pk_{i}"]) for i, k in enumerate(keys)]
-    return batch.join(other, cond, "left_anti")
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    known = published_keys.select(*keys)
+    keyed = batch.filter(complete).join(known.filter(complete), keys, "left_anti")
+    partial = batch.filter(~complete)
+    other = known.filter(~complete).select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)])
+    cond = [partial[k].eqNullSafe(other[f"_pk_{i}"]) for i, k in enumerate(keys)]
+    return keyed.unionByName(partial.join(other, cond, "left_anti"))
 
 
 def publish_candidates(staged: DataFrame, as_of_col: Column, rules=DEFAULT_RULES, score: float = 1.0,

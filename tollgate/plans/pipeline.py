@@ -108,8 +108,8 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
         published_n = duplicates = None
         if verdict["passed"]:
             keys = tables.published.keys(spark)
-            candidates = pub.publish_candidates(staged, F.lit(as_of), rules, by=())
-            new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS))
+            candidates = materialize(pub.publish_candidates(staged, F.lit(as_of), rules, by=()), "publish_candidates")
+            new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS), "publish_new_rows")
             published_n = new.count()
             duplicates = candidates.select("transaction_id").join(keys, "transaction_id", "left_semi").distinct().count()
             tables.published.append(new, published_n)

@@ -18,7 +18,7 @@ from tollgate.plans.config import (CRITICAL_SUITE, WARNING_SUITE, as_date, as_da
                                    masking_ruleset, run_time, second_batch_date, suites)
 from tollgate.operators.quality import get_suite
 from tollgate.plans.models import _dimension_sql
-from tollgate.plans.publishing import ELIGIBLE_SQL, PUBLISH_BATCH_SQL, batch_publish_rows
+from tollgate.plans.publishing import ELIGIBLE_SQL, PUBLISH_BATCH_SQL
 from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
 from tollgate.sources.tables import (AppendOnlyTable, published, published_key_scan, stage_batch, staged,
                                     table_path)
@@ -110,7 +110,8 @@ def publish_once(spark: SparkSession, staged_batch: DataFrame, table: AppendOnly
     The new rows are checkpointed and counted before the append (the diff
     reads the table being appended to); nothing is written when none is new.
     """
-    new = materialize(batch_publish_rows(staged_batch, table.keys(spark), as_of, rules), "publish_new_rows")
+    candidates = materialize(pub.publish_candidates(staged_batch, F.lit(as_of), rules, by=()), "publish_candidates")
+    new = materialize(pub.new_rows(candidates, table.keys(spark)).select(*PUBLISHED_COLUMNS), "publish_new_rows")
     return table.append(new)
 
 
