@@ -50,3 +50,32 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas
 def test_batch_jobs_stay_in_the_jvm(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert not any(op in text for op in PYTHON_OPERATORS)
+
+
+def test_bucketed_published_table_is_not_shuffled_by_the_diff(spark, sf001):
+    import datetime as dt
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from tollgate.operators import publish as pub
+    from tollgate.schemas import PUBLISHED_SCHEMA
+    from tollgate.sources.tables import BucketedTable, read_table
+    from tollgate.workspace import materialize
+
+    name = f"published_{uuid.uuid4().hex[:8]}"
+    table = BucketedTable.create(spark, name, PUBLISHED_SCHEMA, buckets=8,
+                                 initial=read_table(spark, sf001, "published_transactions"))
+    batch = read_table(spark, sf001, "staged_transactions").filter(F.col("batch_date") == dt.date(2026, 1, 2))
+    candidates = materialize(pub.publish_candidates(batch, F.lit(dt.datetime(2026, 1, 2, 1)), by=()))
+    diff = pub.new_rows(candidates, table.keys(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(diff)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [block for block in text.split("\n\n") if "Scan parquet spark_catalog.default." + name in block]
+    assert any("Bucketed: true" in block for block in scans)
+    appended = table.append(diff.select(*PUBLISHED_SCHEMA.fieldNames()))
+    assert table.read(spark).count() == 7000 + appended
+    assert pub.new_rows(candidates, table.keys(spark)).count() == 0

@@ -114,3 +114,42 @@ class AppendOnlyTable:
 
     def append(self, df: DataFrame, row_count: int | None = None) -> int:
         return append_rows(df, self.appends, row_count)
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A catalog table bucketed and sorted by its key, appended to in place.
+
+    Bucketing is what keeps the daily insert-only diff cheap as the table
+    grows: the key column is read already hash-partitioned into ``buckets``
+    partitions, so the diff shuffles only the day's batch, never the
+    published table.  Appends keep the same bucket layout.
+    """
+
+    name: str
+    key: str = "transaction_id"
+    buckets: int = 256
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, schema: T.StructType, key: str = "transaction_id",
+               buckets: int = 256, initial: DataFrame | None = None) -> "BucketedTable":
+        table = cls(name, key, buckets)
+        rows = initial if initial is not None else spark.createDataFrame([], schema)
+        table._writer(rows.select(*schema.fieldNames()), "errorifexists").saveAsTable(name)
+        return table
+
+    def _writer(self, df: DataFrame, mode: str):
+        return df.write.format("parquet").mode(mode).bucketBy(self.buckets, self.key).sortBy(self.key)
+
+    def read(self, spark: SparkSession, columns=None) -> DataFrame:
+        df = spark.table(self.name)
+        return df.select(*columns) if columns else df
+
+    def keys(self, spark: SparkSession, key: str | None = None) -> DataFrame:
+        return self.read(spark, [key or self.key])
+
+    def append(self, df: DataFrame, row_count: int | None = None) -> int:
+        n = df.count() if row_count is None else row_count
+        if n:
+            self._writer(df.select(*df.sparkSession.table(self.name).columns), "append").saveAsTable(self.name)
+        return n
