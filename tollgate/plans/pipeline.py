@@ -36,7 +36,7 @@ from tollgate.operators import publish as pub
 from tollgate.operators import quality as q
 from tollgate.plans.models import build_models
 from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
-from tollgate.sources.tables import AppendOnlyTable, append_rows, stage_batch
+from tollgate.sources.tables import AppendOnlyTable, BucketedTable, append_rows, stage_batch
 from tollgate.workspace import materialize, scratch_path
 
 
@@ -45,18 +45,25 @@ class WapTables:
     """Where one deployment keeps its tables (paths or JDBC URLs)."""
 
     staging: str
-    published: AppendOnlyTable
+    published: AppendOnlyTable | BucketedTable
     validation_log: str
     freshness_log: str
     lineage_log: str
     models: dict
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, published_base=()) -> "WapTables":
-        """Tables under ``root``; the published table starts from ``published_base`` files."""
+    def under(cls, spark: SparkSession, root: str, published_base=(), published=None) -> "WapTables":
+        """Tables under ``root``.
+
+        The published table is ``published`` when given (for example a
+        ``BucketedTable`` in the catalog, the layout to use on a large cluster),
+        else an append-only folder starting from the ``published_base`` files.
+        """
+        if published is None:
+            published = AppendOnlyTable.create(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base)
         return cls(
             staging=f"{root}/audit/raw_transactions",
-            published=AppendOnlyTable.create(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base),
+            published=published,
             validation_log=f"{root}/audit/data_quality_validations",
             freshness_log=f"{root}/audit/data_freshness",
             lineage_log=f"{root}/audit/data_lineage",
