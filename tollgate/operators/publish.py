@@ -55,8 +55,8 @@ def mask_columns(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     return apply_masking(df, list(rules))
 
 
-def dedup_by_key(df: DataFrame, keys, order_by: str = "ingest_seq") -> DataFrame:
-    """One row per key: the row with the lowest ``order_by``.
+def dedup_by_key(df: DataFrame, keys, order_by="ingest_seq") -> DataFrame:
+    """One row per key: the row with the lowest ``order_by`` (a column or a list, compared in order).
 
     Rows whose key is null form one group.  Implemented as a grouped minimum
     over a struct led by ``order_by`` rather than a ranking window: the
@@ -65,8 +65,9 @@ def dedup_by_key(df: DataFrame, keys, order_by: str = "ingest_seq") -> DataFrame
     identical, so the struct minimum picks one deterministically.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_by]
-    best = F.min(F.struct(F.col(order_by).alias(order_by), *[F.col(c) for c in rest])).alias("_best")
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 

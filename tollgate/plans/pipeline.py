@@ -154,15 +154,26 @@ class Replay:
 
 def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite, warning: q.Suite,
                 rules=pub.DEFAULT_RULES, score: float = 1.0) -> Replay:
-    """Plan a date-ordered replay of every batch of ``staged`` as a single computation."""
-    verdicts = q.audit_table(staged, critical, warning)
-    candidates = pub.publish_candidates(staged, batch_run_time(), rules, score)
+    """Plan a date-ordered replay of every batch of ``staged`` as a single computation.
+
+    The gate needs only the null-key counts and the critical suite (warnings
+    never block), so the warning suite is not evaluated here.  The eligible
+    masked rows of passing batches are reduced to one row per key by a single
+    grouped minimum over ``(batch_date, ingest_seq, ...)``: the earliest
+    passing batch, and within it the lowest sequence, exactly as running the
+    days in order would choose.
+    """
+    verdicts = q.audit_table(staged, critical, q.Suite(warning.name, (), found=True))
+    as_of = batch_run_time()
+    eligible = pub.filter_publishable(staged).withColumns(
+        {"data_quality_score": F.lit(float(score)), "processed_at": as_of.cast("timestamp_ntz")}
+    )
+    masked = pub.mask_columns(eligible, rules)
     passing = verdicts.filter("passed").select("batch_date")
-    eligible = candidates.join(passing, "batch_date", "left_semi")
-    keyed = eligible.filter(F.col("transaction_id").isNotNull())
-    first = pub.dedup_by_key(keyed, ["transaction_id"], order_by="batch_date")
-    null_keys = eligible.filter(F.col("transaction_id").isNull())
-    assigned = pub.new_rows(first, existing_keys).unionByName(null_keys)
+    in_passing = masked.join(passing, "batch_date", "left_semi")
+    first = pub.dedup_by_key(in_passing, ["transaction_id"], order_by=["batch_date", "ingest_seq"])
+    assigned = pub.new_rows(first, existing_keys)
+    candidates = pub.dedup_by_key(masked, ["batch_date", "transaction_id"])
     return Replay(verdicts, candidates, assigned)
 
 
