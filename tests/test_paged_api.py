@@ -10,7 +10,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tollgate.sources.paged_api import RetryPolicy, fetch_page, paged_scan
+from tollgate.sources.paged_api import PagedApiReader, RetryPolicy, fetch_page, paged_scan
 
 TOTAL_PAGES = 23
 
@@ -66,3 +66,14 @@ def test_scan_reads_several_endpoints(spark):
                        base_delay=0, max_partitions=3)
     counts = {r["url"]: r["count"] for r in pages.groupBy("url").count().collect()}
     assert counts == {"http://api.invalid/a": 5, "http://api.invalid/b": 5}
+
+
+def test_api_key_comes_from_the_named_environment_variable(monkeypatch):
+    # The key below is made up for the test.
+    monkeypatch.setenv("TEST_ONLY_API_KEY", "made-up-key")
+    reader = PagedApiReader({"urls": '["http://api.invalid/t"]', "api_key_env": "TEST_ONLY_API_KEY"}, make_fetch(3))
+    assert reader._headers()["X-API-Key"] == "made-up-key"
+    assert "made-up-key" not in repr(reader.__dict__.get("urls"))
+    policy = RetryPolicy(max_attempts=5, base_delay=0)
+    monkeypatch.setenv("TEST_ONLY_API_KEY", "wrong")
+    assert fetch_page(make_fetch(3), "u", 1, 5, reader._headers(), policy)[:4] == (1, False, 1, 401)

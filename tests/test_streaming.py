@@ -110,3 +110,19 @@ def test_registered_streaming_queries_run_over_whole_tables(spark, sf0001):
 
 def test_batch_oracle_still_holds_for_streamed_publish(spark, sf0001):
     assert_same_rows(quality.null_key_counts(spark, sf0001), sf0001, quality.NULL_KEY_COUNTS_SQL)
+
+
+def test_ingest_pages_stream_restarts_without_losing_or_repeating(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    attempts = spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(sf001, "api_pages"))
+    src = os.path.join(scratch, "src")
+    staging, quarantine, ckpt = (os.path.join(scratch, p) for p in ("staging", "quarantine", "ckpt"))
+    later_first = F.when(F.col("attempt") > 1, 0).otherwise(1)
+    _split(attempts, src, 1, later_first)
+    jobs.run_ingest_pages(spark, src, staging, quarantine, ckpt, max_files_per_trigger=1)
+    _split(attempts, src, 2, later_first - 1)
+    got = jobs.run_ingest_pages(spark, src, staging, quarantine, ckpt, max_files_per_trigger=1)
+    batch = ingest.conform_records(spark, sf001).filter("accepted").drop("accepted", "reason")
+    assert _rows(got) == _rows(batch)
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected == ingest.conform_records(spark, sf001).filter("not accepted").count()
