@@ -17,8 +17,8 @@ Several endpoints (for example one per shard) can be read in one scan.  The API
 key is read on the executors from an environment variable whose *name* is
 passed (set it in the executors' environment, e.g. ``spark.executorEnv.<name>``
 or the cluster's secret store), so the key never appears in options, plans or
-logs.  The number of
-partitions bounds the request rate against a rate-limited source.
+logs.  The number of partitions bounds the request rate against a
+rate-limited source.
 
 ``fetch(url, params, headers, timeout) -> (status, body)`` is pluggable;
 the default uses ``urllib``.  This module imports nothing from the rest of
