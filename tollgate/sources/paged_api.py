@@ -34,6 +34,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -131,7 +132,8 @@ class PagedApiReader(DataSourceReader):
         return 1
 
     def partitions(self):
-        totals = {url: self._total_pages(url) for url in self.urls}
+        with ThreadPoolExecutor(max_workers=max(1, min(self.max_partitions, len(self.urls)))) as pool:
+            totals = dict(zip(self.urls, pool.map(self._total_pages, self.urls)))
         all_pages = sum(totals.values())
         size = max(self.pages_per_partition, -(-all_pages // self.max_partitions))
         return [PageRange(url, start, min(total, start + size - 1))
