@@ -1,0 +1,136 @@
+"""Page outcomes and record conformance against a plain-Python reference over whole tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+import pytest
+
+from tollgate.plans import ingest
+from tollgate.sources.tables import read_table
+
+FIELDS = ("transaction_id", "user_id", "product_category", "amount", "currency", "transaction_date", "status")
+DATE_TEXT = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+NUMBER_TEXT = re.compile(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+
+
+def parse_object(body):
+    if body is None or not body.lstrip(" \t\n\r").startswith("{"):
+        return None
+    try:
+        return json.loads(body, parse_float=Decimal)
+    except ValueError:
+        return None
+
+
+def reference_outcomes(rows):
+    pages = {}
+    for r in rows:
+        pages.setdefault((r["batch_date"], r["shard"], r["page"]), []).append(r)
+    out = {}
+    for key, attempts in pages.items():
+        attempts.sort(key=lambda r: (r["attempt"], r["request_id"]))
+        used, counted, last = None, 0, None
+        for r in attempts[:5]:
+            counted += 1
+            last = r
+            doc = parse_object(r["body"]) if r["http_status"] == 200 else None
+            if isinstance(doc, dict):
+                used = (r, doc)
+                break
+            if r["http_status"] == 401:
+                break
+        out[key] = (used, counted, last)
+    return out
+
+
+def convert(k, v):
+    """Returns (ok, value)."""
+    if v is None:
+        return True, None
+    if k in ("transaction_id", "product_category", "currency", "status"):
+        return (True, v) if isinstance(v, str) else (False, None)
+    if k == "user_id":
+        if isinstance(v, bool):
+            return False, None
+        if isinstance(v, int):
+            return (-2**63 <= v < 2**63), v
+        if isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v):
+            n = int(v)
+            return (-2**63 <= n < 2**63), n
+        return False, None
+    if k == "amount":
+        if isinstance(v, bool):
+            return False, None
+        if isinstance(v, (int, Decimal)):
+            d = Decimal(v)
+        elif isinstance(v, str) and NUMBER_TEXT.match(v):
+            try:
+                d = Decimal(v)
+            except InvalidOperation:
+                return False, None
+        else:
+            return False, None
+        q = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return (abs(q) < Decimal(10) ** 16), q
+    m = DATE_TEXT.match(v) if isinstance(v, str) else None
+    if not m:
+        return False, None
+    try:
+        t = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}{m.group(3) or ''}")
+    except ValueError:
+        return False, None
+    zone = m.group(4)
+    if zone and zone != "Z":
+        sign = -1 if zone[0] == "-" else 1
+        t -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return True, t
+
+
+def reference_records(outcomes):
+    out = {}
+    for key, (used, _, _) in outcomes.items():
+        if used is None:
+            continue
+        data = used[1].get("data")
+        if not isinstance(data, list):
+            continue
+        for i, e in enumerate(data):
+            if not isinstance(e, dict):
+                out[key + (i,)] = ("not_object", None)
+                continue
+            missing = next((k for k in FIELDS if k not in e), None)
+            if missing:
+                out[key + (i,)] = (f"missing:{missing}", None)
+                continue
+            converted = {k: convert(k, e[k]) for k in FIELDS}
+            bad = next((k for k in FIELDS if not converted[k][0]), None)
+            out[key + (i,)] = (f"bad:{bad}", None) if bad else (None, tuple(converted[k][1] for k in FIELDS))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outcomes_and_records_match_plain_python(spark, folder):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = [r.asDict() for r in read_table(spark, base, "api_pages").collect()]
+    ref = reference_outcomes(rows)
+    got = {(r["batch_date"], r["shard"], r["page"]): r for r in ingest.page_outcomes(spark, base).collect()}
+    assert set(got) == set(ref)
+    for key, (used, counted, last) in ref.items():
+        g = got[key]
+        assert g["ok"] == (used is not None), key
+        assert g["attempts"] == (used[0]["attempt"] if used else counted), key
+        assert g["final_status"] == (200 if used else last["http_status"]), key
+    ref_records = reference_records(ref)
+    conformed = {(r["batch_date"], r["shard"], r["page"], r["element_index"]): r
+                 for r in ingest.conform_records(spark, base).collect()}
+    assert set(conformed) == set(ref_records)
+    for key, (reason, values) in ref_records.items():
+        g = conformed[key]
+        assert g["reason"] == reason, (key, g["reason"], reason)
+        if values is not None:
+            assert tuple(g[k] for k in FIELDS) == values, key
