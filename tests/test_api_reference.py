@@ -134,3 +134,61 @@ def test_outcomes_and_records_match_plain_python(spark, folder):
         assert g["reason"] == reason, (key, g["reason"], reason)
         if values is not None:
             assert tuple(g[k] for k in FIELDS) == values, key
+
+
+def _is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_completeness_and_failure_summary_match_plain_python(spark, folder):
+    import os
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = [r.asDict() for r in read_table(spark, base, "api_pages").collect()]
+    ref = reference_outcomes(rows)
+
+    sessions = {}
+    for (day, shard, page), (used, _, _) in sorted(ref.items()):
+        s = sessions.setdefault((day, shard), {"declared": None, "ok_pages": set(), "elements": 0})
+        if used is None:
+            continue
+        s["ok_pages"].add(page)
+        data = used[1].get("data")
+        s["elements"] += len(data) if isinstance(data, list) else 0
+        meta = used[1].get("meta")
+        if s["declared"] is None and isinstance(meta, dict) and _is_int(meta.get("total_pages")) \
+                and _is_int(meta.get("total_records")):
+            s["declared"] = (meta["total_pages"], meta["total_records"])
+    got = {(r["batch_date"], r["shard"]): r for r in ingest.ingest_completeness(spark, base).collect()}
+    assert set(got) == set(sessions)
+    for key, s in sessions.items():
+        g = got[key]
+        assert g["received_elements"] == s["elements"]
+        if s["declared"] is None:
+            assert g["declared_pages"] is None and g["missing_pages"] is None
+            continue
+        pages, records = s["declared"]
+        missing = sum(1 for p in range(1, pages + 1) if p not in s["ok_pages"])
+        assert (g["declared_pages"], g["declared_records"], g["missing_pages"]) == (pages, records, missing)
+        assert g["complete"] == (missing == 0 and s["elements"] >= records)
+
+    days = {}
+    for r in rows:
+        d = days.setdefault(r["batch_date"], {"attempts": 0, "429": 0, "5xx": 0, "timeouts": 0, "401": 0, "bad": 0, "ms": 0})
+        st = r["http_status"]
+        d["attempts"] += 1
+        d["429"] += st == 429
+        d["5xx"] += st is not None and 500 <= st <= 599
+        d["timeouts"] += st is None
+        d["401"] += st == 401
+        d["bad"] += st == 200 and not isinstance(parse_object(r["body"]), dict)
+        d["ms"] += r["elapsed_ms"]
+    summary = {r["batch_date"]: r for r in ingest.api_failure_summary(spark, base).collect()}
+    assert set(summary) == set(days)
+    for day, d in days.items():
+        g = summary[day]
+        pages = [k for k in ref if k[0] == day]
+        assert g["pages"] == len(pages) and g["failed_pages"] == sum(ref[k][0] is None for k in pages)
+        assert (g["attempts"], g["rate_limited"], g["server_errors"], g["timeouts"], g["auth_errors"],
+                g["bad_bodies"], g["total_elapsed_ms"]) == (d["attempts"], d["429"], d["5xx"], d["timeouts"],
+                                                            d["401"], d["bad"], d["ms"])
