@@ -18,6 +18,9 @@ CASES = {
     "check_row_count_between": (quality.check_row_count_between, quality.CHECK_ROW_COUNT_BETWEEN_SQL),
     "check_stat_between": (quality.check_stat_between, quality.CHECK_STAT_BETWEEN_SQL),
     "null_key_counts": (quality.null_key_counts, quality.NULL_KEY_COUNTS_SQL),
+    "evaluate_suite": (quality.evaluate_suite, quality.EVALUATE_SUITE_SQL),
+    "audit_gate": (quality.audit_gate, quality.AUDIT_GATE_SQL),
+    "combined_score": (quality.combined_score, quality.COMBINED_SCORE_SQL),
     "filter_publishable": (publishing.filter_publishable, publishing.FILTER_PUBLISHABLE_SQL),
     "stamp_rows": (publishing.stamp_rows, publishing.STAMP_ROWS_SQL),
     "mask_hash_ids": (publishing.mask_hash_ids, publishing.MASK_HASH_IDS_SQL),

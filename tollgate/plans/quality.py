@@ -293,3 +293,61 @@ def validation_trend(spark: SparkSession, base_dir: str, suite_names=(CRITICAL_S
         (F.col("failed_batches") * 100.0 / F.col("batches")).alias("failure_rate"),
         "total_unexpected", "first_failed", "last_failed",
     )
+
+# The configured suites written out in SQL: critical = a non-empty batch, no null id or user,
+# every id matching the pattern; warning = the thirteen checks in suite order (the check on the
+# absent merchant_id column and the unknown kind always fail).
+_BATCH_PROFILE_SQL = """
+SELECT batch_date,
+       count(*) AS n,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_users,
+       count(*) FILTER (WHERE transaction_id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE NOT regexp_matches(transaction_id, '^TX-[0-9]{12}$')) AS bad_ids,
+       count(*) FILTER (WHERE amount IS NULL) AS u1,
+       count(*) FILTER (WHERE amount < 0.01 OR amount > 1000000) AS u2,
+       count(currency) AS n3,
+       count(*) FILTER (WHERE currency NOT IN ('USD', 'EUR')) AS u3,
+       count(*) FILTER (WHERE status NOT IN ('COMPLETED', 'PENDING', 'FAILED')) AS u4,
+       count(*) FILTER (WHERE transaction_date IS NULL) AS u6,
+       count(*) FILTER (WHERE length(product_category) < 1 OR length(product_category) > 64) AS u7,
+       count(*) FILTER (WHERE transaction_date > ingested_at) AS u8,
+       sum(amount)::DOUBLE / count(amount) AS mean_amount,
+       count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE currency NOT IN ('USD', 'EUR', 'GBP', 'MXN')) AS u11
+FROM staged_transactions GROUP BY batch_date"""
+_REPEATS_SQL = """
+SELECT batch_date, sum(c) FILTER (WHERE c > 1) AS u5
+FROM (SELECT batch_date, transaction_id, count(*) AS c FROM staged_transactions
+      WHERE transaction_id IS NOT NULL GROUP BY ALL) GROUP BY batch_date"""
+EVALUATE_SUITE_SQL = f"""
+WITH a AS ({_BATCH_PROFILE_SQL}),
+     r AS (SELECT a.*, coalesce(d.u5, 0) AS u5 FROM a LEFT JOIN ({_REPEATS_SQL}) d USING (batch_date))
+SELECT batch_date, 1 AS check_no, 'not_null' AS expectation_type, u1 = 0 AS success, u1::BIGINT AS unexpected_count FROM r
+UNION ALL SELECT batch_date, 2, 'between', u2 = 0, u2::BIGINT FROM r
+UNION ALL SELECT batch_date, 3, 'in_set', u3 = 0, u3::BIGINT FROM r
+UNION ALL SELECT batch_date, 4, 'in_set', u4 = 0, u4::BIGINT FROM r
+UNION ALL SELECT batch_date, 5, 'unique', u5 = 0, u5::BIGINT FROM r
+UNION ALL SELECT batch_date, 6, 'not_null', u6 = 0, u6::BIGINT FROM r
+UNION ALL SELECT batch_date, 7, 'length_between', u7 = 0, u7::BIGINT FROM r
+UNION ALL SELECT batch_date, 8, 'pair_compare', u8 = 0, u8::BIGINT FROM r
+UNION ALL SELECT batch_date, 9, 'stat_between', coalesce(mean_amount BETWEEN 1 AND 5000, FALSE), NULL::BIGINT FROM r
+UNION ALL SELECT batch_date, 10, 'stat_between', users >= 2, NULL::BIGINT FROM r
+UNION ALL SELECT batch_date, 11, 'in_set', n3 = 0 OR (n3 - u11)::DOUBLE / n3 >= 0.95, u11::BIGINT FROM r
+UNION ALL SELECT batch_date, 12, 'has_column', FALSE, NULL::BIGINT FROM r
+UNION ALL SELECT batch_date, 13, 'expect_column_values_to_be_dateutil_parseable', FALSE, NULL::BIGINT FROM r"""
+AUDIT_GATE_SQL = f"""
+WITH a AS ({_BATCH_PROFILE_SQL})
+SELECT batch_date,
+       null_users = 0 AND null_ids = 0 AND bad_ids = 0 AS passed,
+       CASE WHEN null_users > 0 THEN 'null_user_id' WHEN null_ids > 0 THEN 'null_transaction_id'
+            WHEN bad_ids > 0 THEN 'critical_suite' END AS reason,
+       CASE WHEN null_users = 0 AND null_ids = 0 THEN bad_ids = 0 END AS critical_success,
+       CASE WHEN null_users = 0 AND null_ids = 0 AND bad_ids = 0 THEN FALSE END AS warning_success
+FROM a"""
+COMBINED_SCORE_SQL = f"""
+WITH g AS ({AUDIT_GATE_SQL}), e AS ({EVALUATE_SUITE_SQL})
+SELECT g.batch_date, 17::BIGINT AS total_expectations,
+       count(*) FILTER (WHERE NOT e.success)::BIGINT AS total_failed,
+       (17 - count(*) FILTER (WHERE NOT e.success)) * 100.0 / 17 AS success_rate,
+       TRUE AS critical_success, bool_and(e.success) AS warning_success
+FROM g JOIN e USING (batch_date) WHERE g.passed GROUP BY g.batch_date"""
