@@ -21,6 +21,9 @@ CASES = {
     "evaluate_suite": (quality.evaluate_suite, quality.EVALUATE_SUITE_SQL),
     "audit_gate": (quality.audit_gate, quality.AUDIT_GATE_SQL),
     "combined_score": (quality.combined_score, quality.COMBINED_SCORE_SQL),
+    "audit_batches": (quality.audit_batches, quality.AUDIT_BATCHES_SQL),
+    "empty_batch_audit": (quality.empty_batch_audit, quality.EMPTY_BATCH_AUDIT_SQL),
+    "masking_rules_validation": (publishing.masking_rules_validation, publishing.MASKING_RULES_VALIDATION_SQL),
     "filter_publishable": (publishing.filter_publishable, publishing.FILTER_PUBLISHABLE_SQL),
     "stamp_rows": (publishing.stamp_rows, publishing.STAMP_ROWS_SQL),
     "mask_hash_ids": (publishing.mask_hash_ids, publishing.MASK_HASH_IDS_SQL),

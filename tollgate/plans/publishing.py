@@ -195,3 +195,16 @@ SELECT transaction_id, user_id, product_category, amount, currency, transaction_
        1.0::DOUBLE AS data_quality_score, (batch_date + INTERVAL 1 HOUR)::TIMESTAMP AS processed_at
 FROM ({NEW_ROWS_SQL}) WHERE batch_date = (SELECT d FROM dd)"""
 PUBLISHED_KEY_SCAN_SQL = "SELECT transaction_id FROM published_transactions"
+MASKING_RULES_VALIDATION_SQL = f"""
+SELECT ruleset, rule_no, problem IS NULL AS valid, problem FROM (
+  SELECT ruleset, rule_no, CASE
+    WHEN column_name NOT IN ({", ".join(f"'{c}'" for c in STAGED_COLUMNS)}) THEN 'unknown_column'
+    WHEN method NOT IN ('hash', 'truncate_time', 'redact') THEN 'unknown_method'
+    WHEN column_name = 'transaction_id' AND method <> 'hash' THEN 'key_not_hashed'
+    WHEN options IS NOT NULL AND coalesce(json_type(try_cast(options AS JSON)), '') <> 'OBJECT' THEN 'bad_options'
+    WHEN method = 'hash' AND coalesce(json_type(try_cast(options AS JSON), '$.salt'), '') <> 'VARCHAR' THEN 'bad_options'
+    WHEN method = 'truncate_time'
+         AND coalesce(json_extract_string(try_cast(options AS JSON), '$.unit'), 'day') NOT IN ('day', 'hour')
+      THEN 'bad_options'
+  END AS problem
+  FROM masking_rules)"""

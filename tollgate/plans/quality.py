@@ -351,3 +351,18 @@ SELECT g.batch_date, 17::BIGINT AS total_expectations,
        (17 - count(*) FILTER (WHERE NOT e.success)) * 100.0 / 17 AS success_rate,
        TRUE AS critical_success, bool_and(e.success) AS warning_success
 FROM g JOIN e USING (batch_date) WHERE g.passed GROUP BY g.batch_date"""
+AUDIT_BATCHES_SQL = f"""
+WITH g AS ({AUDIT_GATE_SQL}), a AS ({_BATCH_PROFILE_SQL}), c AS ({COMBINED_SCORE_SQL})
+SELECT g.batch_date, g.passed AS audit_passed, g.reason AS blocked_reason,
+       a.null_users::BIGINT AS null_users, a.null_ids::BIGINT AS null_ids,
+       CASE WHEN g.critical_success IS NOT NULL THEN 4 END::BIGINT AS critical_total,
+       CASE WHEN g.critical_success IS NOT NULL THEN (CASE WHEN a.bad_ids > 0 THEN 1 ELSE 0 END) END::BIGINT
+         AS critical_failed,
+       CASE WHEN g.passed THEN 13 END::BIGINT AS warning_total,
+       CASE WHEN g.passed THEN c.total_failed END::BIGINT AS warning_failed,
+       CASE WHEN g.passed THEN c.success_rate WHEN g.critical_success IS NOT NULL THEN 75.0 END::DOUBLE AS success_rate
+FROM g JOIN a USING (batch_date) LEFT JOIN c USING (batch_date)"""
+EMPTY_BATCH_AUDIT_SQL = """
+SELECT suite_name, FALSE AS success, count(expectation_type)::BIGINT AS total_expectations, 0::BIGINT AS passed_count,
+       count(expectation_type)::BIGINT AS failed_count, 0.0::DOUBLE AS success_rate, 1 AS message_count
+FROM expectation_suites GROUP BY suite_name"""
