@@ -24,6 +24,13 @@ CASES = {
     "audit_batches": (quality.audit_batches, quality.AUDIT_BATCHES_SQL),
     "empty_batch_audit": (quality.empty_batch_audit, quality.EMPTY_BATCH_AUDIT_SQL),
     "masking_rules_validation": (publishing.masking_rules_validation, publishing.MASKING_RULES_VALIDATION_SQL),
+    "check_has_column": (quality.check_has_column, quality.CHECK_HAS_COLUMN_SQL),
+    "mask_columns": (publishing.mask_columns, publishing.MASK_COLUMNS_SQL),
+    "mask_redact": (publishing.mask_redact, publishing.MASK_REDACT_SQL),
+    "materialize_models": (models.materialize_models, models.MATERIALIZE_MODELS_SQL),
+    "freshness_status": (monitoring.freshness_status, monitoring.FRESHNESS_STATUS_SQL),
+    "blocked_batch_isolation": (runs.blocked_batch_isolation, runs.BLOCKED_BATCH_ISOLATION_SQL),
+    "raw_id_leak_check": (runs.raw_id_leak_check, runs.RAW_ID_LEAK_CHECK_SQL),
     "filter_publishable": (publishing.filter_publishable, publishing.FILTER_PUBLISHABLE_SQL),
     "stamp_rows": (publishing.stamp_rows, publishing.STAMP_ROWS_SQL),
     "mask_hash_ids": (publishing.mask_hash_ids, publishing.MASK_HASH_IDS_SQL),

@@ -99,3 +99,8 @@ STANDARDIZE_TRANSACTIONS_SQL = _standardized_sql("SELECT * FROM published_transa
 ENRICH_HISTORY_SQL = _enriched_sql("SELECT * FROM published_transactions")
 FACT_TRANSACTIONS_SQL = f"SELECT * FROM ({ENRICH_HISTORY_SQL}) WHERE data_quality_score >= 0.7"
 USER_DIMENSION_SQL = _dimension_sql("SELECT * FROM published_transactions")
+MATERIALIZE_MODELS_SQL = """
+SELECT 'stg_raw_transactions' AS model_name, count(*)::BIGINT AS row_count FROM published_transactions
+UNION ALL SELECT 'int_transactions_enriched', count(*)::BIGINT FROM published_transactions
+UNION ALL SELECT 'fct_transactions', count(*) FILTER (WHERE data_quality_score >= 0.7)::BIGINT FROM published_transactions
+UNION ALL SELECT 'dim_users', count(*)::BIGINT FROM (SELECT DISTINCT user_id FROM published_transactions)"""

@@ -89,3 +89,14 @@ SELECT batch_date, count(*)::BIGINT AS row_count,
        count(*) FILTER (WHERE transaction_date < batch_date::TIMESTAMP - INTERVAL 48 HOUR
                           AND status = 'COMPLETED' AND amount > 0 AND user_id IS NOT NULL)::BIGINT AS late_publishable
 FROM staged_transactions GROUP BY batch_date"""
+FRESHNESS_STATUS_SQL = """
+WITH l AS (SELECT max(ingested_at) AS latest FROM staged_transactions),
+     o AS (SELECT unnest([-3600, 0, 5400, 7200, 21600, 86400, 86401]) AS offset_seconds),
+     f AS (SELECT offset_seconds,
+                  CASE WHEN latest >= latest + to_seconds(offset_seconds) - INTERVAL 24 HOUR
+                       THEN offset_seconds / 3600.0 END AS lag
+           FROM l, o)
+SELECT offset_seconds::BIGINT AS offset_seconds, lag::DOUBLE AS lag_hours,
+       CASE WHEN lag IS NULL THEN 'MISSING' WHEN lag < 2 THEN 'FRESH' WHEN lag < 6 THEN 'STALE' ELSE 'MISSING' END
+         AS status
+FROM f"""

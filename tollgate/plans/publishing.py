@@ -208,3 +208,9 @@ SELECT ruleset, rule_no, problem IS NULL AS valid, problem FROM (
       THEN 'bad_options'
   END AS problem
   FROM masking_rules)"""
+MASK_COLUMNS_SQL = MASKED_ELIGIBLE_SQL
+MASK_REDACT_SQL = r"""
+SELECT ingest_seq,
+       regexp_replace(regexp_replace(regexp_replace(product_category, '\p{Lu}', 'X', 'g'), '\p{Ll}', 'x', 'g'),
+                      '\p{Nd}', 'n', 'g') AS redacted
+FROM staged_transactions"""

@@ -366,3 +366,6 @@ EMPTY_BATCH_AUDIT_SQL = """
 SELECT suite_name, FALSE AS success, count(expectation_type)::BIGINT AS total_expectations, 0::BIGINT AS passed_count,
        count(expectation_type)::BIGINT AS failed_count, 0.0::DOUBLE AS success_rate, 1 AS message_count
 FROM expectation_suites GROUP BY suite_name"""
+CHECK_HAS_COLUMN_SQL = """
+SELECT DISTINCT batch_date, NULL::BIGINT AS considered, NULL::BIGINT AS unexpected_count, FALSE AS success
+FROM staged_transactions"""

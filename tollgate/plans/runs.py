@@ -19,6 +19,7 @@ from tollgate.plans.config import (CRITICAL_SUITE, WARNING_SUITE, as_date, as_da
 from tollgate.operators.quality import get_suite
 from tollgate.plans.models import _dimension_sql
 from tollgate.plans.publishing import ELIGIBLE_SQL, PUBLISH_BATCH_SQL
+from tollgate.plans.quality import AUDIT_GATE_SQL
 from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
 from tollgate.sources.tables import (AppendOnlyTable, published, published_key_scan, stage_batch, staged,
                                     table_path)
@@ -199,3 +200,21 @@ SELECT * FROM staged_transactions
 WHERE batch_date = (SELECT min(batch_date) FROM staged_transactions
                     WHERE batch_date > (SELECT min(batch_date) FROM staged_transactions))"""
 APPEND_PUBLISHED_ROWS_SQL = f"SELECT * FROM published_transactions UNION ALL SELECT * FROM ({PUBLISH_BATCH_SQL})"
+BLOCKED_BATCH_ISOLATION_SQL = f"""
+WITH g AS ({AUDIT_GATE_SQL}),
+     f AS ({REPLAY_DAILY_BATCHES_SQL}),
+     s AS (SELECT DISTINCT ingest_seq, batch_date FROM staged_transactions),
+     p AS (SELECT s.ingest_seq FROM s JOIN g USING (batch_date) WHERE g.passed)
+SELECT g.batch_date, g.reason,
+       (SELECT count(*) FROM f JOIN s ON f.ingest_seq = s.ingest_seq
+        WHERE s.batch_date = g.batch_date AND f.ingest_seq NOT IN (SELECT ingest_seq FROM p))::BIGINT
+         AS published_from_batch
+FROM g WHERE NOT g.passed"""
+RAW_ID_LEAK_CHECK_SQL = f"""
+SELECT transaction_id, reason FROM (
+  SELECT transaction_id,
+         CASE WHEN transaction_id IN (SELECT transaction_id FROM staged_transactions WHERE transaction_id IS NOT NULL)
+                THEN 'raw_id'
+              WHEN NOT regexp_full_match(transaction_id, '[0-9a-f]{{64}}') THEN 'not_hash'
+              WHEN transaction_date <> date_trunc('day', transaction_date) THEN 'exact_time' END AS reason
+  FROM ({REPLAY_APPENDED_SQL})) WHERE reason IS NOT NULL"""
