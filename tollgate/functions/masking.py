@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tollgate.functions.timestamps import truncate_time
+
 HASH = "hash"
 TRUNCATE_TIME = "truncate_time"
 REDACT = "redact"
@@ -48,7 +50,7 @@ def hash_column(col: Column, salt: str) -> Column:
 
 
 def truncate_time_column(col: Column, unit: str, data_type: T.DataType) -> Column:
-    return F.date_trunc(unit, col).cast(data_type)
+    return truncate_time(col, unit, data_type)
 
 
 def redact_column(col: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.masking import MaskRule, apply_masking
 from tollgate.functions.numeric import percent_half_up
+from tollgate.functions.timestamps import ntz_literal
 
 DEFAULT_SALT = "fixture-salt"
 DEFAULT_RULES = (
@@ -45,7 +46,7 @@ def stamp_rows(df: DataFrame, as_of: dt.datetime, score: float = 1.0) -> DataFra
     return df.withColumns(
         {
             "data_quality_score": F.lit(float(score)).cast("double"),
-            "processed_at": F.lit(as_of).cast("timestamp_ntz"),
+            "processed_at": ntz_literal(as_of),
         }
     )
 

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.functions.timestamps import ntz_literal, truncate_ntz
 from tollgate.operators import monitoring as mon
 from tollgate.operators import publish as pub
 from tollgate.operators import quality as q
@@ -115,7 +116,7 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
         published_n = duplicates = None
         if verdict["passed"]:
             keys = tables.published.keys(spark)
-            candidates = materialize(pub.publish_candidates(staged, F.lit(as_of), rules, by=()), "publish_candidates")
+            candidates = materialize(pub.publish_candidates(staged, ntz_literal(as_of), rules, by=()), "publish_candidates")
             new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS), "publish_new_rows")
             published_n = new.count()
             duplicates = candidates.select("transaction_id").join(keys, "transaction_id", "left_semi").distinct().count()
@@ -125,8 +126,8 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
 
         fresh = (
             staged.agg(F.max("ingested_at").alias("latest_arrival"))
-            .select(F.lit(run_id).alias("run_id"), F.lit(as_of).cast("timestamp_ntz").alias("as_of"),
-                    mon.last_arrival_within(F.col("latest_arrival"), F.lit(as_of).cast("timestamp_ntz")).alias("last_ingestion"))
+            .select(F.lit(run_id).alias("run_id"), ntz_literal(as_of).alias("as_of"),
+                    mon.last_arrival_within(F.col("latest_arrival"), ntz_literal(as_of)).alias("last_ingestion"))
         )
         append_rows(mon.freshness_log_rows(fresh), tables.freshness_log, 1)
         return daily_metrics_row(spark, batch_date, total, verdict, published_n, duplicates)
@@ -240,7 +241,7 @@ def raw_id_leaks(added: DataFrame, staged: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_raw").isNotNull(), F.lit("raw_id"))
         .when(~F.coalesce(F.regexp_like(F.col("transaction_id"), F.lit(HEX_SHA256)), F.lit(False)), F.lit("not_hash"))
-        .when(F.col("transaction_date") != F.date_trunc("day", F.col("transaction_date")).cast("timestamp_ntz"), F.lit("exact_time"))
+        .when(F.col("transaction_date") != truncate_ntz(F.col("transaction_date"), "day"), F.lit("exact_time"))
     )
     return flagged.select("transaction_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

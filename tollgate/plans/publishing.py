@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.functions import masking as m
+from tollgate.functions.timestamps import ntz_literal
 from tollgate.operators import publish as pub
 from tollgate.plans.config import as_date, as_datetime, first_batch_date, masking_ruleset, run_time
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
@@ -90,7 +91,7 @@ def ignored_resends(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_publish_rows(staged_batch: DataFrame, published_keys: DataFrame, as_of: dt.datetime,
                        rules=pub.DEFAULT_RULES, score: float = 1.0) -> DataFrame:
     """The masked, stamped rows one batch would append: P1, P2, P3, A1 and J1 in order."""
-    candidates = pub.publish_candidates(staged_batch, F.lit(as_of), rules, score, by=())
+    candidates = pub.publish_candidates(staged_batch, ntz_literal(as_of), rules, score, by=())
     return pub.new_rows(candidates, published_keys).select(*PUBLISHED_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.functions.timestamps import ntz_literal
 from tollgate.operators import models as mdl
 from tollgate.operators import publish as pub
 from tollgate.plans import incremental as inc
@@ -111,7 +112,7 @@ def publish_once(spark: SparkSession, staged_batch: DataFrame, table: AppendOnly
     The new rows are checkpointed and counted before the append (the diff
     reads the table being appended to); nothing is written when none is new.
     """
-    candidates = materialize(pub.publish_candidates(staged_batch, F.lit(as_of), rules, by=()), "publish_candidates")
+    candidates = materialize(pub.publish_candidates(staged_batch, ntz_literal(as_of), rules, by=()), "publish_candidates")
     new = materialize(pub.new_rows(candidates, table.keys(spark)).select(*PUBLISHED_COLUMNS), "publish_new_rows")
     return table.append(new)
 
