@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import models as mdl
@@ -30,22 +30,31 @@ def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.user_dimension(enrich_history(spark, base_dir))
 
 
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with ``df`` and return the number of rows written, observed during the write."""
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
+
+
 def build_models(published_df: DataFrame, targets: dict) -> dict:
     """Rebuild the four models from ``published_df`` into ``targets`` (name -> path).
 
     Every build is a full overwrite.  The enriched model is written once and
-    read back by both of its consumers, so its windows run once.  Any failure
+    read back by both of its consumers, so its windows run once.  Row counts
+    are observed while writing, not by reading the tables again.  Any failure
     propagates and fails the whole job.  Returns row counts per model.
     """
     spark = published_df.sparkSession
+    counts = {}
     stg = mdl.standardize_transactions(published_df)
-    stg.write.mode("overwrite").parquet(targets["stg_raw_transactions"])
+    counts["stg_raw_transactions"] = _write_counted(stg, targets["stg_raw_transactions"])
     stg_saved = spark.read.parquet(targets["stg_raw_transactions"])
-    mdl.enrich_history(stg_saved).write.mode("overwrite").parquet(targets["int_transactions_enriched"])
+    counts["int_transactions_enriched"] = _write_counted(mdl.enrich_history(stg_saved), targets["int_transactions_enriched"])
     enriched = spark.read.parquet(targets["int_transactions_enriched"])
-    mdl.fact_transactions(enriched).write.mode("overwrite").parquet(targets["fct_transactions"])
-    mdl.user_dimension(enriched).write.mode("overwrite").parquet(targets["dim_users"])
-    return {name: spark.read.parquet(targets[name]).count() for name in mdl.MODEL_NAMES}
+    counts["fct_transactions"] = _write_counted(mdl.fact_transactions(enriched), targets["fct_transactions"])
+    counts["dim_users"] = _write_counted(mdl.user_dimension(enriched), targets["dim_users"])
+    return {name: counts[name] for name in mdl.MODEL_NAMES}
 
 
 def model_targets(spark: SparkSession) -> dict:
