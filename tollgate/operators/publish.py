@@ -111,24 +111,23 @@ def publish_candidates(staged: DataFrame, as_of_col: Column, rules=DEFAULT_RULES
     return dedup_by_key(masked, [*by, "transaction_id"])
 
 
-def publish_metrics(staged: DataFrame, eligible_masked_keys: DataFrame, new: DataFrame,
-                    published_keys: DataFrame, by=("batch_date",)) -> DataFrame:
+def publish_metrics(staged: DataFrame, candidates: DataFrame, new: DataFrame, by=("batch_date",)) -> DataFrame:
     """Per batch: total, published, filtered, already-published keys and approval rate.
 
-    ``eligible_masked_keys`` holds ``by`` plus the masked key of every eligible
-    row; ``new`` holds the rows that would be appended.
+    ``candidates`` holds one row per ``by`` and masked key of the eligible
+    rows, and ``new`` those of them that are not yet published.  Every
+    candidate key is either new or already published, so the already
+    published keys are counted as candidates minus new ones, without a second
+    join against the published table.
     """
     by = list(by)
+    key = F.col("transaction_id")
     totals = staged.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records"))
-    published = new.groupBy(*by).agg(F.count(F.lit(1)).alias("records_published"))
-    dup = (
-        eligible_masked_keys.select(*by, "transaction_id").distinct()
-        .join(published_keys.select("transaction_id"), "transaction_id", "left_semi")
-        .groupBy(*by).agg(F.count(F.lit(1)).alias("duplicate_records"))
-    )
-    out = totals.join(published, by, "left").join(dup, by, "left")
+    keys = candidates.groupBy(*by).agg(F.count(key).alias("_candidate_keys"))
+    published = new.groupBy(*by).agg(F.count(F.lit(1)).alias("records_published"), F.count(key).alias("_new_keys"))
+    out = totals.join(keys, by, "left").join(published, by, "left")
     n_pub = F.coalesce(F.col("records_published"), F.lit(0)).cast("long")
-    n_dup = F.coalesce(F.col("duplicate_records"), F.lit(0)).cast("long")
+    n_dup = (F.coalesce(F.col("_candidate_keys"), F.lit(0)) - F.coalesce(F.col("_new_keys"), F.lit(0))).cast("long")
     return out.select(
         *by,
         F.col("total_records").cast("long").alias("total_records"),

@@ -119,7 +119,8 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
             candidates = materialize(pub.publish_candidates(staged, ntz_literal(as_of), rules, by=()), "publish_candidates")
             new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS), "publish_new_rows")
             published_n = new.count()
-            duplicates = candidates.select("transaction_id").join(keys, "transaction_id", "left_semi").distinct().count()
+            key_counts = candidates.agg(F.count("transaction_id")).first()[0] - new.agg(F.count("transaction_id")).first()[0]
+            duplicates = int(key_counts)
             tables.published.append(new, published_n)
         if rebuild_models:
             build_models(tables.published.read(spark), tables.models)

@@ -80,7 +80,7 @@ def publish_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = published_key_scan(spark, table_path(base_dir, "published_transactions"))
     candidates = masked_candidates(stg)
     new = pub.new_rows(candidates, keys)
-    return pub.publish_metrics(stg, candidates.select("batch_date", "transaction_id"), new, keys)
+    return pub.publish_metrics(stg, candidates, new)
 
 
 def ignored_resends(spark: SparkSession, base_dir: str) -> DataFrame:
