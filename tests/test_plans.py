@@ -68,7 +68,7 @@ def test_bucketed_published_table_is_not_shuffled_by_the_diff(spark, sf001):
                                  initial=read_table(spark, sf001, "published_transactions"))
     batch = read_table(spark, sf001, "staged_transactions").filter(F.col("batch_date") == dt.date(2026, 1, 2))
     candidates = materialize(pub.publish_candidates(batch, F.lit(dt.datetime(2026, 1, 2, 1)), by=()))
-    diff = pub.new_rows(candidates, table.keys(spark))
+    diff = pub.new_rows(candidates, table.keys(spark), keys_partitioned=table.keys_partitioned)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(diff)
@@ -78,4 +78,4 @@ def test_bucketed_published_table_is_not_shuffled_by_the_diff(spark, sf001):
     assert any("Bucketed: true" in block for block in scans)
     appended = table.append(diff.select(*PUBLISHED_SCHEMA.fieldNames()))
     assert table.read(spark).count() == 7000 + appended
-    assert pub.new_rows(candidates, table.keys(spark)).count() == 0
+    assert pub.new_rows(candidates, table.keys(spark), keys_partitioned=True).count() == 0

@@ -72,23 +72,30 @@ def dedup_by_key(df: DataFrame, keys, order_by="ingest_seq") -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
-def new_rows(batch: DataFrame, published_keys: DataFrame, keys=("transaction_id",)) -> DataFrame:
+def new_rows(batch: DataFrame, published_keys: DataFrame, keys=("transaction_id",),
+             keys_partitioned: bool = False) -> DataFrame:
     """Insert-only diff: rows of ``batch`` whose key is not yet published.
 
-    A changed row with a known key is ignored.  Rows with complete keys use a
-    plain equi anti-join, which Catalyst can plan as a broadcast, a
-    sort-merge or a shuffled hash join and can prune with a runtime filter;
-    the published side is never force-broadcast because it grows without
-    bound.  The few rows with a null key part are compared null-safely with
-    the published rows that also have one, so a null key is new until a row
-    with that null key has been published, and publishing the same batch
-    twice appends nothing the second time.
+    A changed row with a known key is ignored.  Keys compare null-safely, so a
+    null key is new until a row with that null key has been published, and
+    publishing the same batch twice appends nothing the second time.  The
+    published side is never force-broadcast because it grows without bound;
+    Catalyst and AQE choose the join.
+
+    By default this is one null-safe anti-join (one pass over the batch).
+    With ``keys_partitioned`` (the published keys come from a table bucketed
+    by the key) rows with complete keys use a plain equi anti-join, which
+    reads the published side in its bucket layout without a shuffle, and the
+    few rows with a null key part are compared null-safely on their own.
     """
     keys = list(keys)
+    known = published_keys.select(*keys)
+    if not keys_partitioned:
+        other = known.select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)])
+        return batch.join(other, [batch[k].eqNullSafe(other[f"_pk_{i}"]) for i, k in enumerate(keys)], "left_anti")
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    known = published_keys.select(*keys)
     keyed = batch.filter(complete).join(known.filter(complete), keys, "left_anti")
     partial = batch.filter(~complete)
     other = known.filter(~complete).select(*[F.col(k).alias(f"_pk_{i}") for i, k in enumerate(keys)])

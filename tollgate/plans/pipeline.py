@@ -117,7 +117,8 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
         if verdict["passed"]:
             keys = tables.published.keys(spark)
             candidates = materialize(pub.publish_candidates(staged, ntz_literal(as_of), rules, by=()), "publish_candidates")
-            new = materialize(pub.new_rows(candidates, keys).select(*PUBLISHED_COLUMNS), "publish_new_rows")
+            new = pub.new_rows(candidates, keys, keys_partitioned=tables.published.keys_partitioned)
+            new = materialize(new.select(*PUBLISHED_COLUMNS), "publish_new_rows")
             published_n = new.count()
             key_counts = candidates.agg(F.count("transaction_id")).first()[0] - new.agg(F.count("transaction_id")).first()[0]
             duplicates = int(key_counts)
@@ -155,7 +156,7 @@ class Replay:
 
 
 def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite, warning: q.Suite,
-                rules=pub.DEFAULT_RULES, score: float = 1.0) -> Replay:
+                rules=pub.DEFAULT_RULES, score: float = 1.0, keys_partitioned: bool = False) -> Replay:
     """Plan a date-ordered replay of every batch of ``staged`` as a single computation.
 
     The gate needs only the null-key counts and the critical suite (warnings
@@ -174,7 +175,7 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
     passing = verdicts.filter("passed").select("batch_date")
     in_passing = masked.join(passing, "batch_date", "left_semi")
     first = pub.dedup_by_key(in_passing, ["transaction_id"], order_by=["batch_date", "ingest_seq"])
-    assigned = pub.new_rows(first, existing_keys)
+    assigned = pub.new_rows(first, existing_keys, keys_partitioned=keys_partitioned)
     candidates = pub.dedup_by_key(masked, ["batch_date", "transaction_id"])
     return Replay(verdicts, candidates, assigned)
 
@@ -186,7 +187,7 @@ def replay_batches(spark: SparkSession, staged: DataFrame, published: AppendOnly
     The rows to append are checkpointed first: the plan reads the table it
     writes to.  Nothing is written when no key is new.
     """
-    plan = plan_replay(staged, published.keys(spark), critical, warning, rules)
+    plan = plan_replay(staged, published.keys(spark), critical, warning, rules, keys_partitioned=published.keys_partitioned)
     assigned = materialize(plan.assigned, "replay_new_rows")
     published.append(assigned.select(*PUBLISHED_COLUMNS))
     return Replay(plan.verdicts, plan.candidates, assigned)

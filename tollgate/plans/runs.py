@@ -113,7 +113,8 @@ def publish_once(spark: SparkSession, staged_batch: DataFrame, table: AppendOnly
     reads the table being appended to); nothing is written when none is new.
     """
     candidates = materialize(pub.publish_candidates(staged_batch, ntz_literal(as_of), rules, by=()), "publish_candidates")
-    new = materialize(pub.new_rows(candidates, table.keys(spark)).select(*PUBLISHED_COLUMNS), "publish_new_rows")
+    new = pub.new_rows(candidates, table.keys(spark), keys_partitioned=table.keys_partitioned)
+    new = materialize(new.select(*PUBLISHED_COLUMNS), "publish_new_rows")
     return table.append(new)
 
 

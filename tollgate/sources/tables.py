@@ -99,6 +99,7 @@ class AppendOnlyTable:
 
     base: tuple
     appends: str
+    keys_partitioned = False
 
     @classmethod
     def create(cls, spark: SparkSession, appends: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
@@ -129,6 +130,7 @@ class BucketedTable:
     name: str
     key: str = "transaction_id"
     buckets: int = 256
+    keys_partitioned = True
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: T.StructType, key: str = "transaction_id",
