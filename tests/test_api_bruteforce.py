@@ -1,4 +1,4 @@
-"""Page outcomes and record conformance against a plain-Python reference over whole tables."""
+"""Page outcomes and record conformance against a brute-force plain-Python version over whole tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def parse_object(body):
         return None
 
 
-def reference_outcomes(rows):
+def expected_outcomes(rows):
     pages = {}
     for r in rows:
         pages.setdefault((r["batch_date"], r["shard"], r["page"]), []).append(r)
@@ -90,7 +90,7 @@ def convert(k, v):
     return True, t
 
 
-def reference_records(outcomes):
+def expected_records(outcomes):
     out = {}
     for key, (used, _, _) in outcomes.items():
         if used is None:
@@ -117,7 +117,7 @@ def test_outcomes_and_records_match_plain_python(spark, folder):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = [r.asDict() for r in read_table(spark, base, "api_pages").collect()]
-    ref = reference_outcomes(rows)
+    ref = expected_outcomes(rows)
     got = {(r["batch_date"], r["shard"], r["page"]): r for r in ingest.page_outcomes(spark, base).collect()}
     assert set(got) == set(ref)
     for key, (used, counted, last) in ref.items():
@@ -125,7 +125,7 @@ def test_outcomes_and_records_match_plain_python(spark, folder):
         assert g["ok"] == (used is not None), key
         assert g["attempts"] == (used[0]["attempt"] if used else counted), key
         assert g["final_status"] == (200 if used else last["http_status"]), key
-    ref_records = reference_records(ref)
+    ref_records = expected_records(ref)
     conformed = {(r["batch_date"], r["shard"], r["page"], r["element_index"]): r
                  for r in ingest.conform_records(spark, base).collect()}
     assert set(conformed) == set(ref_records)
@@ -145,7 +145,7 @@ def test_completeness_and_failure_summary_match_plain_python(spark, folder):
     import os
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = [r.asDict() for r in read_table(spark, base, "api_pages").collect()]
-    ref = reference_outcomes(rows)
+    ref = expected_outcomes(rows)
 
     sessions = {}
     for (day, shard, page), (used, _, _) in sorted(ref.items()):

@@ -1,6 +1,6 @@
 """Publishing operators: choose, stamp, mask, deduplicate and diff staged rows.
 
-The publish step keeps the reference order *filter, stamp, mask, deduplicate,
+The publish step keeps the order *filter, stamp, mask, deduplicate,
 anti-join, append*.  Filtering before deduplication matters: a valid resend
 of an invalid row is published.  Masking before deduplication matters too:
 the key is compared in its masked form, which is why only a deterministic

@@ -1,6 +1,6 @@
 """A parallel reader for a paginated JSON API, as a PySpark Python Data Source.
 
-The driver fetches page 1 to learn ``meta.total_pages``; the remaining pages
+The Spark driver fetches page 1 to learn ``meta.total_pages``; the remaining pages
 are split into ranges, one input partition per range, and executors fetch
 their pages with the retry policy:
 
