@@ -8,7 +8,7 @@ checks add one grouped count per key.  The result is one wide row per batch,
 which is reshaped into per-check rows (``evaluate_suite``) or reduced to a
 summary (``summarize_suite``) without another pass over the data.
 
-Semantics kept from the job this engine replaces:
+Semantics:
 
 * severity is only a label; what blocks is membership of the critical suite;
 * arguments a check does not take are ignored rather than failing it;
