@@ -192,3 +192,23 @@ def test_completeness_and_failure_summary_match_plain_python(spark, folder):
         assert (g["attempts"], g["rate_limited"], g["server_errors"], g["timeouts"], g["auth_errors"],
                 g["bad_bodies"], g["total_elapsed_ms"]) == (d["attempts"], d["429"], d["5xx"], d["timeouts"],
                                                             d["401"], d["bad"], d["ms"])
+
+
+def test_session_metrics_match_plain_python(spark, sf001):
+    rows = [r.asDict() for r in read_table(spark, sf001, "api_pages").collect()]
+    outcomes = expected_outcomes(rows)
+    records = expected_records(outcomes)
+    expected = {}
+    for (day, shard, page), (used, _, _) in outcomes.items():
+        e = expected.setdefault((day, shard), [0, 0, 0])
+        e[0] += 1
+        e[2] += used is None
+    for (day, shard, page, index), (reason, _) in records.items():
+        e = expected[(day, shard)]
+        if reason is None:
+            e[1] += 1
+        else:
+            e[2] += 1
+    got = {(r["batch_date"], r["shard"]): [r["pages_processed"], r["records_inserted"], r["errors"]]
+           for r in ingest.ingest_api_pages(spark, sf001).collect()}
+    assert got == expected

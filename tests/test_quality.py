@@ -181,3 +181,28 @@ def test_checks_on_unsuitable_columns_fail_alone(batches):
     assert [rows[i]["success"] for i in range(1, 6)] == [False] * 5
     assert all(rows[i]["unexpected_count"] is None for i in range(1, 6))
     assert rows[6]["success"] and rows[6]["unexpected_count"] == 0
+
+
+def test_summaries_and_log_rows_agree_with_per_check_results(spark, sf001):
+    per_check = jobs.evaluate_suite(spark, sf001).collect()
+    summaries = {r["batch_date"]: r for r in jobs.summarize_suite(spark, sf001).collect()}
+    for day, summary in summaries.items():
+        checks = [r for r in per_check if r["batch_date"] == day]
+        failed = sum(not r["success"] for r in checks)
+        assert (summary["total_expectations"], summary["failed_count"]) == (len(checks), failed)
+        assert summary["passed_count"] == len(checks) - failed
+        assert len(summary["failed_expectations"]) == failed
+        assert summary["success_rate"] == pytest.approx((len(checks) - failed) * 100 / len(checks))
+    audits = {r["batch_date"]: r for r in jobs.audit_batches(spark, sf001).collect()}
+    for r in jobs.validation_log(spark, sf001).collect():
+        a = audits[r["batch_date"]]
+        assert r["blocking_triggered"] == (not a["audit_passed"])
+        if a["audit_passed"]:
+            assert r["expectation_suite_name"] == "COMBINED_SUITES"
+            assert r["failed_records"] == a["warning_failed"] == len(r["critical_failures"])
+            assert r["success_rate"] == pytest.approx(a["success_rate"])
+        elif a["blocked_reason"] == "critical_suite":
+            assert r["expectation_suite_name"] == jobs.CRITICAL_SUITE
+            assert r["failed_records"] == a["critical_failed"] == len(r["critical_failures"])
+        else:
+            assert r["expectation_suite_name"] == "null_keys" and r["total_records"] == 2
