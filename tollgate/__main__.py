@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit --py-files tollgate.zip -m tollgate daily /data/wap --date 2026-01-15
+    spark-submit --py-files tollgate.zip -m tollgate daily /data/wap --date 2026-01-15 --root /data/deploy
     python -m tollgate audit /data/wap --out /data/reports/audit
     python -m tollgate replay /data/wap --out /data/reports/published
 
@@ -17,10 +17,19 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tollgate.plans import ingest, models, monitoring, publishing, quality, runs
+from tollgate.plans import ingest, models, monitoring, pipeline, publishing, quality, runs
+
+
+def _daily(spark, tables, args):
+    layout = None
+    if args.root:
+        seed = args.published_base or []
+        layout = pipeline.WapTables.under(spark, args.root, published_base=tuple(seed))
+    return runs.daily_wap_run(spark, tables, batch_date=args.date, as_of=args.as_of, tables=layout)
+
 
 JOBS = {
-    "daily": lambda spark, tables, args: runs.daily_wap_run(spark, tables, batch_date=args.date, as_of=args.as_of),
+    "daily": _daily,
     "replay": lambda spark, tables, args: runs.replay_daily_batches(spark, tables),
     "audit": lambda spark, tables, args: quality.audit_batches(spark, tables),
     "publish-metrics": lambda spark, tables, args: publishing.publish_metrics(spark, tables),
@@ -37,6 +46,9 @@ def main(argv=None) -> None:
     parser.add_argument("tables", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--date", help="batch date for the daily job (default: the earliest staged batch)")
     parser.add_argument("--as-of", dest="as_of", help="run time for the daily job (default: batch date 01:00)")
+    parser.add_argument("--root", help="deployment folder the daily job keeps its tables in, run after run")
+    parser.add_argument("--published-base", dest="published_base", action="append",
+                        help="read-only files the published table starts from (repeatable)")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
 

@@ -61,7 +61,7 @@ class WapTables:
         else an append-only folder starting from the ``published_base`` files.
         """
         if published is None:
-            published = AppendOnlyTable.create(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base)
+            published = AppendOnlyTable.open(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base)
         return cls(
             staging=f"{root}/audit/raw_transactions",
             published=published,

@@ -39,7 +39,12 @@ def _suites(spark, base_dir, critical=CRITICAL_SUITE, warning=WARNING_SUITE):
 
 def daily_wap_run(spark: SparkSession, base_dir: str, batch_date=None, as_of=None, ruleset: str = "default",
                   tables: pl.WapTables | None = None) -> DataFrame:
-    """One day's cycle for one batch: stage, audit, publish on a pass, models, logs, lineage."""
+    """One day's cycle for one batch: stage, audit, publish on a pass, models, logs, lineage.
+
+    ``tables`` is the deployment's layout (``WapTables.under(spark, root, ...)``),
+    reused run after run; without it the run writes to a fresh folder under
+    the checkpoint folder, starting from the given published table.
+    """
     stg = staged(spark, base_dir)
     d = as_date(batch_date) if batch_date is not None else first_batch_date(stg)
     t = as_datetime(as_of) if as_of is not None else run_time(d)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
@@ -106,6 +107,15 @@ class AppendOnlyTable:
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(appends)
         return cls(tuple(base), appends)
 
+    @classmethod
+    def open(cls, spark: SparkSession, appends: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
+        """The table whose append folder is ``appends``, creating the folder on first use."""
+        try:
+            spark.read.parquet(appends).schema
+        except AnalysisException:
+            return cls.create(spark, appends, schema, base)
+        return cls(tuple(base), appends)
+
     def read(self, spark: SparkSession, columns=None) -> DataFrame:
         df = spark.read.parquet(*self.base, self.appends)
         return df.select(*columns) if columns else df
