@@ -126,3 +126,17 @@ def test_ingest_pages_stream_restarts_without_losing_or_repeating(spark, sf001):
     assert _rows(got) == _rows(batch)
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == ingest.conform_records(spark, sf001).filter("not accepted").count()
+
+
+def test_monitor_keeps_running_with_a_trigger(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = jobs.run_null_key_monitor(spark, table_path(sf0001, "staged_transactions"), out, ckpt,
+                                      trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    counts = jobs.latest_per_key(jobs.read_epochs(spark, out), ["batch_date"])
+    assert counts.count() == read_table(spark, sf0001, "staged_transactions").select("batch_date").distinct().count()

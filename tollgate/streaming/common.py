@@ -85,7 +85,16 @@ def latest_per_key(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, "_v.*")
 
 
-def run_available(stream_writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(stream_writer, checkpoint: str, trigger: dict | None = None):
+    """Start the stream with its checkpoint.
+
+    Without ``trigger``, process everything available now and stop (the call
+    returns None once done; a later call resumes from the checkpoint).  With
+    a trigger such as ``{"processingTime": "1 minute"}`` the stream keeps
+    running and its ``StreamingQuery`` is returned.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None

@@ -23,6 +23,9 @@ from tollgate.streaming import page_state
 from tollgate.streaming.common import (EPOCH, epochs_before, instant_to_ntz, latest_per_key, ntz_to_instant,
                                        read_epochs, read_stream, run_available, write_epoch)
 
+__all__ = ["EPOCH", "latest_per_key", "read_epochs", "run_null_key_monitor", "run_hourly_arrivals",
+           "run_publish_new_keys", "run_ingest_pages"]
+
 log = logging.getLogger(__name__)
 
 LATENESS = "24 hours"
@@ -53,8 +56,11 @@ def null_key_monitor(stream: DataFrame) -> DataFrame:
 
 
 def run_null_key_monitor(spark: SparkSession, staged_path: str, output: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch the staging stream; warn for every day whose null-key counts rose; return the final counts."""
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Watch the staging stream; warn for every day whose null-key counts rose; return the final counts.
+
+    With a ``trigger`` the stream keeps running and its query is returned.
+    """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*NULL_MONITOR_SCHEMA.fieldNames())
@@ -64,7 +70,9 @@ def run_null_key_monitor(spark: SparkSession, staged_path: str, output: str, che
 
     stream = read_stream(spark, staged_path, STAGED_SCHEMA, max_files_per_trigger)
     writer = null_key_monitor(stream).writeStream.outputMode("update").foreachBatch(sink)
-    run_available(writer, checkpoint)
+    query = run_available(writer, checkpoint, trigger)
+    if query is not None:
+        return query
     return latest_per_key(read_epochs(spark, output, NULL_MONITOR_SCHEMA), ["batch_date"])
 
 
@@ -104,12 +112,15 @@ def hourly_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def run_hourly_arrivals(spark: SparkSession, staged_path: str, output: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Hourly arrival windows from the staging stream (the running query when given a ``trigger``)."""
     stream = read_stream(spark, staged_path, STAGED_SCHEMA, max_files_per_trigger)
     writer = hourly_pairs(stream).writeStream.outputMode("update").foreachBatch(
         lambda batch, epoch_id: write_epoch(batch, output, epoch_id)
     )
-    run_available(writer, checkpoint)
+    query = run_available(writer, checkpoint, trigger)
+    if query is not None:
+        return query
     return hourly_from_pairs(read_epochs(spark, output, PAIR_SCHEMA))
 
 
@@ -119,7 +130,8 @@ def run_hourly_arrivals(spark: SparkSession, staged_path: str, output: str, chec
 
 
 def run_publish_new_keys(spark: SparkSession, staged_path: str, published_keys: DataFrame, output: str,
-                         checkpoint: str, rules=pub.DEFAULT_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
+                         checkpoint: str, rules=pub.DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                         trigger: dict | None = None):
     """Append each new masked key once, across all micro-batches, with its lowest-sequence row.
 
     Per micro-batch: eligible rows are stamped, masked and reduced to one row
@@ -136,7 +148,9 @@ def run_publish_new_keys(spark: SparkSession, staged_path: str, published_keys:
         write_epoch(pub.new_rows(candidates, known).select(*PUBLISHED_COLUMNS), output, epoch_id)
 
     stream = read_stream(spark, staged_path, STAGED_SCHEMA, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
+    query = run_available(stream.writeStream.foreachBatch(sink), checkpoint, trigger)
+    if query is not None:
+        return query
     return read_epochs(spark, output, out_schema).select(*PUBLISHED_COLUMNS)
 
 
@@ -168,8 +182,11 @@ def used_page_stream(attempts: DataFrame) -> DataFrame:
 
 
 def run_ingest_pages(spark: SparkSession, api_pages_path: str, staging: str, quarantine: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream request attempts into staged records; rejected records go to quarantine with their text."""
+                     max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Stream request attempts into staged records; rejected records go to quarantine with their text.
+
+    With a ``trigger`` the stream keeps running and its query is returned.
+    """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         used = batch.withColumn("_doc", api.json_object_doc(F.col("body")))
@@ -180,8 +197,9 @@ def run_ingest_pages(spark: SparkSession, api_pages_path: str, staging: str, qua
                     quarantine, epoch_id)
 
     stream = read_stream(spark, api_pages_path, API_PAGES_SCHEMA, max_files_per_trigger)
-    run_available(used_page_stream(stream).writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    query = run_available(used_page_stream(stream).writeStream.outputMode("append").foreachBatch(sink), checkpoint,
+                          trigger)
+    if query is not None:
+        return query
     return read_epochs(spark, staging).select(*api.PAGE_KEY, "element_index", *RECORD_FIELDS)
 
-
-__all__ = ["EPOCH", "run_null_key_monitor", "run_hourly_arrivals", "run_publish_new_keys", "run_ingest_pages"]
