@@ -119,9 +119,9 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
             candidates = materialize(pub.publish_candidates(staged, ntz_literal(as_of), rules, by=()), "publish_candidates")
             new = pub.new_rows(candidates, keys, keys_partitioned=tables.published.keys_partitioned)
             new = materialize(new.select(*PUBLISHED_COLUMNS), "publish_new_rows")
-            published_n = new.count()
-            key_counts = candidates.agg(F.count("transaction_id")).first()[0] - new.agg(F.count("transaction_id")).first()[0]
-            duplicates = int(key_counts)
+            new_rows_n, new_keys = new.agg(F.count(F.lit(1)), F.count("transaction_id")).first()
+            published_n = int(new_rows_n)
+            duplicates = int(candidates.agg(F.count("transaction_id")).first()[0] - new_keys)
             tables.published.append(new, published_n)
         if rebuild_models:
             build_models(tables.published.read(spark), tables.models)
