@@ -109,7 +109,7 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
         staged = spark.read.parquet(tables.staging)
 
         verdict_df = materialize(q.audit_table(staged, critical, warning, by=()).withColumn("batch_date", F.lit(batch_date)))
-        append_rows(q.validation_log_rows(verdict_df, critical.name, by=("batch_date",)), tables.validation_log)
+        append_rows(q.validation_log_rows(verdict_df, critical.name, by=("batch_date",)), tables.validation_log, 1)
         verdict = verdict_df.first()
         total = int(verdict["row_count"])
 
