@@ -79,3 +79,29 @@ def test_bucketed_published_table_is_not_shuffled_by_the_diff(spark, sf001):
     appended = table.append(diff.select(*PUBLISHED_SCHEMA.fieldNames()))
     assert table.read(spark).count() == 7000 + appended
     assert pub.new_rows(candidates, table.keys(spark), keys_partitioned=True).count() == 0
+
+
+def test_replay_reads_a_bucketed_published_table_without_shuffling_it(spark, sf001):
+    import uuid
+
+    from tollgate.operators.quality import get_suite
+    from tollgate.plans import pipeline as pl
+    from tollgate.plans.config import suites
+    from tollgate.schemas import PUBLISHED_SCHEMA
+    from tollgate.sources.tables import BucketedTable, read_table, staged
+
+    name = f"published_{uuid.uuid4().hex[:8]}"
+    table = BucketedTable.create(spark, name, PUBLISHED_SCHEMA, buckets=8,
+                                 initial=read_table(spark, sf001, "published_transactions"))
+    loaded = suites(spark, sf001)
+    plan = pl.plan_replay(staged(spark, sf001), table.keys(spark), get_suite(loaded, "transactions_critical_suite"),
+                          get_suite(loaded, "transactions_warning_suite"), key_buckets=8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(plan.assigned)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [block for block in text.split("\n\n") if "Scan parquet spark_catalog.default." + name in block]
+    assert any("Bucketed: true" in block for block in scans)
+    replayed = runs.replay_daily_batches(spark, sf001).count()
+    assert plan.assigned.count() == replayed - 7000

@@ -156,7 +156,7 @@ class Replay:
 
 
 def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite, warning: q.Suite,
-                rules=pub.DEFAULT_RULES, score: float = 1.0, keys_partitioned: bool = False) -> Replay:
+                rules=pub.DEFAULT_RULES, score: float = 1.0, key_buckets: int | None = None) -> Replay:
     """Plan a date-ordered replay of every batch of ``staged`` as a single computation.
 
     The gate needs only the null-key counts and the critical suite (warnings
@@ -165,6 +165,11 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
     grouped minimum over ``(batch_date, ingest_seq, ...)``: the earliest
     passing batch, and within it the lowest sequence, exactly as running the
     days in order would choose.
+
+    With ``key_buckets`` (the existing keys come from a table bucketed by the
+    key into that many buckets) the rows are partitioned by key into the same
+    number of partitions before the reduction, so the anti-join reads the
+    existing keys in their bucket layout without shuffling them.
     """
     verdicts = q.audit_table(staged, critical, q.Suite(warning.name, (), found=True))
     as_of = batch_run_time()
@@ -174,8 +179,10 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
     masked = pub.mask_columns(eligible, rules)
     passing = verdicts.filter("passed").select("batch_date")
     in_passing = masked.join(passing, "batch_date", "left_semi")
+    if key_buckets:
+        in_passing = in_passing.repartition(key_buckets, "transaction_id")
     first = pub.dedup_by_key(in_passing, ["transaction_id"], order_by=["batch_date", "ingest_seq"])
-    assigned = pub.new_rows(first, existing_keys, keys_partitioned=keys_partitioned)
+    assigned = pub.new_rows(first, existing_keys, keys_partitioned=bool(key_buckets))
     candidates = pub.dedup_by_key(masked, ["batch_date", "transaction_id"])
     return Replay(verdicts, candidates, assigned)
 
@@ -187,7 +194,8 @@ def replay_batches(spark: SparkSession, staged: DataFrame, published: AppendOnly
     The rows to append are checkpointed first: the plan reads the table it
     writes to.  Nothing is written when no key is new.
     """
-    plan = plan_replay(staged, published.keys(spark), critical, warning, rules, keys_partitioned=published.keys_partitioned)
+    buckets = getattr(published, "buckets", None) if published.keys_partitioned else None
+    plan = plan_replay(staged, published.keys(spark), critical, warning, rules, key_buckets=buckets)
     assigned = materialize(plan.assigned, "replay_new_rows")
     published.append(assigned.select(*PUBLISHED_COLUMNS))
     return Replay(plan.verdicts, plan.candidates, assigned)
