@@ -1,13 +1,13 @@
 """Where jobs keep the tables they write and the data they checkpoint.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``;
-it is read from the session and never replaced.  Only when a session has no
-checkpoint folder at all (a local test session) does the engine make one.
+it is read from the session and never replaced.  A path without a scheme is
+left to Spark, which resolves it against its default file system.  Only a
+local session that names no folder gets a temporary one.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -15,26 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating a local one only if none is set."""
+    """Return the session's shared checkpoint folder.
+
+    A local session without one gets a temporary folder; any other session
+    raises ``ValueError``, since its executors would each write to their own disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tollgate-")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = "file://" + tempfile.mkdtemp(prefix="tollgate-")
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def _uri(root: str) -> str:
-    return root if "://" in root or root.startswith("file:") else "file://" + os.path.abspath(root)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder.
 
     The path does not exist yet; the first write creates it.  Each call gives a
     new path, so runs never overwrite one another.
     """
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{_uri(root)}/tollgate/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tollgate/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
@@ -44,9 +46,12 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     the data the plan reads (the published table is read and then appended
     to).  The plan runs once; the result is read back columnar, so later
     readers prune columns and push filters down, and a lost executor only
-    costs re-reading files, not recomputing the plan.
+    costs re-reading files, not recomputing the plan.  The table is deleted
+    when the Spark application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
