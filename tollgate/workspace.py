@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Whether Spark deletes a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
@@ -46,12 +49,17 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     the data the plan reads (the published table is read and then appended
     to).  The plan runs once; the result is read back columnar, so later
     readers prune columns and push filters down, and a lost executor only
-    costs re-reading files, not recomputing the plan.  The table is deleted
-    when the Spark application ends.
+    costs re-reading files, not recomputing the plan.  The plan's shuffle files
+    are deleted at once, the table when the Spark application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    kept = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, kept)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
