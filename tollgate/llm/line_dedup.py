@@ -29,18 +29,21 @@ NO_ID = -(1 << 63)
 def lines_of(docs: DataFrame) -> DataFrame:
     """``place, line, words`` of every line with words; ``place`` orders lines by ``doc_id`` (null first) and position."""
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.posexplode(F.split("text", "\n")))
-    return rows.select((F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")).cast(
-        "decimal(31,0)").alias("place"), F.array_remove(F.split("col", " "), "").alias("words")).where(
-        F.size("words") > 0).select("place", F.xxhash64("words").alias("line"), "words")
+    place = F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
+    return rows.where(F.trim("col") != "").select(place.cast("decimal(31,0)").alias("place"), F.array_remove(
+        F.split("col", " "), "").alias("words")).select("place", F.xxhash64("words").alias("line"), "words")
 
 
-def run_hashes(words: Column) -> Column:
-    """The distinct runs of a line; a line of fewer than five words is one run."""
-    # one array per word of a run, zipped, is several times faster than looking words up by position
-    count = F.greatest(F.size(words) - (RUN_WORDS - 1), F.lit(1))
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    zipped = F.arrays_zip(*[F.slice(hashed, i + 1, count) for i in range(RUN_WORDS)])
-    return F.array_distinct(F.transform(zipped, lambda run: F.xxhash64(run)))
+def with_runs(lines: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``runs``, the hashes of a line's distinct runs; a line of fewer than five words is one run.
+
+    Zipping shifted arrays is several times faster than looking words up by position.
+    Each step is a column of its own, so that it is computed once.
+    """
+    count = F.greatest(F.size("hashes") - (RUN_WORDS - 1), F.lit(1))
+    return lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn(
+        "zipped", F.arrays_zip(*[F.slice("hashes", i + 1, count) for i in range(RUN_WORDS)])).withColumn(
+        "runs", F.array_distinct(F.transform("zipped", lambda run: F.xxhash64(run)))).drop("words", "hashes", "zipped")
 
 
 def prefix_runs(docs: DataFrame, similarity: float) -> DataFrame:
@@ -50,18 +53,21 @@ def prefix_runs(docs: DataFrame, similarity: float) -> DataFrame:
     order.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
     outgrows a common bucket by much.
     """
-    lines = lines_of(docs).select("place", "line", run_hashes(F.col("words")).alias("runs"))
-    counts = lines.select(F.explode("runs").alias("run")).groupBy(F.pmod("run", F.lit(BUCKETS)).alias("bucket")).count().collect()
+    # runs are counted row by row, which is much faster than building arrays of them
+    places = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0)))).alias("at")
+    run = F.xxhash64(*[F.xxhash64(F.get("words", F.col("at") + i)) for i in range(RUN_WORDS)])
+    counts = lines_of(docs).select("words", places).groupBy(F.pmod(run, F.lit(BUCKETS)).alias("bucket")).count().collect()
+    lines = with_runs(lines_of(docs))
     levels = bytearray(BUCKETS)
     for row in counts:
         levels[row["bucket"]] = row["count"].bit_length()
     common = sorted(levels)[BUCKETS // 2] + 3
     level = lambda run: F.ascii(F.substring(F.lit(bytes(levels)), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, 1).cast("string"))
-    ranked = F.sort_array(F.transform("runs", lambda run: F.shiftleft(level(run).cast("long"), RANK_BITS).bitwiseOR(
-        F.shiftrightunsigned(run, 64 - RANK_BITS))))
-    size = F.size("runs")
-    prefix = lines.select("place", "line", size.alias("size"), F.posexplode(
-        F.slice(ranked, 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
+    ranked = lines.withColumn("ranks", F.sort_array(F.transform("runs", lambda run: F.shiftleft(
+        level(run).cast("long"), RANK_BITS).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))))).select(
+        "place", "line", "ranks", F.size("ranks").alias("size"))
+    prefix = ranked.select("place", "line", "size", F.posexplode_outer(
+        F.slice("ranks", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
     above = F.greatest(F.shiftright("run", RANK_BITS).cast("int") - common, F.lit(0))
     return prefix.withColumn("spread", F.pow(F.lit(2), above).cast("long"))
 
@@ -78,8 +84,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     pairs = materialize(pairs.distinct(), "line_pairs")
     places = materialize(pairs.select("place").union(pairs.select("other")).distinct(), "paired_lines")
     wanted = F.broadcast(places) if places.count() <= BROADCAST_LINES else places
-    sets = materialize(lines_of(docs).join(wanted, "place").dropDuplicates(["place"]).select(
-        "place", run_hashes(F.col("words")).alias("runs")), "run_sets")
+    sets = materialize(with_runs(lines_of(docs).join(wanted, "place").dropDuplicates(["place"])), "run_sets")
     both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("runs").alias("others")), "other")
     shared = F.size(F.array_intersect("runs", "others"))
     return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("place").distinct()
