@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
+from tollgate.functions.masking import MaskRule
+
 TABLES = ("staged_transactions", "published_transactions", "api_pages", "dag_runs", "expectation_suites",
           "masking_rules")
 
@@ -57,3 +59,7 @@ def assert_same_rows(spark_df, base_dir: str, sql: str, float_cols=()):
     assert len(mine) == len(theirs), (len(mine), len(theirs))
     for a, b in zip(mine, theirs):
         assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+#: Made-up masking rules for tests that publish without the configured rule sets.
+MASKING = [MaskRule("transaction_id", "hash", {"salt": "fixture-salt"}), MaskRule("transaction_date", "truncate_time", {"unit": "day"})]

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from tests.compare import MASKING
 from tollgate.plans import ingest, models, monitoring, publishing, quality, runs
 
 
@@ -67,7 +68,7 @@ def test_bucketed_published_table_is_not_shuffled_by_the_diff(spark, sf001):
     table = BucketedTable.create(spark, name, PUBLISHED_SCHEMA, buckets=8,
                                  initial=read_table(spark, sf001, "published_transactions"))
     batch = read_table(spark, sf001, "staged_transactions").filter(F.col("batch_date") == dt.date(2026, 1, 2))
-    candidates = materialize(pub.publish_candidates(batch, F.lit(dt.datetime(2026, 1, 2, 1)), by=()))
+    candidates = materialize(pub.publish_candidates(batch, F.lit(dt.datetime(2026, 1, 2, 1)), MASKING, by=()))
     diff = pub.new_rows(candidates, table.keys(spark), keys_partitioned=table.keys_partitioned)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -95,7 +96,7 @@ def test_replay_reads_a_bucketed_published_table_without_shuffling_it(spark, sf0
                                  initial=read_table(spark, sf001, "published_transactions"))
     loaded = suites(spark, sf001)
     plan = pl.plan_replay(staged(spark, sf001), table.keys(spark), get_suite(loaded, "transactions_critical_suite"),
-                          get_suite(loaded, "transactions_warning_suite"), key_buckets=8)
+                          get_suite(loaded, "transactions_warning_suite"), MASKING, key_buckets=8)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(plan.assigned)

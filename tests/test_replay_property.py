@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.compare import MASKING
 from tollgate.operators import quality as q
 from tollgate.plans import pipeline as pl
 from tollgate.plans.runs import publish_once
@@ -54,7 +55,7 @@ def sequential(spark, staged, seed_table):
         batch = staged.filter(F.col("batch_date") == F.lit(batch_date))
         verdict = q.audit_table(batch, CRITICAL, WARNING, by=()).first()
         if verdict["passed"]:
-            publish_once(spark, batch, seed_table, dt.datetime.combine(batch_date, dt.time(1)), pl.pub.DEFAULT_RULES)
+            publish_once(spark, batch, seed_table, dt.datetime.combine(batch_date, dt.time(1)), MASKING)
     return seed_table.read(spark, PUBLISHED_COLUMNS)
 
 
@@ -67,9 +68,9 @@ def rows_of(df):
 def test_replay_equals_day_by_day(spark, records):
     staged = build(spark, records)
     one = AppendOnlyTable.create(spark, scratch_path(spark, "replay_one"), PUBLISHED_SCHEMA)
-    pl.replay_batches(spark, staged, one, CRITICAL, WARNING)
+    pl.replay_batches(spark, staged, one, CRITICAL, WARNING, MASKING)
     days = AppendOnlyTable.create(spark, scratch_path(spark, "replay_days"), PUBLISHED_SCHEMA)
     expected = sequential(spark, staged, days)
     assert rows_of(one.read(spark, PUBLISHED_COLUMNS)) == rows_of(expected)
-    again = pl.replay_batches(spark, staged, one, CRITICAL, WARNING)
+    again = pl.replay_batches(spark, staged, one, CRITICAL, WARNING, MASKING)
     assert again.assigned.count() == 0

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tollgate.plans.config import masking_ruleset
 from tollgate.plans import ingest, monitoring, publishing, quality
 from tollgate.schemas import API_PAGES_SCHEMA, PUBLISHED_COLUMNS
 from tollgate.sources.api_log import PAGE_KEY
@@ -73,12 +74,13 @@ def test_publish_new_keys_emits_each_key_once_in_sequence_order(spark, odd):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     keys = published_key_scan(spark, table_path(odd, "published_transactions"))
     _split(staged, src, 2, part)
-    jobs.run_publish_new_keys(spark, src, keys, out, ckpt, max_files_per_trigger=1)
+    rules = masking_ruleset(spark, odd)
+    jobs.run_publish_new_keys(spark, src, keys, out, ckpt, rules, max_files_per_trigger=1)
     _split(staged, src, 3, part - 2)
-    got = jobs.run_publish_new_keys(spark, src, keys, out, ckpt, max_files_per_trigger=1)
+    got = jobs.run_publish_new_keys(spark, src, keys, out, ckpt, rules, max_files_per_trigger=1)
     assert got.groupBy("transaction_id").count().filter("count > 1").count() == 0
     expected = (
-        publishing.masked_candidates(staged)
+        publishing.masked_candidates(staged, rules)
         .join(keys, "transaction_id", "left_anti")
         .groupBy("transaction_id").agg(F.min("ingest_seq").alias("ingest_seq"))
     )
@@ -89,11 +91,14 @@ def test_publish_new_keys_emits_each_key_once_in_sequence_order(spark, odd):
 def test_ingest_pages_stream_matches_batch_for_out_of_order_attempts(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="stream-")
     attempts = spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(sf001, "api_pages"))
+    # Attempt numbers may start late, skip and go beyond five: only their order counts.
+    attempts = attempts.withColumn("attempt", F.col("attempt") * 2 + F.col("page") % 2)
+    whole = os.path.join(scratch, "whole", "api_pages.parquet")
+    attempts.write.parquet(whole)
     # Later attempts first: part 0 holds attempts 2..5, part 1 holds first attempts.
-    src = _split(attempts, os.path.join(scratch, "src"), 2, F.when(F.col("attempt") > 1, 0).otherwise(1))
-    got = jobs.run_ingest_pages(spark, src, os.path.join(scratch, "staging"), os.path.join(scratch, "quarantine"),
-                                os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
-    batch = ingest.conform_records(spark, sf001).filter("accepted").drop("accepted", "reason")
+    src = _split(attempts, os.path.join(scratch, "src"), 2, F.when(F.col("attempt") > 3, 0).otherwise(1))
+    got = jobs.run_ingest_pages(spark, src, os.path.join(scratch, "staging"), os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
+    batch = ingest.conform_records(spark, os.path.dirname(whole)).filter("accepted").drop("accepted", "reason")
     assert got.count() == batch.count()
     assert got.select(*PAGE_KEY, "element_index").distinct().count() == got.count()
     assert _rows(got) == _rows(batch)
@@ -116,15 +121,15 @@ def test_ingest_pages_stream_restarts_without_losing_or_repeating(spark, sf001):
     scratch = tempfile.mkdtemp(prefix="stream-")
     attempts = spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(sf001, "api_pages"))
     src = os.path.join(scratch, "src")
-    staging, quarantine, ckpt = (os.path.join(scratch, p) for p in ("staging", "quarantine", "ckpt"))
+    staging, ckpt = os.path.join(scratch, "staging"), os.path.join(scratch, "ckpt")
     later_first = F.when(F.col("attempt") > 1, 0).otherwise(1)
     _split(attempts, src, 1, later_first)
-    jobs.run_ingest_pages(spark, src, staging, quarantine, ckpt, max_files_per_trigger=1)
+    jobs.run_ingest_pages(spark, src, staging, ckpt, max_files_per_trigger=1)
     _split(attempts, src, 2, later_first - 1)
-    got = jobs.run_ingest_pages(spark, src, staging, quarantine, ckpt, max_files_per_trigger=1)
+    got = jobs.run_ingest_pages(spark, src, staging, ckpt, max_files_per_trigger=1)
     batch = ingest.conform_records(spark, sf001).filter("accepted").drop("accepted", "reason")
     assert _rows(got) == _rows(batch)
-    rejected = spark.read.parquet(quarantine).count()
+    rejected = jobs.ingested_elements(spark, staging).filter("not accepted").count()
     assert rejected == ingest.conform_records(spark, sf001).filter("not accepted").count()
 
 

@@ -18,12 +18,13 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tollgate.plans import ingest, models, monitoring, pipeline, publishing, quality, runs
+from tollgate.sources.tables import table_path
 
 
 def _daily(spark, tables, args):
     layout = None
     if args.root:
-        seed = args.published_base or []
+        seed = args.published_base or [table_path(tables, "published_transactions")]
         layout = pipeline.WapTables.under(spark, args.root, published_base=tuple(seed))
     return runs.daily_wap_run(spark, tables, batch_date=args.date, as_of=args.as_of, tables=layout)
 
@@ -48,7 +49,7 @@ def main(argv=None) -> None:
     parser.add_argument("--as-of", dest="as_of", help="run time for the daily job (default: batch date 01:00)")
     parser.add_argument("--root", help="deployment folder the daily job keeps its tables in, run after run")
     parser.add_argument("--published-base", dest="published_base", action="append",
-                        help="read-only files the published table starts from (repeatable)")
+                        help="read-only files the published table starts from (repeatable; default: the given published_transactions)")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
     args = parser.parse_args(argv)
 

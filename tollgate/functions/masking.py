@@ -54,7 +54,9 @@ def truncate_time_column(col: Column, unit: str, data_type: T.DataType) -> Colum
 
 
 def redact_column(col: Column) -> Column:
-    return F.mask(col, F.lit("X"), F.lit("x"), F.lit("n"), F.lit(None).cast("string"))
+    for characters, shown in ((r"\p{Lu}", "X"), (r"\p{Ll}", "x"), (r"\p{Nd}", "n")):
+        col = F.regexp_replace(col, characters, shown)
+    return col
 
 
 def parse_options(text: str | None):
@@ -85,9 +87,10 @@ def rule_problem(column: str, method: str, options, schema_columns) -> str | Non
     return None
 
 
-def build_rules(rows) -> list[MaskRule]:
-    """Turn ``(column_name, method, options_json)`` rows, already in rule order, into rules."""
-    return [MaskRule(c, m, parse_options(o)) for c, m, o in rows]
+def require_hashed_key(rules: list[MaskRule]) -> None:
+    """Raise unless some rule hashes ``transaction_id``: nothing may be published under its raw id."""
+    if not any(rule.column == "transaction_id" and rule.method == HASH for rule in rules):
+        raise MaskingError("no masking rule hashes transaction_id")
 
 
 def apply_masking(df: DataFrame, rules: list[MaskRule]) -> DataFrame:

@@ -109,23 +109,23 @@ SOURCE_NODE = "API Transacciones"
 
 #: Declared datasets: (name, type, schema, table, description).
 LINEAGE_NODES = (
-    (SOURCE_NODE, "source", None, None, "External transactions API"),
-    ("audit.raw_transactions", "table", "audit", "raw_transactions", "Raw staged batch"),
-    ("prod.raw_transactions", "table", "prod", "raw_transactions", "Audited, masked, published rows"),
-    ("stg_raw_transactions", "model", "staging", "stg_raw_transactions", "Standardised model"),
-    ("int_transactions_enriched", "model", "intermediate", "int_transactions_enriched", "Enriched history model"),
-    ("fct_transactions", "model", "analytics", "fct_transactions", "Fact table"),
-    ("dim_users", "model", "analytics", "dim_users", "User dimension"),
+    (SOURCE_NODE, "source", None, None, "Where payment records come from, page by page"),
+    ("audit.raw_transactions", "table", "audit", "raw_transactions", "What the loader landed for the day, unaudited"),
+    ("prod.raw_transactions", "table", "prod", "raw_transactions", "Payments that passed the audit, under hashed ids"),
+    ("stg_raw_transactions", "model", "staging", "stg_raw_transactions", "Published payments with tidy categories and currencies"),
+    ("int_transactions_enriched", "model", "intermediate", "int_transactions_enriched", "Each payment beside its user's running totals"),
+    ("fct_transactions", "model", "analytics", "fct_transactions", "Payments good enough to report on"),
+    ("dim_users", "model", "analytics", "dim_users", "One row per payer with lifetime figures"),
 )
 
 #: Declared flows between them, by node name: (source, target, transformation).
 LINEAGE_EDGES = (
-    (SOURCE_NODE, "audit.raw_transactions", "Paginated extraction"),
-    ("audit.raw_transactions", "prod.raw_transactions", "Filter COMPLETED and amount > 0, mask, deduplicate"),
-    ("prod.raw_transactions", "stg_raw_transactions", "Standardisation"),
-    ("stg_raw_transactions", "int_transactions_enriched", "Historical metrics"),
-    ("int_transactions_enriched", "fct_transactions", "Quality filter >= 0.7"),
-    ("int_transactions_enriched", "dim_users", "Aggregate per user"),
+    (SOURCE_NODE, "audit.raw_transactions", "read all pages, keep well-formed records"),
+    ("audit.raw_transactions", "prod.raw_transactions", "publish completed payments once per hashed id"),
+    ("prod.raw_transactions", "stg_raw_transactions", "normalise text and flags"),
+    ("stg_raw_transactions", "int_transactions_enriched", "add running totals per user"),
+    ("int_transactions_enriched", "fct_transactions", "keep quality scores of 0.7 and more"),
+    ("int_transactions_enriched", "dim_users", "sum up by user"),
 )
 
 

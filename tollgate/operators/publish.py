@@ -14,15 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.masking import MaskRule, apply_masking
+from tollgate.functions.masking import MaskRule, apply_masking, require_hashed_key
 from tollgate.functions.numeric import percent_half_up
 from tollgate.functions.timestamps import ntz_literal
 
-DEFAULT_SALT = "fixture-salt"
-DEFAULT_RULES = (
-    MaskRule("transaction_id", "hash", {"salt": DEFAULT_SALT}),
-    MaskRule("transaction_date", "truncate_time", {"unit": "day"}),
-)
 PUBLISHED_STATUS = "COMPLETED"
 
 
@@ -51,8 +46,9 @@ def stamp_rows(df: DataFrame, as_of: dt.datetime, score: float = 1.0) -> DataFra
     )
 
 
-def mask_columns(df: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """Mask ``df`` as the rule set directs; an unusable rule raises before any work."""
+def mask_columns(df: DataFrame, rules: list[MaskRule]) -> DataFrame:
+    """Mask ``df`` for publishing; an unusable rule, or none that hashes the key, raises before any work."""
+    require_hashed_key(rules)
     return apply_masking(df, list(rules))
 
 
@@ -103,7 +99,7 @@ def new_rows(batch: DataFrame, published_keys: DataFrame, keys=("transaction_id"
     return keyed.unionByName(partial.join(other, cond, "left_anti"))
 
 
-def publish_candidates(staged: DataFrame, as_of_col: Column, rules=DEFAULT_RULES, score: float = 1.0,
+def publish_candidates(staged: DataFrame, as_of_col: Column, rules: list[MaskRule], score: float = 1.0,
                        by=("batch_date",)) -> DataFrame:
     """Filter, stamp, mask and deduplicate staged rows, per batch.
 

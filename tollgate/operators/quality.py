@@ -26,14 +26,13 @@ import re
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate.functions.numeric import percent
 
-MAX_EXPECTATIONS = 10_000
-
 
 @dataclass(frozen=True)
 class Expectation:
@@ -65,11 +64,8 @@ def parse_kwargs(text) -> dict:
 
 
 def load_suites(suites_df: DataFrame) -> dict:
-    """Read suite configuration (a small, bounded table) into ``Suite`` objects."""
-    rows = (suites_df.select("suite_name", "check_no", "expectation_type", "kwargs", "description", "severity")
-            .limit(MAX_EXPECTATIONS + 1).collect())
-    if len(rows) > MAX_EXPECTATIONS:
-        raise ValueError("expectation suite table is larger than a configuration table should be")
+    """Read suite configuration, one row per expectation, into ``Suite`` objects."""
+    rows = suites_df.select("suite_name", "check_no", "expectation_type", "kwargs", "description", "severity").collect()
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["suite_name"], [])
@@ -193,6 +189,11 @@ class Compiled:
     row_count_check: bool = False
 
 
+def whole_value_anchors(regex: str) -> str:
+    r"""Turn each ``$`` anchor into ``\z``: alone, ``$`` also matches before a final newline."""
+    return re.sub(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", lambda part: r"\z" if part[0] == "$" else part[0], regex, flags=re.S)
+
+
 def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
     """Compile one expectation against ``schema``; raise ``CheckError`` if it cannot run."""
     kind = KINDS.get(exp.expectation_type)
@@ -263,7 +264,8 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
         elif isinstance(data_type, T.NumericType):
             if not all(isinstance(x, (int, float, Decimal)) and not isinstance(x, bool) for x in values):
                 raise CheckError("values of a numeric column must be numbers")
-            values = [float(x) if isinstance(x, Decimal) else x for x in values]
+            if isinstance(data_type, (T.DoubleType, T.FloatType)):
+                values = [float(x) for x in values]
         else:
             raise CheckError(f"in_set is not defined for {data_type.simpleString()}")
         return Compiled({n: F.count(col), u: F.count_if(present & ~col.isin(values))}, n, u, mostly=mostly)
@@ -281,9 +283,10 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
         regex = kwargs["regex"]
         if not isinstance(regex, str):
             raise CheckError("regex must be text")
+        regex = whole_value_anchors(regex)
         try:
-            re.compile(regex)
-        except re.error as exc:
+            SparkSession.active().sql("SELECT regexp_like('', :regex)", {"regex": regex}).collect()
+        except PySparkException as exc:
             raise CheckError(f"bad regex: {exc}") from exc
         return Compiled({n: F.count(col), u: F.count_if(present & ~col.rlike(regex))}, n, u, mostly=mostly)
 
@@ -346,7 +349,7 @@ def suite_results_wide(df: DataFrame, suite: Suite, by=("batch_date",), extra_ag
     for i, exp in enumerate(suite.expectations):
         try:
             c = compile_check(exp, schema, f"_c{i}")
-        except (CheckError, ValueError, TypeError) as exc:
+        except (CheckError, ValueError, TypeError, PySparkException) as exc:
             c = exc
         compiled.append(c)
         if isinstance(c, Compiled):

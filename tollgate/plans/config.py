@@ -7,11 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.functions.masking import MaskRule, parse_options
+from tollgate.functions.masking import MaskingError, MaskRule, parse_options
 from tollgate.operators.quality import Suite, get_suite, load_suites
 from tollgate.sources.tables import read_table
 
-MAX_RULES = 10_000
 CRITICAL_SUITE = "transactions_critical_suite"
 WARNING_SUITE = "transactions_warning_suite"
 
@@ -25,11 +24,11 @@ def suite(spark: SparkSession, base_dir: str, name: str) -> Suite:
 
 
 def masking_ruleset(spark: SparkSession, base_dir: str, ruleset: str = "default") -> list:
-    """The rules of one rule set in rule order (a small configuration table)."""
+    """The rules of one rule set in rule order; an unknown or empty rule set raises ``MaskingError``."""
     df = read_table(spark, base_dir, "masking_rules").filter(F.col("ruleset") == ruleset)
-    rows = df.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("masking rule set is larger than a configuration table should be")
+    rows = df.orderBy("rule_no").collect()
+    if not rows:
+        raise MaskingError(f"masking rule set {ruleset!r} has no rules")
     return [MaskRule(r["column_name"], r["method"], parse_options(r["options"])) for r in rows]
 
 

@@ -30,10 +30,16 @@ def explode_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.explode_pages(api.used_pages(resolved(spark, base_dir)))
 
 
-def conform_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every page element accepted or rejected alone against the record schema."""
+QUARANTINE_COLUMNS = (*api.PAGE_KEY, "element_index", "reason", "raw_text", "fetched_at")
+
+
+def conform_records(spark: SparkSession, base_dir: str, quarantine_target: str | None = None) -> DataFrame:
+    """Every page element accepted or rejected alone against the record schema; rejected ones are quarantined with their text."""
     elements = api.explode_used_pages(api.used_pages(resolved(spark, base_dir)))
-    return api.conform_elements(elements).select(
+    conformed = materialize(api.conform_elements(elements), "conformed")
+    conformed.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        quarantine_target or scratch_path(spark, "quarantine"))
+    return conformed.select(
         *api.PAGE_KEY, "element_index", "accepted", "reason", *RECORD_FIELDS
     )
 

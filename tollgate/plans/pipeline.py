@@ -156,7 +156,7 @@ class Replay:
 
 
 def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite, warning: q.Suite,
-                rules=pub.DEFAULT_RULES, score: float = 1.0, key_buckets: int | None = None) -> Replay:
+                rules: list, score: float = 1.0, key_buckets: int | None = None) -> Replay:
     """Plan a date-ordered replay of every batch of ``staged`` as a single computation.
 
     The gate needs only the null-key counts and the critical suite (warnings
@@ -188,7 +188,7 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
 
 
 def replay_batches(spark: SparkSession, staged: DataFrame, published: AppendOnlyTable, critical: q.Suite,
-                   warning: q.Suite, rules=pub.DEFAULT_RULES) -> Replay:
+                   warning: q.Suite, rules: list) -> Replay:
     """Replay every batch against the ``published`` table and append the result.
 
     The rows to append are checkpointed first: the plan reads the table it
@@ -241,7 +241,7 @@ def duplicate_keys(published: DataFrame) -> DataFrame:
     )
 
 
-HEX_SHA256 = r"^[0-9a-f]{64}$"
+HEX_SHA256 = r"^[0-9a-f]{64}\z"
 
 
 def raw_id_leaks(added: DataFrame, staged: DataFrame) -> DataFrame:

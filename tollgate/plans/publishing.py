@@ -30,11 +30,13 @@ def stamp_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, score: f
 def mask_columns(spark: SparkSession, base_dir: str, ruleset: str = "default") -> DataFrame:
     """Eligible rows masked as a named rule set directs; a bad rule set fails the job."""
     rules = masking_ruleset(spark, base_dir, ruleset)
-    return m.apply_masking(pub.filter_publishable(staged(spark, base_dir)), rules).select(*STAGED_COLUMNS)
+    return pub.mask_columns(pub.filter_publishable(staged(spark, base_dir)), rules).select(*STAGED_COLUMNS)
 
 
-def mask_hash_ids(spark: SparkSession, base_dir: str, salt: str = pub.DEFAULT_SALT) -> DataFrame:
-    """Each staged row's transaction id as a salted SHA-256, stable across runs."""
+def mask_hash_ids(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Each staged row's transaction id as a salted SHA-256, stable across runs; by default with the default rule set's salt."""
+    if salt is None:
+        salt = next(r.options["salt"] for r in masking_ruleset(spark, base_dir) if r.column == "transaction_id" and r.method == m.HASH)
     df = read_table(spark, base_dir, "staged_transactions", ["ingest_seq", "transaction_id"])
     return df.select("ingest_seq", m.hash_column(F.col("transaction_id"), salt).alias("masked_id"))
 
@@ -61,24 +63,24 @@ def dedup_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return pub.dedup_by_key(staged(spark, base_dir), ["batch_date", "transaction_id"])
 
 
-def masked_candidates(staged_df: DataFrame, rules=pub.DEFAULT_RULES) -> DataFrame:
+def masked_candidates(staged_df: DataFrame, rules: list) -> DataFrame:
     """Eligible rows, masked, deduplicated per (batch, masked id); ten staged columns."""
     eligible = pub.filter_publishable(staged_df)
-    masked = m.apply_masking(eligible, list(rules))
+    masked = pub.mask_columns(eligible, rules)
     return pub.dedup_by_key(masked, ["batch_date", "transaction_id"])
 
 
 def new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Masked candidate rows of every batch whose key is not yet in the published table."""
     keys = published_key_scan(spark, table_path(base_dir, "published_transactions"))
-    return pub.new_rows(masked_candidates(staged(spark, base_dir)), keys).select(*STAGED_COLUMNS)
+    return pub.new_rows(masked_candidates(staged(spark, base_dir), masking_ruleset(spark, base_dir)), keys).select(*STAGED_COLUMNS)
 
 
 def publish_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: rows published, rows filtered, keys already published, approval rate."""
     stg = staged(spark, base_dir)
     keys = published_key_scan(spark, table_path(base_dir, "published_transactions"))
-    candidates = masked_candidates(stg)
+    candidates = masked_candidates(stg, masking_ruleset(spark, base_dir))
     new = pub.new_rows(candidates, keys)
     return pub.publish_metrics(stg, candidates, new)
 
@@ -89,7 +91,7 @@ def ignored_resends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_publish_rows(staged_batch: DataFrame, published_keys: DataFrame, as_of: dt.datetime,
-                       rules=pub.DEFAULT_RULES, score: float = 1.0) -> DataFrame:
+                       rules: list, score: float = 1.0) -> DataFrame:
     """The masked, stamped rows one batch would append: P1, P2, P3, A1 and J1 in order."""
     candidates = pub.publish_candidates(staged_batch, ntz_literal(as_of), rules, score, by=())
     return pub.new_rows(candidates, published_keys).select(*PUBLISHED_COLUMNS)

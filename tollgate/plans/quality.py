@@ -135,9 +135,11 @@ def combined_score(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def validation_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The validation log row each batch's audit writes."""
-    return q.validation_log_rows(audit(spark, base_dir), CRITICAL_SUITE)
+def validation_log(spark: SparkSession, base_dir: str, log_target: str | None = None) -> DataFrame:
+    """Append each batch's audit to the validation log table and return the rows written."""
+    rows = materialize(q.validation_log_rows(audit(spark, base_dir), CRITICAL_SUITE))
+    append_rows(rows, log_target or scratch_path(spark, "validation_log"))
+    return rows
 
 
 def audit_batches(spark: SparkSession, base_dir: str, log_target: str | None = None) -> DataFrame:

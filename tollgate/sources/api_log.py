@@ -23,21 +23,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.schemas import AMOUNT_TYPE, RECORD_FIELDS
-from tollgate.streaming.page_state import MAX_ATTEMPTS, UNAUTHORIZED
 
+#: A page is given up after so many attempts, or at once when the login is refused.
+MAX_ATTEMPTS = 5
+UNAUTHORIZED = 401
 PAGE_KEY = ("batch_date", "shard", "page")
 SESSION_KEY = ("batch_date", "shard")
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 STRING_FIELDS = ("transaction_id", "product_category", "currency", "status")
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
-AMOUNT_LIMIT = 10 ** 16
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def json_object_doc(body: Column) -> Column:
-    """The body parsed as VARIANT when it is a JSON object, else null."""
+    """The body parsed as VARIANT when all of it is one JSON object, else null.
+
+    The parser stops at the end of the first value; as an array element, a body
+    with anything after its object is no valid JSON.
+    """
     looks_like_object = F.regexp_like(body, F.lit(r"^[ \t\n\r]*\{"))
-    return F.when(looks_like_object, F.try_parse_json(body))
+    return F.when(looks_like_object, F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:
@@ -75,7 +80,7 @@ def page_outcomes(resolved: DataFrame) -> DataFrame:
     """One row per requested page: ok, attempts counted, final status, used attempt, declared pages."""
     c = F.col("_considered")
     total_pages_value = F.variant_get("_doc", "$.meta.total_pages", "variant")
-    total_pages = F.when(variant_type(total_pages_value).isin(*INTEGER_TYPES), total_pages_value.cast("int"))
+    total_pages = F.when(variant_type(total_pages_value).isin(*INTEGER_TYPES), F.try_variant_get("_doc", "$.meta.total_pages", "int"))
     out = resolved.groupBy(*PAGE_KEY).agg(
         F.max(F.col("used").cast("int")).alias("_ok"),
         F.min(F.when(F.col("used"), F.col("_rank"))).alias("_used_rank"),
@@ -149,15 +154,14 @@ def _field_checks():
             ok = is_null | (t == "STRING")
         elif k == "user_id":
             text = F.when(t == "STRING", F.variant_get(v, "$", "string"))
-            from_text = F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint"))
+            from_text = F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+\z")), text.try_cast("bigint"))
             value = F.when(t.isin(*INTEGER_TYPES), F.variant_get(v, "$", "bigint")).otherwise(from_text)
             ok = is_null | value.isNotNull()
         elif k == "amount":
             numeric = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
             text = F.when((t == "STRING") | numeric, F.variant_get(v, "$", "string"))
-            exact = F.when(F.regexp_like(text, F.lit(JSON_NUMBER)), text.try_cast("decimal(38,18)"))
-            rounded = F.round(exact, 2)
-            value = F.when(F.abs(rounded) < F.lit(AMOUNT_LIMIT), rounded).cast(AMOUNT_TYPE)
+            # the cast rounds the written value once, half away from zero
+            value = F.when(F.regexp_like(text, F.lit(JSON_NUMBER)), text.try_cast(AMOUNT_TYPE))
             ok = is_null | value.isNotNull()
         else:
             text = F.when(t == "STRING", F.variant_get(v, "$", "string"))
@@ -167,7 +171,7 @@ def _field_checks():
     return out
 
 
-def conform_elements(elements: DataFrame, spread: int | None = None) -> DataFrame:
+def conform_elements(elements: DataFrame) -> DataFrame:
     """Accept or reject every element alone, with the reason and converted values.
 
     Rejected: not an object (``not_object``); a missing key (``missing:KEY``,
@@ -176,13 +180,10 @@ def conform_elements(elements: DataFrame, spread: int | None = None) -> DataFram
     ignored.  ``raw_text`` keeps a rejected element's JSON text for quarantine.
 
     Each field's value and JSON type are extracted once into columns, and the
-    elements are first spread round-robin over ``spread`` partitions (default:
-    the cluster's parallelism) so that the conversion work does not stay in
-    the few tasks that hold the pages.
+    elements are first rebalanced into partitions of even size, so that the
+    conversion work does not stay in the few tasks that hold the pages.
     """
-    spark = elements.sparkSession
-    spread = spread or spark.sparkContext.defaultParallelism
-    base = elements.repartition(spread).select(
+    base = elements.hint("rebalance").select(
         *PAGE_KEY, F.col("element_index").cast("int"), "fetched_at", "is_object", "_e",
         *[F.variant_get("_e", f"$.{k}", "variant").alias(f"_v_{k}") for k in RECORD_FIELDS],
     )

@@ -10,21 +10,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tollgate.operators import publish as pub
 from tollgate.schemas import API_PAGES_SCHEMA, PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, RECORD_FIELDS, STAGED_SCHEMA
 from tollgate.sources import api_log as api
-from tollgate.streaming import page_state
 from tollgate.streaming.common import (EPOCH, epochs_before, instant_to_ntz, latest_per_key, ntz_to_instant,
                                        read_epochs, read_stream, run_available, write_epoch)
 
 __all__ = ["EPOCH", "latest_per_key", "read_epochs", "run_null_key_monitor", "run_hourly_arrivals",
-           "run_publish_new_keys", "run_ingest_pages"]
+           "run_publish_new_keys", "run_ingest_pages", "ingested_elements"]
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +127,7 @@ def run_hourly_arrivals(spark: SparkSession, staged_path: str, output: str, chec
 
 
 def run_publish_new_keys(spark: SparkSession, staged_path: str, published_keys: DataFrame, output: str,
-                         checkpoint: str, rules=pub.DEFAULT_RULES, max_files_per_trigger: int | None = None,
+                         checkpoint: str, rules: list, max_files_per_trigger: int | None = None,
                          trigger: dict | None = None):
     """Append each new masked key once, across all micro-batches, with its lowest-sequence row.
 
@@ -158,48 +155,35 @@ def run_publish_new_keys(spark: SparkSession, staged_path: str, published_keys:
 # Ingesting API pages as attempts arrive
 # --------------------------------------------------------------------------
 
-USED_PAGE_SCHEMA = T.StructType([
-    T.StructField("batch_date", T.DateType()),
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("page", T.IntegerType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("body", T.StringType()),
-])
-PAGE_STATE_SCHEMA = T.StructType([
-    T.StructField("done", T.BooleanType()),
-    T.StructField("seen", T.StringType()),
-])
-
-
-def used_page_stream(attempts: DataFrame) -> DataFrame:
-    """The used attempt of every page, emitted once when it is decided."""
-    flagged = attempts.withColumn("usable", api.json_object_doc(F.col("body")).isNotNull() & (F.col("http_status") == 200))
-    cloudpickle.register_pickle_by_value(page_state)
-    return flagged.groupBy(*api.PAGE_KEY).applyInPandasWithState(
-        page_state.decide_page, USED_PAGE_SCHEMA, PAGE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_ingest_pages(spark: SparkSession, api_pages_path: str, staging: str, quarantine: str, checkpoint: str,
+def run_ingest_pages(spark: SparkSession, api_pages_path: str, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    """Stream request attempts into staged records; rejected records go to quarantine with their text.
-
-    With a ``trigger`` the stream keeps running and its query is returned.
+    """Stream request attempts into conformed records; return the accepted ones.
+
+    Every micro-batch adds its attempts to a log beside ``target`` and resolves the
+    pages they belong to anew, from all attempts known so far and by the rules of
+    the batch job.  A page's latest resolution replaces earlier ones when
+    ``ingested_elements`` reads the result, so neither the order of attempts nor
+    the split into micro-batches matters.  With a ``trigger`` the stream keeps
+    running and its query is returned.
     """
+    log = f"{target.rstrip('/')}_attempts"
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        used = batch.withColumn("_doc", api.json_object_doc(F.col("body")))
-        conformed = api.conform_elements(api.explode_used_pages(used))
-        write_epoch(conformed.filter("accepted").select(*api.PAGE_KEY, "element_index", *RECORD_FIELDS, "fetched_at"),
-                    staging, epoch_id)
-        write_epoch(conformed.filter(~F.col("accepted")).select(*api.PAGE_KEY, "element_index", "reason", "raw_text"),
-                    quarantine, epoch_id)
+        write_epoch(batch, log, epoch_id)
+        pages = read_epochs(spark, log).filter(F.col(EPOCH) == epoch_id).select(*api.PAGE_KEY).distinct()
+        known = read_epochs(spark, log).filter(F.col(EPOCH) <= epoch_id).drop(EPOCH).join(pages, list(api.PAGE_KEY), "left_semi")
+        conformed = api.conform_elements(api.explode_used_pages(api.used_pages(api.resolve_attempts(known))))
+        write_epoch(pages.join(conformed, list(api.PAGE_KEY), "left"), target, epoch_id)  # a page without records is noted too
 
     stream = read_stream(spark, api_pages_path, API_PAGES_SCHEMA, max_files_per_trigger)
-    query = run_available(used_page_stream(stream).writeStream.outputMode("append").foreachBatch(sink), checkpoint,
-                          trigger)
+    query = run_available(stream.writeStream.foreachBatch(sink), checkpoint, trigger)
     if query is not None:
         return query
-    return read_epochs(spark, staging).select(*api.PAGE_KEY, "element_index", *RECORD_FIELDS)
+    return ingested_elements(spark, target).filter("accepted").select(*api.PAGE_KEY, "element_index", *RECORD_FIELDS)
+
 
+def ingested_elements(spark: SparkSession, target: str) -> DataFrame:
+    """Every page element of an ingest stream's result, accepted or rejected, by its page's latest resolution."""
+    rows = read_epochs(spark, target)
+    latest = rows.groupBy(*api.PAGE_KEY).agg(F.max(EPOCH).alias(EPOCH))
+    return rows.join(latest, [*api.PAGE_KEY, EPOCH], "left_semi").filter("element_index is not null").drop(EPOCH)
