@@ -97,8 +97,9 @@ def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int =
 
     In each round all lines that meet on a run are compared with the first of them
     only.  Those that match are done, so a large group of variants costs one
-    comparison each instead of one per pair.  Once few enough pairs are left, all
-    of them are compared.
+    comparison each instead of one per pair.  Once few enough pairs are left, or a
+    round settles under a twentieth of the lines, all remaining pairs that pass the
+    length and position filters are compared.
     """
     undecided, found = prefix_runs(docs, similarity), []
     while True:
@@ -114,7 +115,7 @@ def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int =
         rest = met.groupBy("run", "line", "size", "at").agg(F.min("place").alias("place")).join(found[-1], "place", "left_anti")
         rest = materialize(rest.withColumn("spread", F.lit(1).cast("long")), "undecided_lines")
         rows, left = rest.groupBy("run").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first()
-        if left and left > pairs_per_row * rows:
+        if left and left > pairs_per_row * rows and found[-1].count() >= 0.05 * rest.select("line").distinct().count():
             undecided = rest
             continue
         if left:
