@@ -9,8 +9,13 @@ the rest is verified exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,55 +26,152 @@ RUN_WORDS = 5
 BUCKETS = 1 << 16
 #: A run's rank: the binary logarithm of its bucket's count above its own hash.
 RANK_BITS = 56
-#: Candidate lines up to this number are broadcast (about 100 MB), more are joined by a shuffle.
-BROADCAST_LINES = 2_000_000
 NO_ID = -(1 << 63)
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``place, line, words`` of every line with words; ``place`` orders lines by ``doc_id`` (null first) and position."""
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.posexplode(F.split("text", "\n")))
-    place = F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
-    return rows.where(F.trim("col") != "").select(place.cast("decimal(31,0)").alias("place"), F.array_remove(
-        F.split("col", " "), "").alias("words")).select("place", F.xxhash64("words").alias("line"), "words")
+LINES = "doc long, pos int, line long, bucket int, count long"
+RANKED = "doc long, pos int, line long, size int, at int, run long"
 
 
-def with_runs(lines: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``runs``, the hashes of a line's distinct runs; a line of fewer than five words is one run.
+def _place(doc: str = "doc", pos: str = "pos") -> Column:
+    """One number that orders lines by ``doc_id`` (null first) and position."""
+    return (F.col(doc).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col(pos)).cast("decimal(31,0)")
 
-    Zipping shifted arrays is several times faster than looking words up by position.
-    Each step is a column of its own, so that it is computed once.
-    """
-    count = F.greatest(F.size("hashes") - (RUN_WORDS - 1), F.lit(1))
-    return lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn(
-        "zipped", F.arrays_zip(*[F.slice("hashes", i + 1, count) for i in range(RUN_WORDS)])).withColumn(
-        "runs", F.array_distinct(F.transform("zipped", lambda run: F.xxhash64(run)))).drop("words", "hashes", "zipped")
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.col("text").cast("binary").alias("text"))
+
+
+@dataclass(frozen=True)
+class Lines:
+    """Lines with words: where each stands, its hash, and the hashes ``runs`` of its runs; ``owner`` is a run's line."""
+
+    doc: np.ndarray
+    pos: np.ndarray
+    line: np.ndarray
+    owner: np.ndarray
+    runs: np.ndarray
 
-def prefix_runs(docs: DataFrame, similarity: float) -> DataFrame:
+
+def hash_lines(lines: Iterable[tuple[int, int, bytes]], block_words: int = 300_000) -> Iterator[Lines]:
+    """Hash ``(doc, pos, line)`` in blocks of about ``block_words``; a line of fewer than five words is one run."""
+    digest = xxhash.xxh3_64_intdigest
+    places, whole, sizes, hashes = [], [], [], []
+
+    def block() -> Lines:
+        words, size = np.array(hashes, dtype=np.uint64), np.array(sizes)
+        runs = np.zeros(len(words) - RUN_WORDS + 1, dtype=np.uint64)
+        for i in range(RUN_WORDS):
+            runs = (runs ^ words[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+            runs ^= runs >> np.uint64(32)
+        owner = np.repeat(np.arange(len(size)), size)[:len(runs)]
+        inside = np.arange(len(runs)) <= np.cumsum(size)[owner] - RUN_WORDS
+        doc, pos = np.array(places, dtype=np.int64).T
+        return Lines(doc, pos.astype(np.int32), np.array(whole, dtype=np.uint64).view(np.int64), owner[inside], runs[inside])
+
+    for doc, pos, line in lines:
+        words = list(filter(None, line.split(b" ")))
+        if not words:
+            continue
+        places.append((doc, pos))
+        whole.append(digest(b" ".join(words)))
+        hashes.extend(map(digest, words))
+        hashes.extend([0] * (RUN_WORDS - len(words)))
+        sizes.append(max(len(words), RUN_WORDS))
+        if len(hashes) >= block_words:
+            yield block()
+            places, whole, sizes, hashes = [], [], [], []
+    if places:
+        yield block()
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    for batch in batches:
+        for doc, text in zip(batch.column(0), batch.column(1)):
+            if text.is_valid:
+                doc = doc.as_py()
+                for pos, line in enumerate(text.as_py().split(b"\n")):
+                    yield doc, pos, line
+
+
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """``doc, pos, line`` of every line with words and, in rows of their own, how many runs fell into each ``bucket``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, counts = ["doc", "pos", "line", "bucket", "count"], np.zeros(BUCKETS, dtype=np.int64)
+        for block in hash_lines(_split(batches)):
+            counts += np.bincount((block.runs % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            n = len(block.doc)
+            yield pa.RecordBatch.from_arrays([pa.array(block.doc), pa.array(block.pos), pa.array(block.line), pa.nulls(n, pa.int32()),
+                                              pa.nulls(n, pa.int64())], names)
+        used = np.flatnonzero(counts)
+        none = [pa.nulls(len(used), t) for t in (pa.int64(), pa.int32(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*none, pa.array(used.astype(np.int32)), pa.array(counts[used])], names)
+
+    return _texts(docs).mapInArrow(run, LINES)
+
+
+def prefix_runs(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``run, spread, line, place, size, at``: each line's rarest runs, enough for similar lines to share one.
 
     ``run`` is a run's rank in the global order and ``at`` its position in the line's
     order.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
-    outgrows a common bucket by much.
+    outgrows a common bucket by much.  Equal lines that a task reads close together are
+    passed on once, so that a line which stands everywhere does not fill one group.
     """
-    # runs are counted row by row, which is much faster than building arrays of them
-    places = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0)))).alias("at")
-    run = F.xxhash64(*[F.xxhash64(F.get("words", F.col("at") + i)) for i in range(RUN_WORDS)])
-    counts = lines_of(docs).select("words", places).groupBy(F.pmod(run, F.lit(BUCKETS)).alias("bucket")).count().collect()
-    lines = with_runs(lines_of(docs))
-    levels = bytearray(BUCKETS)
-    for row in counts:
-        levels[row["bucket"]] = row["count"].bit_length()
-    common = sorted(levels)[BUCKETS // 2] + 3
-    level = lambda run: F.ascii(F.substring(F.lit(bytes(levels)), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, 1).cast("string"))
-    ranked = lines.withColumn("ranks", F.sort_array(F.transform("runs", lambda run: F.shiftleft(
-        level(run).cast("long"), RANK_BITS).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))))).select(
-        "place", "line", "ranks", F.size("ranks").alias("size"))
-    prefix = ranked.select("place", "line", "size", F.posexplode_outer(
-        F.slice("ranks", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
+    levels = np.zeros(BUCKETS, dtype=np.uint64)
+    for row in lines.where("bucket is not null").groupBy("bucket").agg(F.sum("count").alias("n")).collect():
+        levels[row["bucket"]] = row["n"].bit_length()
+    common = int(np.sort(levels)[BUCKETS // 2]) + 3
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in hash_lines(_split(batches)):
+            order = np.lexsort((block.pos, block.doc))
+            first = np.zeros(len(order), dtype=bool)
+            first[order[np.unique(block.line[order], return_index=True)[1]]] = True
+            fresh = first[block.owner]
+            owner, runs = block.owner[fresh], block.runs[fresh]
+            ranks = levels[runs % np.uint64(BUCKETS)] << np.uint64(RANK_BITS) | runs >> np.uint64(64 - RANK_BITS)
+            order = np.lexsort((ranks, owner))
+            owner, ranks = owner[order], ranks[order]
+            new = np.ones(len(owner), dtype=bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (ranks[1:] != ranks[:-1])
+            owner, ranks = owner[new], ranks[new]
+            size = np.bincount(owner, minlength=len(block.doc))
+            at = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+            prefix = at <= (size - np.ceil(size * similarity - 1e-9))[owner]
+            owner = owner[prefix]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+                block.doc[owner], block.pos[owner], block.line[owner], size[owner].astype(np.int32), at[prefix].astype(np.int32),
+                ranks[prefix].view(np.int64))], ["doc", "pos", "line", "size", "at", "run"])
+
     above = F.greatest(F.shiftright("run", RANK_BITS).cast("int") - common, F.lit(0))
-    return prefix.withColumn("spread", F.pow(F.lit(2), above).cast("long"))
+    return _texts(docs).mapInArrow(run, RANKED).select(
+        "run", F.pow(F.lit(2), above).cast("long").alias("spread"), "line", _place().alias("place"), "size", "at")
+
+
+def run_sets(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``place, runs`` of the lines at ``places(place)``: the distinct hashes of each line's runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def wanted() -> Iterator[tuple[int, int, bytes]]:
+            for batch in batches:
+                for doc, text, spots in zip(*(batch.column(i) for i in range(3))):
+                    lines = text.as_py().split(b"\n")
+                    for pos in spots.as_py():
+                        yield doc.as_py(), pos, lines[pos]
+
+        for block in hash_lines(wanted()):
+            ends = np.searchsorted(block.owner, np.arange(len(block.doc) + 1)).astype(np.int32)
+            runs = pa.ListArray.from_arrays(pa.array(ends), pa.array(block.runs.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(block.doc), pa.array(block.pos), runs], ["doc", "pos", "runs"])
+
+    at = F.expr("cast(pmod(place, 2147483648) as int)")
+    spots = places.select("place", at.alias("pos")).groupBy(F.expr("cast((place - pos) / 2147483648 as long)").alias("doc")).agg(
+        F.collect_list("pos").alias("spots"))
+    texts = _texts(docs).where("text is not null").join(spots, "doc").select("doc", "text", "spots")
+    return texts.mapInArrow(run, "doc long, pos int, runs array<long>").select(
+        _place().alias("place"), F.array_distinct("runs").alias("runs"))
 
 
 def _could_match(similarity: float) -> Column:
@@ -82,16 +184,15 @@ def _could_match(similarity: float) -> Column:
 def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """Of ``pairs(place, other)``, the distinct ``place`` whose Jaccard similarity with ``other`` is high enough."""
     pairs = materialize(pairs.distinct(), "line_pairs")
-    places = materialize(pairs.select("place").union(pairs.select("other")).distinct(), "paired_lines")
-    wanted = F.broadcast(places) if places.count() <= BROADCAST_LINES else places
-    sets = materialize(with_runs(lines_of(docs).join(wanted, "place").dropDuplicates(["place"])), "run_sets")
+    places = pairs.select("place").union(pairs.select("other")).distinct()
+    sets = materialize(run_sets(docs, places).dropDuplicates(["place"]), "run_sets")
     both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("runs").alias("others")), "other")
     shared = F.size(F.array_intersect("runs", "others"))
     return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("place").distinct()
 
 
-def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int = 8) -> DataFrame:
-    """The ``place`` of lines that are similar to an earlier line.
+def near_repeats(docs: DataFrame, lines: DataFrame, similarity: float = 0.8, pairs_per_row: int = 8) -> DataFrame:
+    """The ``place`` of lines that are similar to an earlier line; ``lines`` are the ``hashed_lines`` of ``docs``.
 
     Each one has an earlier line it matches, and no two of the other distinct lines match.
 
@@ -101,7 +202,7 @@ def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int =
     round settles under a twentieth of the lines, all remaining pairs that pass the
     length and position filters are compared.
     """
-    undecided, found = prefix_runs(docs, similarity), []
+    undecided, found = prefix_runs(docs, lines, similarity), []
     while True:
         group = Window.partitionBy("run", F.pmod("line", "spread")).orderBy("place", "line")
         head = F.first(F.struct("line", "place", "size", "at")).over(group.rowsBetween(Window.unboundedPreceding, 0))
@@ -136,15 +237,17 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines are told apart by 64-bit hashes.
     """
-    firsts = lines_of(docs).groupBy("line").agg(F.min("place").alias("place"))
-    kept = firsts.join(near_repeats(docs, similarity), "place", "left_anti").withColumn(
+    lines = materialize(hashed_lines(docs), "hashed_lines")
+    firsts = lines.where("bucket is null").groupBy("line").agg(F.min(_place()).alias("place"))
+    kept = firsts.join(near_repeats(docs, lines, similarity), "place", "left_anti").withColumn(
         "at", F.expr("cast(pmod(place, 2147483648) as int)"))
-    kept = kept.groupBy(F.expr("(place - at) div 2147483648").alias("_doc")).agg(F.collect_list("at").alias("_kept"))
-    lines = F.split("text", "\n")
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: F.trim(F.get(lines, at)) == "")
-    stay = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
+    kept = kept.groupBy(F.expr("cast((place - at) / 2147483648 as long)").alias("_doc")).agg(F.collect_list("at").alias("_kept"))
     names = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*names, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc")).join(kept, "_doc", "left")
-    return joined.withColumn("_stay", stay).select(
-        *[F.array_join(F.transform("_stay", lambda at: F.get(lines, at)), "\n").alias("text") if c == "text" else c for c in names],
-        F.coalesce(F.size(lines) - F.size("_stay"), F.lit(0)).alias("removed_lines"))
+    # split below the join: a column above it would be split again for every line it is asked for
+    split = docs.select(*[c for c in names if c != "text"], F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
+                        F.split("text", "\n").alias("_lines"))
+    blank = F.filter(F.transform("_lines", lambda line, at: F.when(F.trim(line) == "", at)), lambda at: at.isNotNull())
+    stay = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
+    return split.join(kept, "_doc", "left").withColumn("_stay", stay).select(
+        *[F.array_join(F.transform("_stay", lambda at: F.get("_lines", at)), "\n").alias("text") if c == "text" else c for c in names],
+        F.coalesce(F.size("_lines") - F.size("_stay"), F.lit(0)).alias("removed_lines"))
