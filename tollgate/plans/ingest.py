@@ -47,7 +47,7 @@ def conform_records(spark: SparkSession, base_dir: str, quarantine_target: str |
 def api_failure_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch day: failed pages, rate limiting, server errors, timeouts and time spent."""
     r = materialize(resolved(spark, base_dir).drop("body", "_doc"))
-    return api.failure_summary(r, api.page_outcomes(r.withColumn("_doc", F.lit(None).cast("variant"))))
+    return api.failure_summary(r, api.page_outcomes(r))
 
 
 def ingest_completeness(spark: SparkSession, base_dir: str) -> DataFrame:

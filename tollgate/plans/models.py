@@ -26,8 +26,8 @@ def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per user, from the enriched model."""
-    return mdl.user_dimension(enrich_history(spark, base_dir))
+    """One row per user; reads only columns that the enriched model passes on unchanged, so no history is computed."""
+    return mdl.user_dimension(standardize_transactions(spark, base_dir))
 
 
 def _write_counted(df: DataFrame, path: str) -> int:

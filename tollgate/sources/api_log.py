@@ -50,11 +50,17 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _total_pages() -> Column:
+    """The page count that the body ``_doc`` declares, if it is an integer."""
+    value = F.variant_get("_doc", "$.meta.total_pages", "variant")
+    return F.when(variant_type(value).isin(*INTEGER_TYPES), F.try_variant_get("_doc", "$.meta.total_pages", "int"))
+
+
 def resolve_attempts(attempts: DataFrame) -> DataFrame:
     """Every attempt with its place under the retry policy.
 
     Adds ``_doc`` (the body as VARIANT when it is a JSON object), ``_rank``
-    (position in attempt order), ``_considered`` (within the first five and
+    (position in attempt order), ``total_pages`` (as the body declares it), ``_considered`` (within the first five and
     not after a 401), ``usable`` and ``used`` (the one attempt a page's
     records come from).  Pages hold at most a handful of attempts, so the
     per-page window is small.
@@ -62,7 +68,7 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
     page = Window.partitionBy(*PAGE_KEY).orderBy(F.col("attempt").asc_nulls_last(), F.col("request_id"))
     earlier = page.rowsBetween(Window.unboundedPreceding, -1)
     doc = F.when(F.col("http_status") == 200, json_object_doc(F.col("body")))
-    with_doc = attempts.withColumn("_doc", doc).withColumn("usable", F.col("_doc").isNotNull())
+    with_doc = attempts.withColumn("_doc", doc).withColumns({"usable": F.col("_doc").isNotNull(), "total_pages": _total_pages()})
     ranked = with_doc.withColumns(
         {
             "_rank": F.row_number().over(page),
@@ -79,15 +85,13 @@ def resolve_attempts(attempts: DataFrame) -> DataFrame:
 def page_outcomes(resolved: DataFrame) -> DataFrame:
     """One row per requested page: ok, attempts counted, final status, used attempt, declared pages."""
     c = F.col("_considered")
-    total_pages_value = F.variant_get("_doc", "$.meta.total_pages", "variant")
-    total_pages = F.when(variant_type(total_pages_value).isin(*INTEGER_TYPES), F.try_variant_get("_doc", "$.meta.total_pages", "int"))
     out = resolved.groupBy(*PAGE_KEY).agg(
         F.max(F.col("used").cast("int")).alias("_ok"),
         F.min(F.when(F.col("used"), F.col("_rank"))).alias("_used_rank"),
         F.count_if(c).alias("_n_considered"),
         F.max_by(F.col("http_status"), F.when(c, F.col("_rank"))).alias("_last_status"),
         F.max(F.when(F.col("used"), F.col("request_id"))).alias("used_request_id"),
-        F.max(F.when(F.col("used"), total_pages)).alias("total_pages"),
+        F.max(F.when(F.col("used"), F.col("total_pages"))).alias("total_pages"),
     )
     ok = F.col("_ok") == 1
     return out.select(
