@@ -24,3 +24,10 @@ def test_passages(spark):
     kept = drop_leaks(docs, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7] and kept.columns == docs.columns
     assert leaks(docs, benchmark.limit(0)).count() == 0 == leaks(docs.limit(0), benchmark).count()
+
+
+def test_a_leak_drops_only_its_own_row(spark):
+    item, clean = sentence(1, 40), [sentence(i, 40) for i in (2, 3)]
+    docs = documents(spark, [(None, item), (None, clean[0]), (5, item), (5, clean[1])])
+    kept = drop_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(clean)

@@ -70,3 +70,10 @@ def test_groups_of_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 9]
     assert kept.columns == documents(spark, texts).columns
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_and_keep_no_other_row(spark):
+    copied, pair, again = sentence(11, 200), sentence(12, 200), sentence(13, 200)
+    texts = [(1, copied), (None, copied), (None, sentence(14, 200)), (None, pair), (None, pair), (2, again), (2, again), (2, sentence(15, 200))]
+    kept = sorted((r.text, r.doc_id) for r in drop_near_copies(documents(spark, texts)).collect())
+    assert kept == sorted([(copied, 1), (sentence(14, 200), None), (pair, None), (again, 2), (sentence(15, 200), 2)])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.workspace import materialize
+from tollgate.workspace import materialize, with_row_keys
 
 #: Each mask hashes the words under 1 and ignores those under 0.
 MASKS = ("11011011", "1110000111", "101101011")
@@ -79,6 +79,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 12, mismatch
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all columns."""
-    leaked = materialize(leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """The rows of ``docs`` that hold no benchmark passage, with all columns; each row is judged by its own text."""
+    rows = with_row_keys(docs)
+    found = leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    leaked = materialize(found.select(F.col("doc_id").alias("_row")).distinct(), "leaked")
+    return rows.join(leaked, "_row", "left_anti").select(*docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.components import connected_components
-from tollgate.workspace import materialize
+from tollgate.workspace import materialize, with_row_keys
 
 BITS = 64
 
@@ -137,11 +137,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without the documents that are not the first (smallest ``doc_id``) of their group.
+    """The first row of every group of near copies in ``docs``: the one with the smallest ``doc_id``, null last.
 
-    A document with a null ``doc_id`` stays only if its whole group has none.
+    Rows are told apart by keys of their own, so missing and repeated ids neither lose nor keep others.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    later = materialize(groups.where("component_id is not null and not doc_id <=> component_id").select(
-        F.col("doc_id").alias("_later")).distinct(), "near_copies")
-    return docs.join(later, F.col("doc_id").eqNullSafe(F.col("_later")), "left_anti")
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    later = materialize(members.select("_row").join(first, "_row", "left_anti"), "near_copies")
+    return rows.join(later, "_row", "left_anti").select(*docs.columns)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Whether Spark deletes a query's shuffle files when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -63,3 +64,8 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str = "keyed_rows") -> DataFrame:
+    """``df`` with a unique, never null ``_row``, written so that every later read finds the same keys."""
+    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), name)
