@@ -64,3 +64,17 @@ def test_odd_rows(spark):
         7: (texts[-1][1], 0)}
     assert got.count() == len(texts)
     assert dedup_lines(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_of_their_own_keep_their_own_lines(spark):
+    lines = [sentence(i, 30) for i in range(8)]
+    near = lines[0] + " changed"
+    low, high = -(1 << 63), (1 << 63) - 1
+    texts = [(None, lines[0]), (5, near), (5, lines[1]), (5, f"{lines[2]}\n{near}"), (6, lines[2]), (7, lines[3]), (7, f"{lines[3]}\n{lines[4]}"),
+             (low, lines[5]), (high, f"{lines[5]}\n{lines[6]}"), (high, lines[7])]
+    for ids in (lambda i: i, lambda i: None):
+        got = dedup_lines(documents(spark, [(ids(i), text) for i, text in texts]))
+        left = sorted(line for r in got.collect() for line in r.text.split("\n") if line)
+        assert len(left) == 8 and all(sum(matches(line, other) for other in left) == 1 for line in left)
+        assert set(left) - {near} >= set(lines[1:])
+        assert got.count() == len(texts)

@@ -9,12 +9,13 @@ the rest is verified exactly.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.workspace import materialize
+from tollgate.workspace import materialize, with_row_keys
 
 RUN_WORDS = 5
 #: Hash buckets in which runs are counted to order them by rarity.
@@ -24,13 +25,32 @@ RANK_BITS = 56
 #: Candidate lines up to this number are broadcast (about 100 MB), more are joined by a shuffle.
 BROADCAST_LINES = 2_000_000
 NO_ID = -(1 << 63)
+#: A place is the ``doc_id``, 32 bits of row number and 31 bits of position, which is what a decimal can hold.
+MAX_ROWS = 1 << 32
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs``, written, with its rows numbered from 0 in ``_row``."""
+    rows = with_row_keys(docs)
+    part, within = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = {r.part: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
+    before, total = [], 0
+    for number in range(max(counts, default=0) + 1):
+        before.append(f"{total}L")
+        total += counts.get(number, 0)
+    if total > MAX_ROWS:
+        raise ValueError(f"{total} documents are more than the {MAX_ROWS} whose lines can be told apart")
+    return rows.withColumn("_row", F.get(F.expr(f"array({','.join(before)})"), part.cast("int")) + within)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``place, line, words`` of every line with words; ``place`` orders lines by ``doc_id`` (null first) and position."""
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.posexplode(F.split("text", "\n")))
-    place = F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
-    return rows.where(F.trim("col") != "").select(place.cast("decimal(31,0)").alias("place"), F.array_remove(
+    """``place, line, words`` of every line with words in ``docs(_row, doc_id, text)``.
+
+    ``place`` is unique and orders lines by ``doc_id`` (null first), row and position.
+    """
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "_row", F.posexplode(F.split("text", "\n")))
+    place = F.col("doc").cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + (F.shiftleft("_row", 31) + F.col("pos")).cast("decimal(19,0)")
+    return rows.where(F.trim("col") != "").select(place.cast("decimal(38,0)").alias("place"), F.array_remove(
         F.split("col", " "), "").alias("words")).select("place", F.xxhash64("words").alias("line"), "words")
 
 
@@ -84,7 +104,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     pairs = materialize(pairs.distinct(), "line_pairs")
     places = materialize(pairs.select("place").union(pairs.select("other")).distinct(), "paired_lines")
     wanted = F.broadcast(places) if places.count() <= BROADCAST_LINES else places
-    sets = materialize(with_runs(lines_of(docs).join(wanted, "place").dropDuplicates(["place"])), "run_sets")
+    sets = materialize(with_runs(lines_of(docs).join(wanted, "place")), "run_sets")
     both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("runs").alias("others")), "other")
     shared = F.size(F.array_intersect("runs", "others"))
     return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("place").distinct()
@@ -131,21 +151,22 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Of equal lines the first in the order of ``doc_id`` (null first) and position stays.
     A line similar to an earlier one goes too: ``similarity`` or more of their runs of
     five words are shared.  Words are split at spaces.  Blank lines stay.  A null text
-    stays null, and a text that loses every line becomes empty.  Rows of one ``doc_id``
-    should be equal; they are treated as one document and all keep the same lines.
+    stays null, and a text that loses every line becomes empty.  Every row is a document
+    of its own, also if its ``doc_id`` is missing or repeated.
 
     Lines are told apart by 64-bit hashes.
     """
-    firsts = lines_of(docs).groupBy("line").agg(F.min("place").alias("place"))
-    kept = firsts.join(near_repeats(docs, similarity), "place", "left_anti").withColumn(
-        "at", F.expr("cast(pmod(place, 2147483648) as int)"))
-    kept = kept.groupBy(F.expr("(place - at) div 2147483648").alias("_doc")).agg(F.collect_list("at").alias("_kept"))
+    rows = numbered_rows(docs)
+    firsts = lines_of(rows).groupBy("line").agg(F.min("place").alias("place"))
+    kept = firsts.join(near_repeats(rows, similarity), "place", "left_anti").select(
+        F.pmod("place", F.lit(Decimal(1 << 63))).cast("long").alias("place"))
+    kept = kept.groupBy(F.shiftright("place", 31).alias("_row")).agg(
+        F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("_kept"))
     names = [c for c in docs.columns if c != "removed_lines"]
     # split below the join: a column above it would be split again for every line it is asked for
-    split = docs.select(*[c for c in names if c != "text"], F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_doc"),
-                        F.split("text", "\n").alias("_lines"))
+    split = rows.select(*[c for c in names if c != "text"], "_row", F.split("text", "\n").alias("_lines"))
     blank = F.filter(F.transform("_lines", lambda line, at: F.when(F.trim(line) == "", at)), lambda at: at.isNotNull())
     stay = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
-    return split.join(kept, "_doc", "left").withColumn("_stay", stay).select(
+    return split.join(kept, "_row", "left").withColumn("_stay", stay).select(
         *[F.array_join(F.transform("_stay", lambda at: F.get("_lines", at)), "\n").alias("text") if c == "text" else c for c in names],
         F.coalesce(F.size("_lines") - F.size("_stay"), F.lit(0)).alias("removed_lines"))
