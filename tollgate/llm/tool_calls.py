@@ -65,18 +65,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     no JSON object or break the schema, an unknown tool, a missing result or call, a cycle.
 
     Repeated calls of one id count once (the first by turn), as do repeated results.
-    A call without an id is kept and has no result.
+    A row without ``conv_id`` or ``call_id`` can't be linked or told to be repeated: each such
+    call is kept, without level or result, and so is each such result, without a call.
     """
+    known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    loose_calls = calls.where(~known).select("conv_id", "call_id", "turn", "parent_id", "name", "arguments", F.lit(True).alias("called"))
+    loose_results = results.where(~known).select("conv_id", "call_id", F.coalesce("content", F.lit("")).alias("content"))
+    calls, results = calls.where(known), results.where(known)
     # levels need no arguments, so these are kept out of their shuffles
     parents = calls.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "parent_id")).alias("c")).select("conv_id", "call_id", "c.parent_id")
     first = F.struct("turn", "parent_id", "name", "arguments")
     calls = calls.groupBy("conv_id", "call_id").agg(F.min(first).alias("c")).select("conv_id", "call_id", "c.*")
-    results = results.where("conv_id is not null and call_id is not null").groupBy("conv_id", "call_id").agg(
+    results = results.groupBy("conv_id", "call_id").agg(
         F.min(F.coalesce("content", F.lit(""))).alias("content"))
     tools = schemas.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("parameter", "type", "required"))).alias("parameters"))
-    levels = call_levels(parents).where("call_id is not null and conv_id is not null")
     linked = calls.withColumn("called", F.lit(True)).join(results, ["conv_id", "call_id"], "full").join(
-        levels, ["conv_id", "call_id"], "left").join(F.broadcast(tools), "name", "left")  # one row per tool
+        call_levels(parents), ["conv_id", "call_id"], "left")
+    for loose in (loose_calls, loose_results):
+        linked = linked.unionByName(loose, allowMissingColumns=True)
+    linked = linked.join(F.broadcast(tools), "name", "left")  # one row per tool
     linked = linked.withColumn("parsed", F.try_parse_json("arguments")).withColumn(
         "given", F.expr("try_cast(parsed as map<string, variant>)"))
     because = lambda text, wrong: F.when(wrong, F.lit(text))
