@@ -5,10 +5,15 @@ Each job takes the session and the folder that holds the tables as ``<name>.parq
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontaminate, importance, licenses, line_dedup, mixture, simhash, toxicity, url_rules, vantage
+from tollgate.llm import (decontaminate, importance, licenses, line_dedup, mixture, simhash, token_files, toxicity, url_rules,
+                          vantage)
+from tollgate.workspace import scratch_path
 
 URL_RULES = [
     url_rules.Rule("block", "net", ""),
@@ -74,3 +79,15 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(table(spark, tables, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_file_index(spark: SparkSession, tables: str, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+    """Write every document as token ids and read the files back: where each starts, its length and the checksum of its ids.
+
+    ``tokenizer`` is a tokenizer file, by default a byte-level one in the folder that
+    ``TOKENIZER_DIR`` names; the token files go to ``path``, by default a new shared folder.
+    """
+    content = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+    path = path or scratch_path(spark, "token_files")
+    token_files.write_token_files(table(spark, tables, "documents"), path, content)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
