@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tollgate.plans import models, monitoring, publishing, quality, runs
+from tollgate.plans import corrections, history, models, monitoring, publishing, quality, runs
 
 CASES = {
     "check_not_null": (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
@@ -52,6 +52,15 @@ CASES = {
     "stage_batch": (runs.stage_batch_job, runs.STAGE_BATCH_SQL),
     "append_published_rows": (runs.append_published_rows, runs.APPEND_PUBLISHED_ROWS_SQL),
     "published_keys_unique": (runs.published_keys_unique, runs.PUBLISHED_KEYS_UNIQUE_SQL),
+    "model_drift": (history.model_drift, history.MODEL_DRIFT_SQL),
+    "daily_model_upserts": (history.daily_model_upserts, history.DAILY_MODEL_UPSERTS_SQL),
+    "user_dimension_history": (history.user_dimension_history, history.USER_DIMENSION_HISTORY_SQL),
+    "monthly_sales": (history.monthly_sales, history.MONTHLY_SALES_SQL),
+    "daily_status_report": (history.daily_status_report, history.DAILY_STATUS_REPORT_SQL),
+    "batch_anomalies": (monitoring.batch_anomalies, monitoring.BATCH_ANOMALIES_SQL),
+    "recover_blocked_batches": (corrections.recover_blocked_batches, corrections.RECOVER_BLOCKED_BATCHES_SQL),
+    "erase_users": (corrections.erase_users, corrections.ERASE_USERS_SQL),
+    "correct_published_rows": (corrections.correct_published_rows, corrections.CORRECT_PUBLISHED_ROWS_SQL),
     "incremental_user_dimension": (runs.incremental_user_dimension, runs.INCREMENTAL_USER_DIMENSION_SQL),
 }
 

@@ -9,7 +9,7 @@ run with every staged row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.numeric import hours_between
@@ -172,3 +172,37 @@ def freshness_at_offsets(staged: DataFrame, offsets_seconds) -> DataFrame:
     return exploded.select("offset_seconds", lag.alias("lag_hours"), freshness_status_column(lag).alias("status"))
 
 
+
+
+# --------------------------------------------------------------------------
+# Batches unlike the recent past
+# --------------------------------------------------------------------------
+
+PROFILED_COLUMNS = ("transaction_id", "user_id", "product_category", "amount", "currency", "transaction_date", "status")
+
+
+def batch_anomalies(staged: DataFrame, window: int = 14, threshold: float = 3.0) -> DataFrame:
+    """Per batch and metric, its value and whether it strays from the ``window`` batches before it.
+
+    A value strays when it differs from their mean by more than ``threshold`` sample
+    standard deviations.  Without enough earlier batches, or with a null among the values,
+    mean, deviation and verdict are null.
+    """
+    rows = F.count(F.lit(1))
+    metrics = {
+        "row_count": rows.cast("double"),
+        "mean_amount": F.try_divide(F.sum("amount").cast("double"), F.count("amount").cast("double")),
+        "publishable_share": F.count_if(publishable_condition()) / rows,
+        **{f"null_share:{c}": F.count_if(F.col(c).isNull()) / rows for c in PROFILED_COLUMNS},
+    }
+    values = staged.groupBy("batch_date").agg(*[m.alias(name) for name, m in metrics.items()]).unpivot(
+        "batch_date", [F.col(f"`{name}`") for name in metrics], "metric", "value")
+    before = Window.partitionBy("metric").orderBy("batch_date").rowsBetween(-window, -1)
+    complete = (F.count("value").over(before) == window) & F.col("value").isNotNull()
+    least, most = F.min("value").over(before), F.max("value").over(before)
+    baseline = values.withColumns({
+        "baseline_mean": F.when(complete, F.when(least == most, least).otherwise(F.avg("value").over(before))),
+        "baseline_sd": F.when(complete, F.when(least == most, 0.0).otherwise(F.stddev_samp("value").over(before))),
+    })
+    strays = F.abs(F.col("value") - F.col("baseline_mean")) > threshold * F.col("baseline_sd")
+    return baseline.withColumn("anomalous", strays)

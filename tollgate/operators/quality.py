@@ -187,6 +187,7 @@ class Compiled:
     bounds: tuple = (None, None)
     static_success: bool | None = None
     row_count_check: bool = False
+    row_test: Column | None = None   # true for an unexpected row
 
 
 def whole_value_anchors(regex: str) -> str:
@@ -217,9 +218,12 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
     mostly = _mostly(kwargs) if kind.row_level else 1.0
     n, u, v = f"{p}_n", f"{p}_u", f"{p}_v"
 
+    def row_check(considered: Column, unexpected: Column) -> Compiled:
+        return Compiled({n: considered, u: F.count_if(unexpected)}, n, u, mostly=mostly, row_test=unexpected)
+
     if kind.name == "not_null":
         col = F.col(kwargs["column"])
-        return Compiled({n: F.count(F.lit(1)), u: F.count_if(col.isNull())}, n, u, mostly=mostly)
+        return row_check(F.count(F.lit(1)), col.isNull())
 
     if kind.name == "unique":
         keys = kwargs["columns"]
@@ -245,9 +249,7 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
             raise CheckError(f"cannot compare {lt.simpleString()} with {rt.simpleString()}")
         left, right = F.col(kwargs["left"]), F.col(kwargs["right"])
         both = left.isNotNull() & right.isNotNull()
-        return Compiled(
-            {n: F.count_if(both), u: F.count_if(both & ~COMPARISONS[op](left, right))}, n, u, mostly=mostly
-        )
+        return row_check(F.count_if(both), both & ~COMPARISONS[op](left, right))
 
     col = F.col(kwargs["column"])
     present = col.isNotNull()
@@ -268,13 +270,13 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
                 values = [float(x) for x in values]
         else:
             raise CheckError(f"in_set is not defined for {data_type.simpleString()}")
-        return Compiled({n: F.count(col), u: F.count_if(present & ~col.isin(values))}, n, u, mostly=mostly)
+        return row_check(F.count(col), present & ~col.isin(values))
 
     if kind.name == "between":
         if not isinstance(data_type, T.NumericType):
             raise CheckError(f"between needs a numeric column, not {data_type.simpleString()}")
         lo, hi = _number(kwargs.get("min"), "min"), _number(kwargs.get("max"), "max")
-        return Compiled({n: F.count(col), u: F.count_if(present & _bounds_fail(col, lo, hi))}, n, u, mostly=mostly)
+        return row_check(F.count(col), present & _bounds_fail(col, lo, hi))
 
     if kind.name in ("matches", "length_between") and not isinstance(data_type, T.StringType):
         raise CheckError(f"{kind.name} needs a text column, not {data_type.simpleString()}")
@@ -288,13 +290,11 @@ def compile_check(exp: Expectation, schema: T.StructType, p: str) -> Compiled:
             SparkSession.active().sql("SELECT regexp_like('', :regex)", {"regex": regex}).collect()
         except PySparkException as exc:
             raise CheckError(f"bad regex: {exc}") from exc
-        return Compiled({n: F.count(col), u: F.count_if(present & ~col.rlike(regex))}, n, u, mostly=mostly)
+        return row_check(F.count(col), present & ~col.rlike(regex))
 
     if kind.name == "length_between":
         lo, hi = _number(kwargs.get("min"), "min"), _number(kwargs.get("max"), "max")
-        return Compiled(
-            {n: F.count(col), u: F.count_if(present & _bounds_fail(F.length(col), lo, hi))}, n, u, mostly=mostly
-        )
+        return row_check(F.count(col), present & _bounds_fail(F.length(col), lo, hi))
 
     if kind.name == "stat_between":
         stat = kwargs["stat"]
@@ -332,6 +332,12 @@ def _message(exp: Expectation, unexpected: Column) -> Column:
                            F.coalesce(unexpected, F.lit(0)).cast("long"))
 
 
+def repeated_keys(df: DataFrame, by: list, keys) -> DataFrame:
+    """The complete keys that more than one row of a group holds, with their number of rows ``_k``."""
+    counts = df.dropna(subset=list(keys)).groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_k"))
+    return counts.filter(F.col("_k") > 1)
+
+
 def suite_results_wide(df: DataFrame, suite: Suite, by=("batch_date",), extra_aggs: dict | None = None):
     """One row per group of ``by`` with every check's outcome as columns.
 
@@ -363,12 +369,7 @@ def suite_results_wide(df: DataFrame, suite: Suite, by=("batch_date",), extra_ag
 
     for i, c in enumerate(compiled):
         if isinstance(c, Compiled) and c.unique_keys:
-            keys = list(c.unique_keys)
-            present = F.lit(True)
-            for k in keys:
-                present = present & F.col(k).isNotNull()
-            counts = df.filter(present).groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("_k"))
-            dups = counts.filter(F.col("_k") > 1).groupBy(*by).agg(F.sum("_k").alias(f"_c{i}_u"))
+            dups = repeated_keys(df, by, c.unique_keys).groupBy(*by).agg(F.sum("_k").alias(f"_c{i}_u"))
             if not by:
                 dups = dups.withColumn(_GLOBAL_KEY, F.lit(1))
             grouped = grouped.join(dups, join_keys, "left").withColumn(
@@ -426,6 +427,34 @@ def evaluate_suite(df: DataFrame, suite: Suite, by=("batch_date",)) -> DataFrame
     return wide.select(*by, F.inline(F.array(*structs)))
 
 
+def name_broken_checks(df: DataFrame, suite: Suite, by=("batch_date",)) -> DataFrame:
+    """``df`` with ``broken_check``: the first check that fails in the row's group and counts the row as unexpected, else null.
+
+    The name is the check's number and kind.  A check that passes, if only because
+    ``mostly`` allows some unexpected rows, names none, nor does one without unexpected
+    rows.  Groups must have no null in ``by``.
+    """
+    by = list(by)
+    wide, checks = suite_results_wide(df, suite, by)
+    failed = F.array(*[~F.col(check["success"]) for check in checks]) if checks else F.array().cast("array<boolean>")
+    # one row per group, that is per batch
+    rows = df.join(F.broadcast(wide.select(*by, failed.alias("_failed"))), by)
+    broken = F.lit(None).cast("string")
+    for i, check in reversed(list(enumerate(checks))):
+        if check["crashed"]:
+            continue
+        compiled = compile_check(check["exp"], df.schema, f"_c{i}")
+        test = compiled.row_test
+        if compiled.unique_keys:
+            repeated = repeated_keys(df, by, compiled.unique_keys).withColumnRenamed("_k", f"_repeated{i}")
+            rows = rows.join(repeated, [*by, *compiled.unique_keys], "left")
+            test = F.col(f"_repeated{i}").isNotNull()
+        if test is not None:
+            name = f"{check['exp'].check_no}: {check['exp'].expectation_type}"
+            broken = F.when(F.get("_failed", F.lit(i)) & test, F.lit(name)).otherwise(broken)
+    return rows.withColumn("broken_check", broken).select(*df.columns, "broken_check")
+
+
 def summary_columns(suite: Suite, checks, rows: Column, prefix: str = "") -> dict:
     """Summary expressions over a wide row: success, counts, rate and messages in check order."""
     total = len(suite.expectations)

@@ -23,6 +23,12 @@ def suite(spark: SparkSession, base_dir: str, name: str) -> Suite:
     return get_suite(suites(spark, base_dir), name)
 
 
+def configured_suites(spark: SparkSession, base_dir: str) -> tuple:
+    """The critical and the warning suite."""
+    loaded = suites(spark, base_dir)
+    return get_suite(loaded, CRITICAL_SUITE), get_suite(loaded, WARNING_SUITE)
+
+
 def masking_ruleset(spark: SparkSession, base_dir: str, ruleset: str = "default") -> list:
     """The rules of one rule set in rule order; an unknown or empty rule set raises ``MaskingError``."""
     df = read_table(spark, base_dir, "masking_rules").filter(F.col("ruleset") == ruleset)

@@ -57,30 +57,43 @@ def ingest_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.completeness(api.page_outcomes(r), used, api.explode_used_pages(used))
 
 
-def load_sessions(spark: SparkSession, base_dir: str, staging_target: str, quarantine_target: str) -> DataFrame:
-    """Load every fetch session into staging; quarantine rejected records; return session metrics.
+def replace_sessions(rows: DataFrame, sessions: DataFrame, target: str) -> None:
+    """Replace what ``target`` holds of the loaded ``sessions`` by ``rows``, and leave other sessions alone.
 
-    The resolved pages are saved once (checkpointed), so the staging write,
-    the quarantine write and the metrics all reuse the same fetched pages.
-    Staging is partitioned by session and written with dynamic partition
-    overwrite, so reloading a session replaces only that session's batch.
+    Every session also leaves one row without an element, so that its earlier rows go
+    even when it has none now.  ``loaded_rows`` leaves those out.
     """
-    r = materialize(resolved(spark, base_dir).drop("body"))
+    (rows.unionByName(sessions, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*api.SESSION_KEY).parquet(target))
+
+
+def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that ``replace_sessions`` keeps in ``target``."""
+    return spark.read.parquet(target).filter("element_index is not null")
+
+
+def load_sessions(attempts: DataFrame, staging_target: str, quarantine_target: str) -> DataFrame:
+    """Load every fetch session of the request log into staging; quarantine rejected records; return session metrics.
+
+    The resolved pages are saved once, so the staging write, the quarantine write and
+    the metrics all reuse the same fetched pages.  Reloading a session replaces its rows
+    in both tables.
+    """
+    r = materialize(api.resolve_attempts(attempts).drop("body"))
+    sessions = r.select(*api.SESSION_KEY).distinct()
     outcomes = api.page_outcomes(r)
     conformed = materialize(api.conform_elements(api.explode_used_pages(api.used_pages(r))))
     accepted = conformed.filter("accepted").select(
         *RECORD_FIELDS, F.col("fetched_at").alias("ingested_at"), *api.PAGE_KEY, "element_index"
     )
-    (accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*api.SESSION_KEY).parquet(staging_target))
-    rejected = conformed.filter(~F.col("accepted")).select(*api.PAGE_KEY, "element_index", "reason", "raw_text", "fetched_at")
-    rejected.write.mode("append").parquet(quarantine_target)
+    replace_sessions(accepted, sessions, staging_target)
+    replace_sessions(conformed.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS), sessions, quarantine_target)
     return api.session_metrics(outcomes, conformed)
 
 
 def ingest_api_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the API responses into staging per fetch session, with per-session metrics."""
-    metrics = load_sessions(spark, base_dir, scratch_path(spark, "staging_api"), scratch_path(spark, "quarantine"))
+    metrics = load_sessions(attempts(spark, base_dir), scratch_path(spark, "staging_api"), scratch_path(spark, "quarantine"))
     return metrics.select(*api.SESSION_KEY, "pages_processed", "records_inserted", "errors")
 
 
@@ -112,3 +125,8 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("_first.page").alias("first_page"), F.col("_first.element_index").alias("first_element"),
         F.col("_first.raw_text").alias("example"),
     )
+
+
+def source_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields and JSON types the API sends, in how many records, and on which first and last day."""
+    return api.field_types(api.explode_used_pages(api.used_pages(resolved(spark, base_dir))))

@@ -52,12 +52,16 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return mon.approx_quantiles_per_batch(stg)
 
 
+def batch_anomalies(spark: SparkSession, base_dir: str, window: int = 14, threshold: float = 3.0) -> DataFrame:
+    """Batches whose volume, amounts or missing values stray from the batches before them."""
+    return mon.batch_anomalies(staged(spark, base_dir), window, threshold)
+
+
 def record_lineage(spark: SparkSession, base_dir: str, log_target: str | None = None) -> DataFrame:
     """The declared lineage graph for every run, appended to the lineage log in one write."""
     rows = mon.lineage_log_rows(runs(spark, base_dir))
-    target = log_target or scratch_path(spark, "lineage_log")
-    append_rows(rows, target)
-    return spark.read.parquet(target)
+    append_rows(rows, log_target or scratch_path(spark, "lineage_log"))
+    return rows
 
 
 # --------------------------------------------------------------------------
@@ -100,3 +104,20 @@ SELECT offset_seconds::BIGINT AS offset_seconds, lag::DOUBLE AS lag_hours,
        CASE WHEN lag IS NULL THEN 'MISSING' WHEN lag < 2 THEN 'FRESH' WHEN lag < 6 THEN 'STALE' ELSE 'MISSING' END
          AS status
 FROM f"""
+_NULL_SHARES_SQL = "".join(
+    f" UNION ALL SELECT batch_date, 'null_share:{c}', count(*) FILTER (WHERE {c} IS NULL)::DOUBLE / count(*) FROM staged_transactions GROUP BY batch_date"
+    for c in mon.PROFILED_COLUMNS)
+BATCH_ANOMALIES_SQL = f"""
+WITH m AS (
+  SELECT batch_date, 'row_count' AS metric, count(*)::DOUBLE AS value FROM staged_transactions GROUP BY batch_date
+  UNION ALL SELECT batch_date, 'mean_amount', sum(amount)::DOUBLE / nullif(count(amount), 0) FROM staged_transactions GROUP BY batch_date
+  UNION ALL SELECT batch_date, 'publishable_share', count(*) FILTER (WHERE status = 'COMPLETED' AND amount > 0 AND user_id IS NOT NULL)::DOUBLE / count(*)
+            FROM staged_transactions GROUP BY batch_date{_NULL_SHARES_SQL}),
+     n AS (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY batch_date) AS rn FROM m),
+     b AS (SELECT a.batch_date, a.metric, a.value, count(e.value) = 14 AND a.value IS NOT NULL AS complete, min(e.value) = max(e.value) AS equal,
+                  min(e.value) AS least, avg(e.value) AS mean, stddev_samp(e.value) AS sd
+           FROM n a LEFT JOIN n e ON e.metric = a.metric AND e.rn BETWEEN a.rn - 14 AND a.rn - 1 GROUP BY a.batch_date, a.metric, a.value)
+SELECT batch_date, metric, value, CASE WHEN complete THEN CASE WHEN equal THEN least ELSE mean END END AS baseline_mean,
+       CASE WHEN complete THEN CASE WHEN equal THEN 0 ELSE sd END END::DOUBLE AS baseline_sd,
+       CASE WHEN complete THEN CASE WHEN equal THEN value <> least ELSE abs(value - mean) > 3 * sd END END AS anomalous
+FROM b"""

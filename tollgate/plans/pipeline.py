@@ -37,15 +37,18 @@ from tollgate.operators import publish as pub
 from tollgate.operators import quality as q
 from tollgate.plans.models import build_models
 from tollgate.schemas import PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, STAGED_COLUMNS
-from tollgate.sources.tables import AppendOnlyTable, BucketedTable, append_rows, stage_batch
+from tollgate.sources.tables import AppendOnlyTable, BucketedTable, JdbcTable, append_rows, scan_table, stage_batch
 from tollgate.workspace import materialize, scratch_path
 
 
 @dataclass(frozen=True)
 class WapTables:
-    """Where one deployment keeps its tables (paths or JDBC URLs)."""
+    """Where one deployment keeps its tables: folders, catalog tables or, where only rows are added or replaced, a database."""
 
-    staging: str
+    staging: str | JdbcTable
+    fetched: str              # accepted API records, replaced per fetch session
+    refused: str              # refused API records, likewise
+    set_aside: str            # rows removed from blocked batches
     published: AppendOnlyTable | BucketedTable
     validation_log: str
     freshness_log: str
@@ -64,6 +67,9 @@ class WapTables:
             published = AppendOnlyTable.open(spark, f"{root}/prod/raw_transactions", PUBLISHED_SCHEMA, published_base)
         return cls(
             staging=f"{root}/audit/raw_transactions",
+            fetched=f"{root}/audit/fetched_records",
+            refused=f"{root}/audit/refused_records",
+            set_aside=f"{root}/audit/rows_set_aside",
             published=published,
             validation_log=f"{root}/audit/data_quality_validations",
             freshness_log=f"{root}/audit/data_freshness",
@@ -106,7 +112,7 @@ def run_daily(spark: SparkSession, batch: DataFrame, batch_date: dt.date, tables
     run_id = run_id or new_run_id()
     try:
         stage_batch(batch.select(*STAGED_COLUMNS), tables.staging)
-        staged = spark.read.parquet(tables.staging)
+        staged = scan_table(spark, tables.staging)
 
         verdict_df = materialize(q.audit_table(staged, critical, warning, by=()).withColumn("batch_date", F.lit(batch_date)))
         append_rows(q.validation_log_rows(verdict_df, critical.name, by=("batch_date",)), tables.validation_log, 1)
@@ -156,11 +162,11 @@ class Replay:
 
 
 def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite, warning: q.Suite,
-                rules: list, score: float = 1.0, key_buckets: int | None = None) -> Replay:
+                rules: list, score: float = 1.0, key_buckets: int | None = None, verdicts: DataFrame | None = None) -> Replay:
     """Plan a date-ordered replay of every batch of ``staged`` as a single computation.
 
     The gate needs only the null-key counts and the critical suite (warnings
-    never block), so the warning suite is not evaluated here.  The eligible
+    never block), so without given ``verdicts`` the warning suite is not evaluated here.  The eligible
     masked rows of passing batches are reduced to one row per key by a single
     grouped minimum over ``(batch_date, ingest_seq, ...)``: the earliest
     passing batch, and within it the lowest sequence, exactly as running the
@@ -171,7 +177,8 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
     number of partitions before the reduction, so the anti-join reads the
     existing keys in their bucket layout without shuffling them.
     """
-    verdicts = q.audit_table(staged, critical, q.Suite(warning.name, (), found=True))
+    if verdicts is None:
+        verdicts = q.audit_table(staged, critical, q.Suite(warning.name, (), found=True))
     as_of = batch_run_time()
     eligible = pub.filter_publishable(staged).withColumns(
         {"data_quality_score": F.lit(float(score)), "processed_at": as_of.cast("timestamp_ntz")}
@@ -188,14 +195,14 @@ def plan_replay(staged: DataFrame, existing_keys: DataFrame, critical: q.Suite,
 
 
 def replay_batches(spark: SparkSession, staged: DataFrame, published: AppendOnlyTable, critical: q.Suite,
-                   warning: q.Suite, rules: list) -> Replay:
+                   warning: q.Suite, rules: list, verdicts: DataFrame | None = None) -> Replay:
     """Replay every batch against the ``published`` table and append the result.
 
     The rows to append are checkpointed first: the plan reads the table it
     writes to.  Nothing is written when no key is new.
     """
     buckets = getattr(published, "buckets", None) if published.keys_partitioned else None
-    plan = plan_replay(staged, published.keys(spark), critical, warning, rules, key_buckets=buckets)
+    plan = plan_replay(staged, published.keys(spark), critical, warning, rules, key_buckets=buckets, verdicts=verdicts)
     assigned = materialize(plan.assigned, "replay_new_rows")
     published.append(assigned.select(*PUBLISHED_COLUMNS))
     return Replay(plan.verdicts, plan.candidates, assigned)

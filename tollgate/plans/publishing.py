@@ -12,6 +12,7 @@ from tollgate.functions.timestamps import ntz_literal
 from tollgate.operators import publish as pub
 from tollgate.plans.config import as_date, as_datetime, first_batch_date, masking_ruleset, run_time
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
+from tollgate.sources.api_log import json_object_doc, variant_type
 from tollgate.sources.tables import published, published_key_scan, read_table, staged, table_path
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0)
@@ -117,19 +118,20 @@ def masking_rules_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rules = read_table(spark, base_dir, "masking_rules")
     opts = F.coalesce(F.col("options"), F.lit("{}"))
-    is_object = F.regexp_like(opts, F.lit(r"^\s*\{")) & F.from_json(opts, "map<string,string>").isNotNull()
-    salt = F.get_json_object(opts, "$.salt")
-    salt_is_text = salt.isNotNull() & F.regexp_like(opts, F.lit(r'"salt"\s*:\s*"'))
-    unit = F.coalesce(F.get_json_object(opts, "$.unit"), F.lit("day"))
+    parsed = json_object_doc(opts)
+    option_type = lambda name: variant_type(F.variant_get(parsed, f"$.{name}", "variant"))
+    salt_is_text = F.coalesce(option_type("salt") == "STRING", F.lit(False))
+    known_unit = option_type("unit").isNull() | (
+        (option_type("unit") == "STRING") & F.variant_get(parsed, "$.unit", "string").isin(*m.TRUNCATE_UNITS))
     key_methods = F.create_map(*[x for k, v in m.KEY_METHODS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
     allowed_on_col = F.coalesce(key_methods[F.col("column_name")], F.array(*map(F.lit, m.METHODS)))
     problem = (
         F.when(~F.col("column_name").isin(*STAGED_COLUMNS), F.lit("unknown_column"))
         .when(~F.col("method").isin(*m.METHODS), F.lit("unknown_method"))
         .when(~F.array_contains(allowed_on_col, F.col("method")), F.lit("key_not_hashed"))
-        .when(~is_object, F.lit("bad_options"))
+        .when(parsed.isNull(), F.lit("bad_options"))
         .when((F.col("method") == m.HASH) & ~salt_is_text, F.lit("bad_options"))
-        .when((F.col("method") == m.TRUNCATE_TIME) & ~unit.isin(*m.TRUNCATE_UNITS), F.lit("bad_options"))
+        .when((F.col("method") == m.TRUNCATE_TIME) & ~known_unit, F.lit("bad_options"))
     )
     return rules.select("ruleset", "rule_no", problem.isNull().alias("valid"), problem.alias("problem"))
 

@@ -213,6 +213,40 @@ def conform_elements(elements: DataFrame) -> DataFrame:
     )
 
 
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def json_type(v: Column) -> Column:
+    """The type of a variant value as its JSON text shows it."""
+    t = variant_type(v)
+    known = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    return F.when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise(F.coalesce(known[t], F.lit("number")))
+
+
+def field_types(elements: DataFrame) -> DataFrame:
+    """Per top-level field and JSON type of the record objects: records with it, first and last day, and whether the loader reads it."""
+    fields = elements.filter("is_object").select("batch_date", F.explode(F.variant_get("_e", "$", "map<string,variant>")).alias("field", "_v"))
+    return fields.groupBy("field", json_type(F.col("_v")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch")
+    ).select("field", "json_type", F.col("field").isin(*RECORD_FIELDS).alias("mapped"), "records", "first_batch", "last_batch")
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """``records`` with their arrival position ``ingest_seq``: 1, 2, ... by day, shard, page and element.
+
+    Only the records of one page, the page counts of one day and the day totals are ever
+    sorted together, so no task sees all records.
+    """
+    pages = records.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = lambda window: F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = pages.groupBy("batch_date").agg(F.sum("_n").alias("_n")).select(
+        "batch_date", earlier(Window.orderBy("batch_date")).alias("_before_day"))
+    offsets = pages.select(*PAGE_KEY, earlier(Window.partitionBy("batch_date").orderBy("shard", "page")).alias("_before_page")).join(days, "batch_date")
+    within = F.row_number().over(Window.partitionBy(*PAGE_KEY).orderBy("element_index"))
+    return records.withColumn("_within", within).join(offsets, list(PAGE_KEY)).withColumn(
+        "ingest_seq", F.col("_before_day") + F.col("_before_page") + F.col("_within")).drop("_before_day", "_before_page", "_within")
+
+
 def session_metrics(outcomes: DataFrame, conformed: DataFrame, by=SESSION_KEY) -> DataFrame:
     """Per session: pages processed (failed included), accepted records, errors."""
     by = list(by)
@@ -265,7 +299,7 @@ def completeness(outcomes: DataFrame, used: DataFrame, elements: DataFrame) -> D
     meta_records = F.variant_get("_doc", "$.meta.total_records", "variant")
     both_ints = variant_type(meta_pages).isin(*INTEGER_TYPES) & variant_type(meta_records).isin(*INTEGER_TYPES)
     declared = used.filter(both_ints).groupBy(*SESSION_KEY).agg(
-        F.min_by(F.struct(meta_pages.cast("int").alias("p"), meta_records.cast("long").alias("r")), F.col("page")).alias("_d")
+        F.min_by(F.struct(F.try_variant_get("_doc", "$.meta.total_pages", "int").alias("p"), F.try_variant_get("_doc", "$.meta.total_records", "long").alias("r")), F.col("page")).alias("_d")
     ).select(*SESSION_KEY, F.col("_d.p").alias("declared_pages"), F.col("_d.r").alias("declared_records"))
     received = elements.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("received_elements"))
     sessions = outcomes.select(*SESSION_KEY, "page", "ok")

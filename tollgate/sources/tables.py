@@ -1,21 +1,21 @@
 """Reading and writing the engine's tables.
 
-Parquet is the default store; a JDBC URL or a catalog table name also work
-wherever a source is accepted.  Reads declare the columns they need so that
+Parquet folders are the default store; catalog table names and database tables
+(``JdbcTable``) work wherever a source or target is accepted.  Reads declare the columns they need so that
 Catalyst prunes the scan; writes go through Spark's batched writers.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
+from tollgate.workspace import materialize, path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -28,22 +28,51 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
-def scan_table(spark: SparkSession, source: str, columns=None, jdbc_options: dict | None = None) -> DataFrame:
-    """Read a whole table from a Parquet path, a JDBC URL or a catalog table name.
+@dataclass(frozen=True)
+class JdbcTable:
+    """A database table, reached through Spark's JDBC reader and writer.
 
-    For JDBC, pass ``partitionColumn``, ``lowerBound``, ``upperBound`` and
-    ``numPartitions`` in ``jdbc_options`` to read in parallel; without them
-    Spark reads through a single connection.
+    ``options`` go to Spark unchanged.  To read in parallel give ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions``; without them Spark reads
+    through a single connection.
     """
-    if source.startswith("jdbc:"):
-        df = spark.read.format("jdbc").options(url=source, **(jdbc_options or {})).load()
-    elif "/" in source or source.endswith(".parquet"):
+
+    url: str
+    table: str
+    options: dict = field(default_factory=dict)
+
+    def spark_options(self) -> dict:
+        return {**self.options, "url": self.url, "dbtable": self.table}
+
+
+def is_path(name: str) -> bool:
+    return "/" in name or name.endswith(".parquet")
+
+
+def scan_table(spark: SparkSession, source: str | JdbcTable, columns=None) -> DataFrame:
+    """Read a whole table from a Parquet path, a catalog table name or a database."""
+    if isinstance(source, JdbcTable):
+        df = spark.read.format("jdbc").options(**source.spark_options()).load()
+    elif is_path(source):
         df = spark.read.parquet(source)
     else:
         df = spark.table(source)
     return df.select(*columns) if columns else df
 
 
+def write_table(df: DataFrame, target: str | JdbcTable, mode: str) -> None:
+    """Write ``df`` to a Parquet path, a catalog table name or a database table.
+
+    Overwriting a database table empties it and keeps its definition.
+    """
+    if isinstance(target, JdbcTable):
+        df.write.format("jdbc").mode(mode).options(truncate="true", **target.spark_options()).save()
+    elif is_path(target):
+        df.write.mode(mode).parquet(target)
+    else:
+        df.write.format("parquet").mode(mode).saveAsTable(target)
+
+
 def published_key_scan(spark: SparkSession, source: str, key: str = "transaction_id", **kwargs) -> DataFrame:
     """Only the key column of the whole published table, for the duplicate guard."""
     return scan_table(spark, source, [key], **kwargs)
@@ -57,7 +86,7 @@ def published(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "published_transactions", PUBLISHED_COLUMNS)
 
 
-def stage_batch(df: DataFrame, target: str, ingested_at=None) -> None:
+def stage_batch(df: DataFrame, target: str | JdbcTable, ingested_at=None) -> None:
     """Replace the staging table at ``target`` with ``df``: overwrite, never append.
 
     When ``ingested_at`` is given and the batch has no load time yet, it is
@@ -65,13 +94,10 @@ def stage_batch(df: DataFrame, target: str, ingested_at=None) -> None:
     """
     if ingested_at is not None and "ingested_at" not in df.columns:
         df = df.withColumn("ingested_at", F.lit(ingested_at).cast("timestamp_ntz"))
-    if target.startswith("jdbc:"):
-        df.write.mode("overwrite").option("truncate", True).format("jdbc").option("url", target).save()
-    else:
-        df.write.mode("overwrite").parquet(target)
+    write_table(df, target, "overwrite")
 
 
-def append_rows(df: DataFrame, target: str, row_count: int | None = None) -> int:
+def append_rows(df: DataFrame, target: str | JdbcTable, row_count: int | None = None) -> int:
     """Append ``df`` to ``target``; write nothing at all when it has no rows.
 
     ``row_count`` may carry a count already taken (metrics are taken before the
@@ -81,10 +107,7 @@ def append_rows(df: DataFrame, target: str, row_count: int | None = None) -> int
     n = df.count() if row_count is None else row_count
     if n == 0:
         return 0
-    if target.startswith("jdbc:"):
-        df.write.mode("append").format("jdbc").option("url", target).save()
-    else:
-        df.write.mode("append").parquet(target)
+    write_table(df, target, "append")
     return n
 
 
@@ -93,39 +116,69 @@ class AppendOnlyTable:
     """A Parquet table stored as read-only base files plus one folder this engine appends to.
 
     The base is the table as it stood (for example an earlier snapshot); all
-    writes go to ``appends``, only ever in append mode.  Reading combines
-    both.  The append folder is created empty with the table's schema, so the
-    table is readable before the first append.
+    writes go to the append folder.  Reading combines both.  The folder is created
+    empty with the table's schema, so the table is readable before the first append.
+
+    ``replace`` writes the table's new content to a folder of the next ``generation``
+    and only then empties the one before, so a stop in between loses nothing.  From then on
+    the base is no longer read; its files belong to others and stay as they are.
     """
 
     base: tuple
-    appends: str
+    folder: str
+    generation: int = 0
     keys_partitioned = False
 
+    @property
+    def appends(self) -> str:
+        return self._folder_of(self.generation)
+
+    def _folder_of(self, generation: int) -> str:
+        return f"{self.folder}.{generation}" if generation else self.folder
+
+    @property
+    def erased(self) -> str:
+        """Where the keys of erased rows are listed."""
+        return f"{self.folder}.erased"
+
     @classmethod
-    def create(cls, spark: SparkSession, appends: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(appends)
-        return cls(tuple(base), appends)
+    def create(cls, spark: SparkSession, folder: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(folder)
+        return cls(tuple(base), folder)
 
     @classmethod
-    def open(cls, spark: SparkSession, appends: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
-        """The table whose append folder is ``appends``, creating the folder on first use."""
-        try:
-            spark.read.parquet(appends).schema
-        except AnalysisException:
-            return cls.create(spark, appends, schema, base)
-        return cls(tuple(base), appends)
+    def open(cls, spark: SparkSession, folder: str, schema: T.StructType, base=()) -> "AppendOnlyTable":
+        """The table kept in ``folder``, created on first use, in its latest complete generation."""
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            return cls.create(spark, folder, schema, base)
+        table = cls(tuple(base), folder)
+        while path_exists(spark, f"{table._folder_of(table.generation + 1)}/_SUCCESS"):
+            table = cls((), folder, table.generation + 1)
+        return table
 
     def read(self, spark: SparkSession, columns=None) -> DataFrame:
         df = spark.read.parquet(*self.base, self.appends)
         return df.select(*columns) if columns else df
 
     def keys(self, spark: SparkSession, key: str = "transaction_id") -> DataFrame:
-        return self.read(spark, [key])
+        """The keys that must not be published again: those in the table and those erased from it."""
+        keys = self.read(spark, [key])
+        return keys.union(spark.read.parquet(self.erased).select(key)) if path_exists(spark, self.erased) else keys
 
     def append(self, df: DataFrame, row_count: int | None = None) -> int:
         return append_rows(df, self.appends, row_count)
 
+    def replace(self, spark: SparkSession, rows: DataFrame) -> "AppendOnlyTable":
+        """Make ``rows`` the table's whole content; they may be computed from the table itself."""
+        following = replace(self, base=(), generation=self.generation + 1)
+        rows.write.mode("overwrite").parquet(following.appends)
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(self.appends)
+        return following
+
+    def forget(self, spark: SparkSession, keys: DataFrame) -> None:
+        """List ``keys`` as erased, so that no later diff takes them for new."""
+        append_rows(keys, self.erased)
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -158,10 +211,24 @@ class BucketedTable:
         return df.select(*columns) if columns else df
 
     def keys(self, spark: SparkSession, key: str | None = None) -> DataFrame:
-        return self.read(spark, [key or self.key])
+        """The keys that must not be published again.  Only a list of erased keys makes Spark shuffle the table's own."""
+        keys = self.read(spark, [key or self.key])
+        return keys.union(spark.table(self.erased)) if spark.catalog.tableExists(self.erased) else keys
 
     def append(self, df: DataFrame, row_count: int | None = None) -> int:
         n = df.count() if row_count is None else row_count
         if n:
             self._writer(df.select(*df.sparkSession.table(self.name).columns), "append").saveAsTable(self.name)
         return n
+
+    @property
+    def erased(self) -> str:
+        return f"{self.name}_erased"
+
+    def replace(self, spark: SparkSession, rows: DataFrame) -> "BucketedTable":
+        """Make ``rows`` the table's whole content; they may be computed from the table itself."""
+        self._writer(materialize(rows, "replacement"), "overwrite").saveAsTable(self.name)
+        return self
+
+    def forget(self, spark: SparkSession, keys: DataFrame) -> None:
+        append_rows(keys.select(self.key), self.erased)

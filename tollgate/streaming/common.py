@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,8 +67,9 @@ def read_epochs(spark: SparkSession, target: str, schema: T.StructType | None =
     """All epoch folders of a target, with the ``_epoch`` column; empty when nothing was written."""
     try:
         return spark.read.option("basePath", target).parquet(f"{target}/{EPOCH}=*")
-    except Exception:
-        if schema is None:
+    except AnalysisException as missing:
+        # a damaged or unreadable epoch must fail, or its keys would be emitted again
+        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())]))
 
