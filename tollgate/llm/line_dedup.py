@@ -9,7 +9,6 @@ the rest is verified exactly.
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,36 +21,22 @@ RUN_WORDS = 5
 BUCKETS = 1 << 16
 #: A run's rank: the binary logarithm of its bucket's count above its own hash.
 RANK_BITS = 56
-#: Candidate lines up to this number are broadcast (about 100 MB), more are joined by a shuffle.
-BROADCAST_LINES = 2_000_000
-NO_ID = -(1 << 63)
-#: A place is the ``doc_id``, 32 bits of row number and 31 bits of position, which is what a decimal can hold.
-MAX_ROWS = 1 << 32
 
 
-def numbered_rows(docs: DataFrame) -> DataFrame:
-    """``docs``, written, with its rows numbered from 0 in ``_row``."""
-    rows = with_row_keys(docs)
-    part, within = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = {r.part: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
-    before, total = [], 0
-    for number in range(max(counts, default=0) + 1):
-        before.append(f"{total}L")
-        total += counts.get(number, 0)
-    if total > MAX_ROWS:
-        raise ValueError(f"{total} documents are more than the {MAX_ROWS} whose lines can be told apart")
-    return rows.withColumn("_row", F.get(F.expr(f"array({','.join(before)})"), part.cast("int")) + within)
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """``line, place, content``: the first of every set of equal lines with words in ``rows(_row, doc_id, text)``.
 
+    ``line`` is a hash of the content.  ``place`` orders lines by ``doc_id`` (null first), row and position.
+    """
+    lines = rows.select(F.col("doc_id").isNotNull().alias("named"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"), "_row",
+                        F.posexplode(F.split("text", "\n")).alias("pos", "content")).where(F.trim("content") != "")
+    place = F.struct("named", "doc", "_row", "pos")
+    first = lines.groupBy(F.xxhash64("content").alias("line")).agg(F.min(F.struct(place.alias("place"), "content")).alias("first"))
+    return first.select("line", "first.place", "first.content")
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``place, line, words`` of every line with words in ``docs(_row, doc_id, text)``.
 
-    ``place`` is unique and orders lines by ``doc_id`` (null first), row and position.
-    """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "_row", F.posexplode(F.split("text", "\n")))
-    place = F.col("doc").cast("decimal(19,0)") * F.lit(Decimal(1 << 63)) + (F.shiftleft("_row", 31) + F.col("pos")).cast("decimal(19,0)")
-    return rows.where(F.trim("col") != "").select(place.cast("decimal(38,0)").alias("place"), F.array_remove(
-        F.split("col", " "), "").alias("words")).select("place", F.xxhash64("words").alias("line"), "words")
+def with_words(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("words", F.array_remove(F.split("content", " "), "")).drop("content")
 
 
 def with_runs(lines: DataFrame) -> DataFrame:
@@ -66,8 +51,8 @@ def with_runs(lines: DataFrame) -> DataFrame:
         "runs", F.array_distinct(F.transform("zipped", lambda run: F.xxhash64(run)))).drop("words", "hashes", "zipped")
 
 
-def prefix_runs(docs: DataFrame, similarity: float) -> DataFrame:
-    """``run, spread, line, place, size, at``: each line's rarest runs, enough for similar lines to share one.
+def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
+    """``run, spread, line, size, at``: each line's rarest runs, enough for similar lines to share one.
 
     ``run`` is a run's rank in the global order and ``at`` its position in the line's
     order.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
@@ -76,22 +61,28 @@ def prefix_runs(docs: DataFrame, similarity: float) -> DataFrame:
     # runs are counted row by row, which is much faster than building arrays of them
     places = F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0)))).alias("at")
     run = F.xxhash64(*[F.xxhash64(F.get("words", F.col("at") + i)) for i in range(RUN_WORDS)])
-    counts = lines_of(docs).select("words", places).groupBy(F.pmod(run, F.lit(BUCKETS)).alias("bucket")).count().collect()
-    lines = with_runs(lines_of(docs))
+    counts = with_words(lines).select("words", places).groupBy(F.pmod(run, F.lit(BUCKETS)).alias("bucket")).count().collect()
     levels = bytearray(BUCKETS)
     for row in counts:
         levels[row["bucket"]] = row["count"].bit_length()
     common = sorted(levels)[BUCKETS // 2] + 3
     level = lambda run: F.ascii(F.substring(F.lit(bytes(levels)), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, 1).cast("string"))
-    ranked = lines.withColumn("ranks", F.sort_array(F.transform("runs", lambda run: F.shiftleft(
+    ranked = with_runs(with_words(lines)).withColumn("ranks", F.sort_array(F.transform("runs", lambda run: F.shiftleft(
         level(run).cast("long"), RANK_BITS).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))))).select(
-        "place", "line", "ranks", F.size("ranks").alias("size"))
-    prefix = ranked.select("place", "line", "size", F.posexplode_outer(
+        "line", "ranks", F.size("ranks").alias("size"))
+    prefix = ranked.select("line", "size", F.posexplode_outer(
         F.slice("ranks", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
     above = F.greatest(F.shiftright("run", RANK_BITS).cast("int") - common, F.lit(0))
     return prefix.withColumn("spread", F.pow(F.lit(2), above).cast("long"))
 
 
+def shared_runs(lines: DataFrame, similarity: float) -> DataFrame:
+    """The prefix runs that several lines hold, with the lines' ``place``.  Most runs stand in one line only and match nothing."""
+    group = Window.partitionBy("run", F.pmod("line", "spread"))
+    several = prefix_runs(lines, similarity).withColumn("lines", F.count("*").over(group)).where("lines > 1 or spread > 1").drop("lines")
+    return materialize(materialize(several, "shared_runs").join(lines.select("line", "place"), "line"), "placed_runs")
+
+
 def _could_match(similarity: float) -> Column:
     """Length and positional filter for two lines that met on a run: ``size, at`` and ``other_size, other_at``."""
     overlap = F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9)
@@ -99,21 +90,20 @@ def _could_match(similarity: float) -> Column:
     return (F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9) & (reach >= overlap)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Of ``pairs(place, other)``, the distinct ``place`` whose Jaccard similarity with ``other`` is high enough."""
+def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Of ``pairs(line, other)``, the distinct ``line`` whose Jaccard similarity with ``other`` is high enough."""
     pairs = materialize(pairs.distinct(), "line_pairs")
-    places = materialize(pairs.select("place").union(pairs.select("other")).distinct(), "paired_lines")
-    wanted = F.broadcast(places) if places.count() <= BROADCAST_LINES else places
-    sets = materialize(with_runs(lines_of(docs).join(wanted, "place")), "run_sets")
-    both = pairs.join(sets, "place").join(sets.select(F.col("place").alias("other"), F.col("runs").alias("others")), "other")
+    paired = pairs.select("line").union(pairs.select("other")).distinct()
+    sets = materialize(with_runs(with_words(lines.select("line", "content").join(paired, "line", "left_semi"))), "run_sets")
+    both = pairs.join(sets, "line").join(sets.select(F.col("line").alias("other"), F.col("runs").alias("others")), "other")
     shared = F.size(F.array_intersect("runs", "others"))
-    return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("place").distinct()
+    return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("line").distinct()
 
 
-def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int = 8) -> DataFrame:
-    """The ``place`` of lines that are similar to an earlier line.
+def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int = 8) -> DataFrame:
+    """Those of the distinct ``lines`` that are similar to an earlier one.
 
-    Each one has an earlier line it matches, and no two of the other distinct lines match.
+    Each one has an earlier line it matches, and no two of the other lines match.
 
     In each round all lines that meet on a run are compared with the first of them
     only.  Those that match are done, so a large group of variants costs one
@@ -121,27 +111,27 @@ def near_repeats(docs: DataFrame, similarity: float = 0.8, pairs_per_row: int =
     round settles under a twentieth of the lines, all remaining pairs that pass the
     length and position filters are compared.
     """
-    undecided, found = prefix_runs(docs, similarity), []
+    undecided, found = shared_runs(lines, similarity), []
     while True:
-        group = Window.partitionBy("run", F.pmod("line", "spread")).orderBy("place", "line")
-        head = F.first(F.struct("line", "place", "size", "at")).over(group.rowsBetween(Window.unboundedPreceding, 0))
-        met = undecided.withColumn("head", head).select(
-            "*", F.col("head.line").alias("other_line"), F.col("head.place").alias("other"), F.col("head.size").alias("other_size"),
-            F.col("head.at").alias("other_at")).drop("head")
-        met = materialize(met.where("line != other_line or (spread > 1 and place = other)"), "met_lines")
-        pairs = met.where("line != other_line").where(_could_match(similarity)).groupBy("line", "other").agg(F.min("place").alias("place"))
-        found.append(materialize(_verified(docs, pairs.select("place", "other"), similarity), "near_repeats"))
-
-        rest = met.groupBy("run", "line", "size", "at").agg(F.min("place").alias("place")).join(found[-1], "place", "left_anti")
+        group = Window.partitionBy("run", F.pmod("line", "spread")).orderBy("place")
+        head = F.first(F.struct("line", "size", "at")).over(group.rowsBetween(Window.unboundedPreceding, 0))
+        met = undecided.withColumn("head", head).select("*", F.col("head.line").alias("other"), F.col("head.size").alias("other_size"),
+                                                        F.col("head.at").alias("other_at")).drop("head")
+        met = materialize(met.where("line != other or spread > 1"), "met_lines")
+        found.append(materialize(_verified(lines, met.where("line != other").where(_could_match(similarity)).select("line", "other"), similarity),
+                                 "near_repeats"))
+
+        rest = met.select("run", "line", "place", "size", "at").join(found[-1], "line", "left_anti")
         rest = materialize(rest.withColumn("spread", F.lit(1).cast("long")), "undecided_lines")
         rows, left = rest.groupBy("run").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first()
         if left and left > pairs_per_row * rows and found[-1].count() >= 0.05 * rest.select("line").distinct().count():
             undecided = rest
             continue
         if left:
-            others = rest.select("run", *[F.col(c).alias("other" + s) for c, s in (("place", ""), ("size", "_size"), ("at", "_at"))])
-            pairs = rest.join(others, "run").where("place > other").where(_could_match(similarity))
-            found.append(_verified(docs, pairs.select("place", "other"), similarity))
+            others = rest.select("run", F.col("line").alias("other"), F.col("place").alias("earlier"), F.col("size").alias("other_size"),
+                                 F.col("at").alias("other_at"))
+            pairs = rest.join(others, "run").where("place > earlier").where(_could_match(similarity))
+            found.append(_verified(lines, pairs.select("line", "other"), similarity))
         return reduce(DataFrame.union, found).distinct()
 
 
@@ -156,12 +146,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines are told apart by 64-bit hashes.
     """
-    rows = numbered_rows(docs)
-    firsts = lines_of(rows).groupBy("line").agg(F.min("place").alias("place"))
-    kept = firsts.join(near_repeats(rows, similarity), "place", "left_anti").select(
-        F.pmod("place", F.lit(Decimal(1 << 63))).cast("long").alias("place"))
-    kept = kept.groupBy(F.shiftright("place", 31).alias("_row")).agg(
-        F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("_kept"))
+    rows = with_row_keys(docs)
+    lines = materialize(distinct_lines(rows), "distinct_lines")
+    kept = lines.join(near_repeats(lines, similarity), "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(
+        F.collect_list("place.pos").alias("_kept"))
     names = [c for c in docs.columns if c != "removed_lines"]
     # split below the join: a column above it would be split again for every line it is asked for
     split = rows.select(*[c for c in names if c != "text"], "_row", F.split("text", "\n").alias("_lines"))
