@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tollgate.plans import monitoring, publishing
@@ -15,7 +16,7 @@ def test_damaged_stream_output_is_no_empty_output(spark, tmp_path):
     write_epoch(spark.createDataFrame([], PUBLISHED_SCHEMA), f"{tmp_path}/out", 0)
     (tmp_path / "out" / "_epoch=1").mkdir()
     (tmp_path / "out" / "_epoch=1" / "part-0.parquet").write_bytes(b"deliberately damaged for this test")
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="damaged|FAILED_READ_FILE|footer"):
         read_epochs(spark, f"{tmp_path}/out", PUBLISHED_SCHEMA).count()
 
 

@@ -64,7 +64,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     kept = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, kept)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
