@@ -42,13 +42,14 @@ def with_words(lines: DataFrame) -> DataFrame:
 def with_runs(lines: DataFrame) -> DataFrame:
     """Replace ``words`` by ``runs``, the hashes of a line's distinct runs; a line of fewer than five words is one run.
 
-    Zipping shifted arrays is several times faster than looking words up by position.
-    Each step is a column of its own, so that it is computed once.
+    Hashes of one word make those of two, these make those of four, and these and one
+    more word make runs of five.  Each step is a column of its own, so that it is computed once.
     """
-    count = F.greatest(F.size("hashes") - (RUN_WORDS - 1), F.lit(1))
-    return lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumn(
-        "zipped", F.arrays_zip(*[F.slice("hashes", i + 1, count) for i in range(RUN_WORDS)])).withColumn(
-        "runs", F.array_distinct(F.transform("zipped", lambda run: F.xxhash64(run)))).drop("words", "hashes", "zipped")
+    joined = lambda first, second, later: F.zip_with(
+        first, F.slice(second, later + 1, F.greatest(F.size(second), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    return lines.withColumn("one", F.transform("words", lambda word: F.xxhash64(word))).withColumn("two", joined("one", "one", 1)).withColumn(
+        "four", joined("two", "two", 2)).withColumn("five", joined("four", "one", 4)).withColumn("runs", F.array_distinct(
+            F.slice("five", 1, F.greatest(F.size("one") - (RUN_WORDS - 1), F.lit(1))))).drop("words", "one", "two", "four", "five")
 
 
 def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
@@ -66,9 +67,10 @@ def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
     for row in counts:
         levels[row["bucket"]] = row["count"].bit_length()
     common = sorted(levels)[BUCKETS // 2] + 3
-    level = lambda run: F.ascii(F.substring(F.lit(bytes(levels)), F.pmod(run, F.lit(BUCKETS)).cast("int") + 1, 1).cast("string"))
-    ranked = with_runs(with_words(lines)).withColumn("ranks", F.sort_array(F.transform("runs", lambda run: F.shiftleft(
-        level(run).cast("long"), RANK_BITS).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))))).select(
+    # a text that Spark turns into an array of longs once, when it plans the query
+    by_bucket = F.split(F.lit(",".join(str(level << RANK_BITS) for level in levels)), ",").cast("array<long>")
+    rank = lambda run: F.get(by_bucket, run.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))
+    ranked = with_runs(with_words(lines)).withColumn("ranks", F.sort_array(F.transform("runs", rank))).select(
         "line", "ranks", F.size("ranks").alias("size"))
     prefix = ranked.select("line", "size", F.posexplode_outer(
         F.slice("ranks", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
