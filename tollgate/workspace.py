@@ -57,7 +57,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     to).  The plan runs once; the result is read back columnar, so later
     readers prune columns and push filters down, and a lost executor only
     costs re-reading files, not recomputing the plan.  The plan's shuffle files
-    are deleted at once, the table when the Spark application ends.
+    are deleted at once, the table by ``discard`` or when the Spark application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
@@ -69,7 +69,17 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP, kept)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.written_to = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(table.written_to)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_row_keys(df: DataFrame, name: str = "keyed_rows") -> DataFrame:
