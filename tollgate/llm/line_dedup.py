@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.workspace import materialize, with_row_keys
+from tollgate.workspace import discard, materialize, with_row_keys
 
 RUN_WORDS = 5
 #: Hash buckets in which runs are counted to order them by rarity.
@@ -82,7 +82,10 @@ def shared_runs(lines: DataFrame, similarity: float) -> DataFrame:
     """The prefix runs that several lines hold, with the lines' ``place``.  Most runs stand in one line only and match nothing."""
     group = Window.partitionBy("run", F.pmod("line", "spread"))
     several = prefix_runs(lines, similarity).withColumn("lines", F.count("*").over(group)).where("lines > 1 or spread > 1").drop("lines")
-    return materialize(materialize(several, "shared_runs").join(lines.select("line", "place"), "line"), "placed_runs")
+    several = materialize(several, "shared_runs")
+    placed = materialize(several.join(lines.select("line", "place"), "line"), "placed_runs")
+    discard(several)
+    return placed
 
 
 def _could_match(similarity: float) -> Column:
@@ -93,13 +96,19 @@ def _could_match(similarity: float) -> Column:
 
 
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Of ``pairs(line, other)``, the distinct ``line`` whose Jaccard similarity with ``other`` is high enough."""
+    """Of ``pairs(line, other)``, the distinct ``line`` whose Jaccard similarity with ``other`` is high enough.
+
+    The paired lines are written first: Spark then knows their size, and sends them to the texts if they are few.
+    """
     pairs = materialize(pairs.distinct(), "line_pairs")
-    paired = pairs.select("line").union(pairs.select("other")).distinct()
+    paired = materialize(pairs.select("line").union(pairs.select("other")).distinct(), "paired_lines")
     sets = materialize(with_runs(with_words(lines.select("line", "content").join(paired, "line", "left_semi"))), "run_sets")
     both = pairs.join(sets, "line").join(sets.select(F.col("line").alias("other"), F.col("runs").alias("others")), "other")
     shared = F.size(F.array_intersect("runs", "others"))
-    return both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9).select("line").distinct()
+    similar = both.where(shared >= (F.size("runs") + F.size("others") - shared) * similarity - 1e-9)
+    similar = materialize(similar.select("line").distinct(), "near_repeats")
+    discard(pairs, paired, sets)
+    return similar
 
 
 def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int = 8) -> DataFrame:
@@ -120,11 +129,12 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
         met = undecided.withColumn("head", head).select("*", F.col("head.line").alias("other"), F.col("head.size").alias("other_size"),
                                                         F.col("head.at").alias("other_at")).drop("head")
         met = materialize(met.where("line != other or spread > 1"), "met_lines")
-        found.append(materialize(_verified(lines, met.where("line != other").where(_could_match(similarity)).select("line", "other"), similarity),
-                                 "near_repeats"))
+        discard(undecided)
+        found.append(_verified(lines, met.where("line != other").where(_could_match(similarity)).select("line", "other"), similarity))
 
         rest = met.select("run", "line", "place", "size", "at").join(found[-1], "line", "left_anti")
         rest = materialize(rest.withColumn("spread", F.lit(1).cast("long")), "undecided_lines")
+        discard(met)
         rows, left = rest.groupBy("run").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first()
         if left and left > pairs_per_row * rows and found[-1].count() >= 0.05 * rest.select("line").distinct().count():
             undecided = rest
@@ -134,6 +144,7 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
                                  F.col("at").alias("other_at"))
             pairs = rest.join(others, "run").where("place > earlier").where(_could_match(similarity))
             found.append(_verified(lines, pairs.select("line", "other"), similarity))
+        discard(rest)
         return reduce(DataFrame.union, found).distinct()
 
 
@@ -152,6 +163,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = materialize(distinct_lines(rows), "distinct_lines")
     kept = lines.join(near_repeats(lines, similarity), "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(
         F.collect_list("place.pos").alias("_kept"))
+    kept = materialize(kept, "kept_lines")
+    discard(lines)
     names = [c for c in docs.columns if c != "removed_lines"]
     # split below the join: a column above it would be split again for every line it is asked for
     split = rows.select(*[c for c in names if c != "text"], "_row", F.split("text", "\n").alias("_lines"))
