@@ -78,3 +78,18 @@ def test_rows_without_an_id_of_their_own_keep_their_own_lines(spark):
         assert len(left) == 8 and all(sum(matches(line, other) for other in left) == 1 for line in left)
         assert set(left) - {near} >= set(lines[1:])
         assert got.count() == len(texts)
+
+
+def test_lines_at_the_edge_of_similarity(spark):
+    """Lines that differ by just enough words at either end, among many that share a few runs with them."""
+    words = [f"w{i}" for i in range(84)]
+    texts, shared = [], words[20:29]
+    for cut in range(0, 24, 2):
+        texts.append(" ".join(words[cut:]))
+        texts.append(" ".join(words[:84 - cut] + [f"end{cut}"]))
+    texts += [f"{sentence(i, 12)} {' '.join(shared)} {sentence(100 + i, 12)}" for i in range(80)]
+    left = [line for r in dedup_lines(documents(spark, list(enumerate(texts)))).collect() for line in r.text.split("\n") if line]
+    for line in texts:
+        assert line in left or any(matches(line, other) for other in texts[:texts.index(line)])
+    assert not any(matches(a, b) for n, a in enumerate(left) for b in left[:n])
+    assert len(left) < len(texts)

@@ -52,11 +52,15 @@ def with_runs(lines: DataFrame) -> DataFrame:
             F.slice("five", 1, F.greatest(F.size("one") - (RUN_WORDS - 1), F.lit(1))))).drop("words", "one", "two", "four", "five")
 
 
+def _prefix_size(size: str, similarity: float) -> Column:
+    return F.col(size) - F.ceil(F.col(size) * similarity - 1e-9).cast("int") + 1
+
+
 def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
-    """``run, spread, line, size, at``: each line's rarest runs, enough for similar lines to share one.
+    """``run, spread, line, size, end, at``: each line's rarest runs, enough for similar lines to share one.
 
-    ``run`` is a run's rank in the global order and ``at`` its position in the line's
-    order.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
+    ``run`` is a run's rank in the global order, ``at`` its position in the line's
+    order and ``end`` the upper half of the rank of the last run given.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
     outgrows a common bucket by much.
     """
     # runs are counted row by row, which is much faster than building arrays of them
@@ -72,8 +76,11 @@ def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
     rank = lambda run: F.get(by_bucket, run.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))
     ranked = with_runs(with_words(lines)).withColumn("ranks", F.sort_array(F.transform("runs", rank))).select(
         "line", "ranks", F.size("ranks").alias("size"))
-    prefix = ranked.select("line", "size", F.posexplode_outer(
-        F.slice("ranks", 1, F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)).alias("at", "run"))
+    # the end is taken before the runs become rows, which would each carry the whole array otherwise; the plain form of
+    # posexplode would first filter out empty arrays, for which Spark computes them twice
+    first = F.slice("ranks", 1, _prefix_size("size", similarity))
+    end = F.shiftright(F.get("ranks", _prefix_size("size", similarity) - 1), 32).cast("int")
+    prefix = ranked.select("line", "size", end.alias("end"), first.alias("ranks")).select("line", "size", "end", F.posexplode_outer("ranks").alias("at", "run"))
     above = F.greatest(F.shiftright("run", RANK_BITS).cast("int") - common, F.lit(0))
     return prefix.withColumn("spread", F.pow(F.lit(2), above).cast("long"))
 
@@ -88,11 +95,29 @@ def shared_runs(lines: DataFrame, similarity: float) -> DataFrame:
     return placed
 
 
+def _needed_overlap(similarity: float) -> Column:
+    """The runs that lines of ``size`` and ``other_size`` runs must share."""
+    return F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9)
+
+
+def _share_enough(met: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``line, other`` that meet on enough runs, from one row per run they meet on.
+
+    The prefix that ends earlier in the global order lies within the other's reach: those of
+    its runs on which the pair does not meet are missing from the other line.
+    """
+    columns = ["size", "end", "other_size", "other_end"]
+    pairs = met.groupBy("line", "other", *columns).agg(F.count("*").alias("shared"))
+    spare = lambda size: F.col(size) - _needed_overlap(similarity)
+    enough = lambda size: _prefix_size(size, similarity) - F.col("shared") <= spare(size)
+    return pairs.where(F.when(F.col("end") < F.col("other_end"), enough("size")).when(
+        F.col("end") > F.col("other_end"), enough("other_size")).otherwise(enough("size") | enough("other_size"))).select("line", "other")
+
+
 def _could_match(similarity: float) -> Column:
     """Length and positional filter for two lines that met on a run: ``size, at`` and ``other_size, other_at``."""
-    overlap = F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9)
     reach = F.least(F.col("at"), F.col("other_at")) + F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    return (F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9) & (reach >= overlap)
+    return (F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9) & (reach >= _needed_overlap(similarity))
 
 
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -132,7 +157,7 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
         discard(undecided)
         found.append(_verified(lines, met.where("line != other").where(_could_match(similarity)).select("line", "other"), similarity))
 
-        rest = met.select("run", "line", "place", "size", "at").join(found[-1], "line", "left_anti")
+        rest = met.select("run", "line", "place", "size", "end", "at").join(found[-1], "line", "left_anti")
         rest = materialize(rest.withColumn("spread", F.lit(1).cast("long")), "undecided_lines")
         discard(met)
         rows, left = rest.groupBy("run").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first()
@@ -141,9 +166,10 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
             continue
         if left:
             others = rest.select("run", F.col("line").alias("other"), F.col("place").alias("earlier"), F.col("size").alias("other_size"),
-                                 F.col("at").alias("other_at"))
+                                 F.col("end").alias("other_end"), F.col("at").alias("other_at"))
+            # a pair that met on a run in which one of them was first has been compared: only its other runs are counted here
             pairs = rest.join(others, "run").where("place > earlier").where(_could_match(similarity))
-            found.append(_verified(lines, pairs.select("line", "other"), similarity))
+            found.append(_verified(lines, _share_enough(pairs, similarity), similarity))
         discard(rest)
         return reduce(DataFrame.union, found).distinct()
 
