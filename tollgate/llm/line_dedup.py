@@ -21,6 +21,8 @@ RUN_WORDS = 5
 BUCKETS = 1 << 16
 #: A run's rank: the binary logarithm of its bucket's count above its own hash.
 RANK_BITS = 56
+#: Longs that make up a line's sketch.
+SKETCH_PARTS = 4
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
@@ -57,10 +59,10 @@ def _prefix_size(size: str, similarity: float) -> Column:
 
 
 def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
-    """``run, spread, line, size, end, at``: each line's rarest runs, enough for similar lines to share one.
+    """``run, spread, line, size, at``: each line's rarest runs, enough for similar lines to share one.
 
-    ``run`` is a run's rank in the global order, ``at`` its position in the line's
-    order and ``end`` the upper half of the rank of the last run given.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
+    ``run`` is a run's rank in the global order and ``at`` its position in the line's
+    order.  The lines of a very frequent run are dealt to ``spread`` groups, so that none
     outgrows a common bucket by much.
     """
     # runs are counted row by row, which is much faster than building arrays of them
@@ -76,11 +78,10 @@ def prefix_runs(lines: DataFrame, similarity: float) -> DataFrame:
     rank = lambda run: F.get(by_bucket, run.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")).bitwiseOR(F.shiftrightunsigned(run, 64 - RANK_BITS))
     ranked = with_runs(with_words(lines)).withColumn("ranks", F.sort_array(F.transform("runs", rank))).select(
         "line", "ranks", F.size("ranks").alias("size"))
-    # the end is taken before the runs become rows, which would each carry the whole array otherwise; the plain form of
+    # cut before the runs become rows, which would each carry the whole array otherwise; the plain form of
     # posexplode would first filter out empty arrays, for which Spark computes them twice
-    first = F.slice("ranks", 1, _prefix_size("size", similarity))
-    end = F.shiftright(F.get("ranks", _prefix_size("size", similarity) - 1), 32).cast("int")
-    prefix = ranked.select("line", "size", end.alias("end"), first.alias("ranks")).select("line", "size", "end", F.posexplode_outer("ranks").alias("at", "run"))
+    first = ranked.select("line", "size", F.slice("ranks", 1, _prefix_size("size", similarity)).alias("ranks"))
+    prefix = first.select("line", "size", F.posexplode_outer("ranks").alias("at", "run"))
     above = F.greatest(F.shiftright("run", RANK_BITS).cast("int") - common, F.lit(0))
     return prefix.withColumn("spread", F.pow(F.lit(2), above).cast("long"))
 
@@ -100,24 +101,33 @@ def _needed_overlap(similarity: float) -> Column:
     return F.ceil((F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-9)
 
 
-def _share_enough(met: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``line, other`` that meet on enough runs, from one row per run they meet on.
+def _could_match(similarity: float) -> Column:
+    """Length and positional filter for lines whose first shared run is this one: ``size, at`` and ``other_size, other_at``."""
+    reach = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    return (F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9) & (reach >= _needed_overlap(similarity))
+
+
+def _early(similarity: float) -> Column:
+    """Whether few enough rarer runs come before this one.  Of two similar lines' places of their first shared run, one at least is early."""
+    return F.col("at") <= F.col("size") * ((1 - similarity) / (1 + similarity)) + 1e-9
 
-    The prefix that ends earlier in the global order lies within the other's reach: those of
-    its runs on which the pair does not meet are missing from the other line.
+
+def sketches(lines: DataFrame) -> DataFrame:
+    """``line, sketch`` for ``lines(line, content)``: 256 bits, each telling whether an odd number of the line's runs fall on it.
+
+    Two lines' sketches differ in no more bits than the lines have runs that the other lacks.
     """
-    columns = ["size", "end", "other_size", "other_end"]
-    pairs = met.groupBy("line", "other", *columns).agg(F.count("*").alias("shared"))
-    spare = lambda size: F.col(size) - _needed_overlap(similarity)
-    enough = lambda size: _prefix_size(size, similarity) - F.col("shared") <= spare(size)
-    return pairs.where(F.when(F.col("end") < F.col("other_end"), enough("size")).when(
-        F.col("end") > F.col("other_end"), enough("other_size")).otherwise(enough("size") | enough("other_size"))).select("line", "other")
+    runs = with_runs(with_words(lines.select("line", "content"))).select("line", F.explode_outer("runs").alias("run"))
+    odd = lambda part: F.bit_xor(F.expr(f"if((run >> 6 & {SKETCH_PARTS - 1}) = {part}, shiftleft(1L, cast(run & 63 as int)), 0L)"))
+    return runs.groupBy("line").agg(*[odd(part).alias(f"part{part}") for part in range(SKETCH_PARTS)]).select(
+        "line", F.struct(*[f"part{part}" for part in range(SKETCH_PARTS)]).alias("sketch"))
 
 
-def _could_match(similarity: float) -> Column:
-    """Length and positional filter for two lines that met on a run: ``size, at`` and ``other_size, other_at``."""
-    reach = F.least(F.col("at"), F.col("other_at")) + F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    return (F.least("size", "other_size") >= F.greatest("size", "other_size") * similarity - 1e-9) & (reach >= _needed_overlap(similarity))
+def _few_differences(similarity: float) -> Column:
+    """Whether ``sketch`` and ``other_sketch`` allow the lines to share enough runs."""
+    bits = reduce(Column.__add__, [F.bit_count(F.col(f"sketch.part{part}").bitwiseXOR(F.col(f"other_sketch.part{part}")))
+                                   for part in range(SKETCH_PARTS)])
+    return bits <= F.col("size") + F.col("other_size") - 2 * _needed_overlap(similarity)
 
 
 def _verified(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -157,7 +167,7 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
         discard(undecided)
         found.append(_verified(lines, met.where("line != other").where(_could_match(similarity)).select("line", "other"), similarity))
 
-        rest = met.select("run", "line", "place", "size", "end", "at").join(found[-1], "line", "left_anti")
+        rest = met.select("run", "line", "place", "size", "at").join(found[-1], "line", "left_anti")
         rest = materialize(rest.withColumn("spread", F.lit(1).cast("long")), "undecided_lines")
         discard(met)
         rows, left = rest.groupBy("run").count().agg(F.sum("count"), F.sum(F.expr("count * (count - 1) div 2"))).first()
@@ -165,11 +175,16 @@ def near_repeats(lines: DataFrame, similarity: float = 0.8, pairs_per_row: int =
             undecided = rest
             continue
         if left:
-            others = rest.select("run", F.col("line").alias("other"), F.col("place").alias("earlier"), F.col("size").alias("other_size"),
-                                 F.col("end").alias("other_end"), F.col("at").alias("other_at"))
-            # a pair that met on a run in which one of them was first has been compared: only its other runs are counted here
-            pairs = rest.join(others, "run").where("place > earlier").where(_could_match(similarity))
-            found.append(_verified(lines, _share_enough(pairs, similarity), similarity))
+            # lines that share a common passage meet here in numbers: their sketches tell within the join which pairs can't match
+            sketched = sketches(lines.join(rest.select("line").distinct(), "line", "left_semi"))
+            marked = materialize(rest.drop("spread").join(sketched, "line").withColumn("early", _early(similarity)), "sketched_lines")
+            others = marked.where("early").select("run", *[F.col(c).alias(f"other_{c}") for c in ("line", "place", "size", "at", "sketch")])
+            pairs = marked.join(others, "run").where(_could_match(similarity) & _few_differences(similarity)).where(
+                "line != other_line and (not early or place > other_place)")
+            later = F.col("place") > F.col("other_place")
+            found.append(_verified(lines, pairs.select(F.when(later, F.col("line")).otherwise(F.col("other_line")).alias("line"),
+                                                       F.when(later, F.col("other_line")).otherwise(F.col("line")).alias("other")), similarity))
+            discard(marked)
         discard(rest)
         return reduce(DataFrame.union, found).distinct()
 
