@@ -31,3 +31,12 @@ def test_a_leak_drops_only_its_own_row(spark):
     docs = documents(spark, [(None, item), (None, clean[0]), (5, item), (5, clean[1])])
     kept = drop_leaks(docs, spark.createDataFrame([(10, item)], "item_id long, text string"))
     assert sorted(r.text for r in kept.collect()) == sorted(clean)
+
+
+def test_short_items_are_found_whole(spark):
+    items = {n: sentence(50 + n, n).split() for n in range(1, 9)}
+    texts = [(n, f"{sentence(90, 20)} {' '.join(item)}, {sentence(91, 20)}") for n, item in items.items()]
+    texts += [(10 + n, f"{sentence(90, 20)} {' '.join(item[:-1])} other {sentence(91, 20)}") for n, item in items.items() if n < 8]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.score) for r in leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(n, n, n) for n in range(4, 9)}

@@ -15,7 +15,9 @@ from tollgate.workspace import materialize, with_row_keys
 
 #: Each mask hashes the words under 1 and ignores those under 0.
 MASKS = ("11011011", "1110000111", "101101011")
-#: Benchmark seeds that one pass over the texts looks up; they are broadcast (about 100 MB).
+#: Items of fewer words say too little to be called a leak.
+LEAST_WORDS = 4
+#: Benchmark seeds that one pass over the texts looks up; they are broadcast, each as three numbers.
 SEEDS_PER_PASS = 1_000_000
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -31,8 +33,8 @@ def words(text: Column) -> Column:
 def seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """Explode ``rows`` with a ``words`` array into a row per place ``at`` (from 0) and mask, with its hash ``seed``."""
     at = F.col("at")
-    hashes = [F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *[
-        F.get("words", at + i) for i, on in enumerate(mask) if on == "1"])) for number, mask in enumerate(masks)]
+    hashes = [F.when(at + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *[
+        F.get("words", at + i) for i, on in enumerate(mask) if on == "1"])) for mask in masks]
     last = F.size("words") - min(map(len, masks))
     return rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))).withColumn(
         "seed", F.explode(F.array(*hashes))).where("seed is not null")
@@ -57,21 +59,29 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 12, mismatch
     ``score`` is the number of matching words of the best common stretch, less
     ``mismatch`` for each replaced word in it.  It must reach ``least_score``, or 0.8
     of the item's words if that is less.  Items with fewer words than the shortest
-    mask are too short to tell from chance and are never found.  Null texts hold
-    nothing.  A repeated ``doc_id`` or ``item_id`` is reported once, with its best score.
+    mask are found where they stand whole, and not at all if they have fewer than
+    ``LEAST_WORDS``.  Null texts hold nothing.  A repeated ``doc_id`` or ``item_id`` is reported once, with its best score.
 
     The texts are streamed past the benchmark's seeds and never shuffled.  A benchmark
     of more than ``seeds_per_pass`` seeds is looked up in several passes.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("words"))
-    known = materialize(seeds(items, masks).select("seed", "item_id", F.col("words").alias("item"), F.col("at").alias("item_at")), "seeds")
+    items = with_row_keys(benchmark.select("item_id", words(F.col("text")).alias("item")), "items")
+    shortest = min(map(len, masks))
+    sizes = items.where((F.size("item") >= LEAST_WORDS) & (F.size("item") < shortest)).select(F.size("item").alias("n")).distinct().collect()
+    whole = tuple("1" * r.n for r in sizes)  # at most one length for each below the shortest mask's
+    own = items.select("_row", F.col("item").alias("words"))
+    known = seeds(own, masks)
+    for mask in whole:
+        known = known.union(seeds(own.where(F.size("words") == len(mask)), (mask,)))
+    known = materialize(known.select("seed", "_row", F.col("at").alias("item_at")), "seeds")
     passes = max(1, -(-known.count() // seeds_per_pass))
-    texts = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), masks)
+    texts = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), masks + whole)
+    enough = F.least(F.lit(least_score), F.ceil(F.size("item") * 0.8))
     found = None
     for number in range(passes):
-        part = known.where(F.pmod(F.xxhash64("item", "item_at"), F.lit(passes)) == number)
-        enough = F.least(F.lit(least_score), F.ceil(F.size("item") * 0.8))
-        hits = texts.join(F.broadcast(part), "seed").select("doc_id", "item_id", enough.alias("enough"), overlap(
+        part = known.where(F.pmod(F.xxhash64("_row", "item_at"), F.lit(passes)) == number)
+        # the items' words join after the hit; Spark broadcasts them only if the written table is small
+        hits = texts.join(F.broadcast(part), "seed").join(items, "_row").select("doc_id", "item_id", enough.alias("enough"), overlap(
             F.col("words"), F.col("item"), F.col("at") - F.col("item_at"), mismatch).alias("score"))
         found = hits if found is None else found.union(hits)
     # filtered only here: inside the join, the scoring would keep it out of generated code
