@@ -62,3 +62,12 @@ def test_odd_rows(spark):
     assert got[1][3] == got[2][3] == 0
     assert mix_sources(documents(spark, [])).count() == 0
     assert [len(r.places) for r in mix_sources(documents(spark, [(1, "", "a")])).collect()] == [0]
+
+
+def test_clashing_columns_come_back_unchanged(spark):
+    names = ["number", "name", "shards", "order", "block", "blocks", "rounds", "rest", "whole", "chosen", "_source"]
+    docs = documents(spark, corpus()[:300])
+    mixed = mix_sources(docs.select("*", *[F.lit(f"own {n}").alias(n) for n in names]), block_words=2000)
+    rows, plain = mixed.collect(), mix_sources(docs, block_words=2000).collect()
+    assert len(rows) == 300 and all(r[n] == f"own {n}" for r in rows for n in names)
+    assert {r.doc_id: r.places for r in rows} == {r.doc_id: r.places for r in plain}

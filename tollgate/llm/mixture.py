@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, block_words: int = 1_000_000, shard_words: int
                 weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """Say for every row of ``docs`` how often and where the mixture takes it.
 
-    Adds ``size`` (words), ``source_size``, ``target`` (words the mixture should take
+    Adds, or replaces if they exist, ``size`` (words), ``source_size``, ``target`` (words the mixture should take
     from the source) and ``places``: an array of ``shard, position``, one for each time
     the document is taken, where sorting a shard by ``position`` shuffles it.  Sources
     weigh ``weights``, repeated, in code point order with null last.  A source below
@@ -79,10 +79,10 @@ def mix_sources(docs: DataFrame, block_words: int = 1_000_000, shard_words: int
     size are taken alike.  Documents without words are never taken.
     """
     spark = docs.sparkSession
-    if clash := {"size", "source_size", "target", "places"} & set(docs.columns):
-        docs = docs.drop(*clash)
-    order = F.xxhash64("doc_id", "_source", "size", F.lit(seed))
-    keyed = docs.withColumn("_source", F.col("source")).withColumn("size", word_count(F.col("text")))
+    docs = docs.drop("size", "source_size", "target", "places")
+    # the given columns travel in a struct of their own, so that none clashes with a column used here
+    order = F.xxhash64("_doc.doc_id", "_source", "size", F.lit(seed))
+    keyed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("source").alias("_source"), word_count(F.col("text")).alias("size"))
     sizes = materialize(keyed.select("_source", "size", order.alias("order")), "sizes")
     sources = sizes.groupBy("_source").agg(F.sum("size").alias("words")).orderBy(F.col("_source").asc_nulls_last()).collect()
     if not sources:
@@ -131,9 +131,9 @@ def mix_sources(docs: DataFrame, block_words: int = 1_000_000, shard_words: int
         (turn["round"] < F.col("rounds")) | F.coalesce("whole", F.lit(False)) | F.coalesce(
             F.array_contains("chosen", F.col("order")), F.lit(False)))),
         lambda turn: F.struct(turn["shard"].alias("shard"), F.xxhash64("order", turn["round"]).alias("position")))
-    return in_blocks(keyed.withColumn("order", order)).join(table, ["number", "block"], "left").select(
-        *docs.columns, "size", "source_size", "target",
-        F.coalesce(places, F.array().cast("array<struct<shard:int,position:bigint>>")).alias("places"))
+    return in_blocks(keyed.withColumn("order", order)).join(table, ["number", "block"], "left").withColumn(
+        "places", F.coalesce(places, F.array().cast("array<struct<shard:int,position:bigint>>"))).select(
+        "_doc.*", "size", "source_size", "target", "places")
 
 
 def write_order(mixed: DataFrame) -> DataFrame:
