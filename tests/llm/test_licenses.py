@@ -35,6 +35,12 @@ def test_every_template_accepts_its_own_wording():
         assert accepts(template, shortest), label
 
 
+def test_the_third_clause_tells_the_bsd_licenses_apart():
+    two, three = (re.sub(r"<<(begin|end)Optional>>", "", TEMPLATES[f"BSD-{n}-Clause"]).replace("<<var>>", "the holder") for n in (2, 3))
+    found = lambda text: [n for n in (2, 3) if Automaton.compile(TEMPLATES[f"BSD-{n}-Clause"]).longest(words_of(text.encode()), 0)]
+    assert found(two) == [2] and found(three + " THIS SOFTWARE IS PROVIDED BY the holder AS IS") == [3]
+
+
 def test_phrase_places_against_plain_search(spark):
     """Made-up texts of licence words in random order."""
     pick = random.Random(4)

@@ -36,7 +36,22 @@ PHRASES = {
 
 #: Notices and licence texts, each under its SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": "licensed under the GNU Affero General Public License<<beginOptional>> as published by the Free Software "
+                "Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3",
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0<<beginOptional>> (the "License")<<endOptional>>',
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                    "following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code must retain the "
+                    "above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2. <<endOptional>>"
+                    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                    "following disclaimer in the documentation and/or other materials provided with the distribution. "
+                    "THIS SOFTWARE IS PROVIDED BY <<var>> AS IS",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                    "following conditions are met: <<beginOptional>>1. <<endOptional>>Redistributions of source code must retain the "
+                    "above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2. <<endOptional>>"
+                    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                    "following disclaimer in the documentation and/or other materials provided with the distribution. "
+                    "<<beginOptional>>3. <<endOptional>>Neither the name of <<var>> nor the names of its contributors may be used to "
+                    "endorse or promote products derived from this software without specific prior written permission.",
     "CC-BY-4.0": "Licensed under <<beginOptional>>a Creative Commons Attribution<<endOptional>> CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under <<beginOptional>>a Creative Commons Attribution NonCommercial<<endOptional>> CC BY-NC 4.0",
     "GPL-2.0": "licensed under the GNU General Public License<<beginOptional>> as published by the Free Software "
@@ -46,6 +61,10 @@ TEMPLATES = {
     "ISC": "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose "
            "with or without fee is hereby granted, provided that the above copyright notice and this permission notice "
            "appear in all copies.",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License<<beginOptional>> as published by the Free Software "
+                "Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 2.1",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License<<beginOptional>> as published by the Free Software "
+                "Foundation<<endOptional>>, <<beginOptional>>either <<endOptional>>version 3",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
@@ -54,6 +73,8 @@ TEMPLATES = {
            "paragraph) <<endOptional>>shall be included in all copies or substantial portions of the Software.",
     "MIT-notice": "<<beginOptional>>This <<var;words=2>> is <<endOptional>>released under the <<beginOptional>>terms of "
                   "the <<endOptional>>MIT License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 
