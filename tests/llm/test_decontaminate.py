@@ -40,3 +40,11 @@ def test_short_items_are_found_whole(spark):
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.score) for r in leaks(documents(spark, texts), benchmark).collect()}
     assert got == {(n, n, n) for n in range(4, 9)}
+
+
+def test_a_long_text_full_of_passages(spark):
+    """Were the text's words kept with every hit, this one text would take several gigabytes."""
+    item = sentence(1, 40)
+    docs = documents(spark, [(1, " ".join([item] * 500)), (2, sentence(2, 20_000))])
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert [tuple(r) for r in leaks(docs, benchmark).collect()] == [(1, 10, 40)]

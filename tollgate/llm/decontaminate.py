@@ -62,8 +62,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 12, mismatch
     mask are found where they stand whole, and not at all if they have fewer than
     ``LEAST_WORDS``.  Null texts hold nothing.  A repeated ``doc_id`` or ``item_id`` is reported once, with its best score.
 
-    The texts are streamed past the benchmark's seeds and never shuffled.  A benchmark
-    of more than ``seeds_per_pass`` seeds is looked up in several passes.
+    The texts are streamed past the benchmark's seeds and never shuffled.  A hit keeps only
+    the words of its text that lie under the item, and equal ones are kept once, so a long text with
+    many hits takes no more memory than its passages.  A benchmark of more than
+    ``seeds_per_pass`` seeds is looked up in several passes, one after the other.
     """
     items = with_row_keys(benchmark.select("item_id", words(F.col("text")).alias("item")), "items")
     shortest = min(map(len, masks))
@@ -73,17 +75,22 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_score: int = 12, mismatch
     known = seeds(own, masks)
     for mask in whole:
         known = known.union(seeds(own.where(F.size("words") == len(mask)), (mask,)))
-    known = materialize(known.select("seed", "_row", F.col("at").alias("item_at")), "seeds")
+    known = materialize(known.select("seed", "_row", F.col("at").alias("item_at"), F.size("words").alias("item_size")), "seeds")
     passes = max(1, -(-known.count() // seeds_per_pass))
     texts = seeds(docs.select("doc_id", words(F.col("text")).alias("words")), masks + whole)
     enough = F.least(F.lit(least_score), F.ceil(F.size("item") * 0.8))
-    found = None
+    shift = F.col("at") - F.col("item_at")
+    before = F.least(shift, F.lit(0))  # negative if the item begins before the text does
+    under = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("item_size") + before)
+    hits = None
     for number in range(passes):
         part = known.where(F.pmod(F.xxhash64("_row", "item_at"), F.lit(passes)) == number)
-        # the items' words join after the hit; Spark broadcasts them only if the written table is small
-        hits = texts.join(F.broadcast(part), "seed").join(items, "_row").select("doc_id", "item_id", enough.alias("enough"), overlap(
-            F.col("words"), F.col("item"), F.col("at") - F.col("item_at"), mismatch).alias("score"))
-        found = hits if found is None else found.union(hits)
+        more = texts.join(F.broadcast(part), "seed").select("doc_id", "_row", before.alias("shift"), under.alias("passage")).distinct()
+        if passes > 1:
+            more = materialize(more, "hits")  # so that only one pass's seeds are in memory
+        hits = more if hits is None else hits.union(more)
+    found = hits.join(items, "_row").select("doc_id", "item_id", enough.alias("enough"), overlap(
+        F.col("passage"), F.col("item"), F.col("shift"), mismatch).alias("score"))
     # filtered only here: inside the join, the scoring would keep it out of generated code
     return found.groupBy("doc_id", "item_id").agg(F.max(F.expr("if(score >= enough, score, null)")).alias("score")).where("score is not null")
 
