@@ -48,3 +48,4 @@ def test_a_long_text_full_of_passages(spark):
     docs = documents(spark, [(1, " ".join([item] * 500)), (2, sentence(2, 20_000))])
     benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
     assert [tuple(r) for r in leaks(docs, benchmark).collect()] == [(1, 10, 40)]
+    assert [r.doc_id for r in drop_leaks(docs, benchmark).collect()] == [2]
