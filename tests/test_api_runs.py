@@ -85,6 +85,15 @@ def test_a_reload_replaces_its_sessions(spark, tmp_path):
     assert counts() == {(1, 1): 4, (2, 0): 4, (3, 0): 2} and ingest.loaded_rows(spark, refused).count() == 1
 
 
+def test_many_sessions_of_a_day_share_its_files(spark, tmp_path):
+    log = spark.createDataFrame([attempt(i, DAYS[i % 2], i, 1, [{}, {}]) for i in range(200)], API_PAGES_SCHEMA)
+    staging, refused = tmp_path / "fetched", tmp_path / "refused"
+    for loaded in (log, log.filter("shard < 10")):
+        ingest.load_sessions(loaded, str(staging), str(refused))
+        assert ingest.loaded_rows(spark, str(refused)).groupBy("batch_date", "shard").count().filter("count = 2").count() == 200
+        assert len(list(staging.rglob("*.parquet"))) == 2 == len(list(refused.rglob("*.parquet")))
+
+
 def test_page_counts_beyond_an_integer(spark, tmp_path):
     request_log(spark).write.parquet(f"{tmp_path}/api_pages.parquet")
     rows = ingest.ingest_completeness(spark, str(tmp_path)).collect()

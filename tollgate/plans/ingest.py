@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.schemas import API_PAGES_SCHEMA, RECORD_FIELDS
 from tollgate.sources import api_log as api
 from tollgate.sources.tables import table_path
-from tollgate.workspace import materialize, scratch_path
+from tollgate.workspace import materialize, path_exists, scratch_path
 
 
 def attempts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,11 +60,21 @@ def ingest_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 def replace_sessions(rows: DataFrame, sessions: DataFrame, target: str) -> None:
     """Replace what ``target`` holds of the loaded ``sessions`` by ``rows``, and leave other sessions alone.
 
+    The table has a folder per day, not per session: a day may have thousands of
+    sessions.  A day that is loaded again is rewritten with the rows of its other sessions.
     Every session also leaves one row without an element, so that its earlier rows go
     even when it has none now.  ``loaded_rows`` leaves those out.
     """
-    (rows.unionByName(sessions, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*api.SESSION_KEY).parquet(target))
+    spark = rows.sparkSession
+    content = rows.unionByName(sessions, allowMissingColumns=True)
+    if path_exists(spark, target):
+        days = F.broadcast(sessions.select("batch_date").distinct())
+        others = spark.read.schema(content.schema).parquet(target).join(days, "batch_date", "left_semi").join(
+            sessions, list(api.SESSION_KEY), "left_anti")
+        content = materialize(content.unionByName(others), "loaded_days")
+    # a day's rows come together, so that each task writes few files; Spark splits large days
+    (content.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_date").parquet(target))
 
 
 def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -80,7 +90,7 @@ def load_sessions(attempts: DataFrame, staging_target: str, quarantine_target: s
     in both tables.
     """
     r = materialize(api.resolve_attempts(attempts).drop("body"))
-    sessions = r.select(*api.SESSION_KEY).distinct()
+    sessions = materialize(r.select(*api.SESSION_KEY).distinct(), "sessions")
     outcomes = api.page_outcomes(r)
     conformed = materialize(api.conform_elements(api.explode_used_pages(api.used_pages(r))))
     accepted = conformed.filter("accepted").select(
