@@ -106,3 +106,20 @@ def test_replay_reads_a_bucketed_published_table_without_shuffling_it(spark, sf0
     assert any("Bucketed: true" in block for block in scans)
     replayed = runs.replay_daily_batches(spark, sf001).count()
     assert plan.assigned.count() == replayed - 7000
+
+
+def test_replay_shuffles_its_rows_once_by_key(spark, sf001):
+    from tollgate.plans import pipeline as pl
+    from tollgate.plans.config import configured_suites
+    from tollgate.sources.tables import published, staged
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pl.plan_replay(staged(spark, sf001), published(spark, sf001).select("transaction_id"), *configured_suites(spark, sf001), MASKING)
+        text = plan_text(plan.assigned)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [block for block in text.split("\n\n") if ") Exchange" in block and "product_category" in block]
+    again = [block for block in shuffles if "REPARTITION_BY_COL" not in block]
+    # only rows without a key, looked up on their own, are shuffled a second time
+    assert len(shuffles) > len(again) == 1 and "isnull(transaction_id" in again[0]

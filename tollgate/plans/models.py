@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import models as mdl
-from tollgate.sources.tables import published
+from tollgate.sources.tables import COMPRESSION, published
 from tollgate.workspace import scratch_path
 
 
@@ -33,7 +33,7 @@ def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 def _write_counted(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df`` and return the number of rows written, observed during the write."""
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return int(observation.get["rows"])
 
 
