@@ -123,3 +123,16 @@ def test_replay_shuffles_its_rows_once_by_key(spark, sf001):
     again = [block for block in shuffles if "REPARTITION_BY_COL" not in block]
     # only rows without a key, looked up on their own, are shuffled a second time
     assert len(shuffles) > len(again) == 1 and "isnull(transaction_id" in again[0]
+
+
+def test_corrections_shuffle_each_side_once(spark, sf001):
+    from tollgate.plans.corrections import corrected_rows
+    from tollgate.sources.tables import published, staged
+
+    batches = staged(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(corrected_rows(published(spark, sf001), batches, batches.selectExpr("batch_date", "true as passed").distinct(), MASKING))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([block for block in text.split("\n\n") if ") Exchange" in block and "product_category" in block]) == 2

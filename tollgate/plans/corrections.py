@@ -108,10 +108,11 @@ def corrected_rows(published: DataFrame, batches: DataFrame, verdicts: DataFrame
     """
     passing = batches.join(F.broadcast(verdicts.filter("passed").select("batch_date")), "batch_date", "left_semi")
     values = [c for c in PUBLISHED_COLUMNS if c not in ("transaction_id", "data_quality_score", "processed_at")]
-    # a grouped maximum is combined before the shuffle, so a transaction sent over and over is no burden
-    latest = passing.groupBy("transaction_id").agg(F.max(F.struct("batch_date", "ingest_seq", F.struct(*values).alias("row"))).alias("_v"))
-    latest = latest.select("transaction_id", "_v.row.*").withColumn("_stays", F.coalesce(pub.publishable_condition(), F.lit(False)))
-    versions = pub.mask_columns(latest, rules).select("transaction_id", "_stays", F.struct(*values).alias("_new"))
+    stays = F.coalesce(pub.publishable_condition(), F.lit(False))
+    # partitioned by the masked key from the start: reduced and joined in place, without a second shuffle
+    masked = pub.mask_columns(passing.filter("transaction_id is not null").withColumn("_stays", stays), rules).repartition("transaction_id")
+    latest = masked.groupBy("transaction_id").agg(F.max(F.struct("batch_date", "ingest_seq", F.struct(*values).alias("row"), "_stays")).alias("_v"))
+    versions = latest.select("transaction_id", "_v._stays", F.col("_v.row").alias("_new"))
     rows = published.join(versions, "transaction_id", "left").filter("_stays is null or _stays")
     return rows.select(*[F.when(F.col("_stays"), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
                          for c in PUBLISHED_COLUMNS])
