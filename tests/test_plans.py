@@ -136,3 +136,14 @@ def test_corrections_shuffle_each_side_once(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len([block for block in text.split("\n\n") if ") Exchange" in block and "product_category" in block]) == 2
+
+
+def test_replay_shuffles_raw_ids_and_not_their_hashes(spark, sf001):
+    from tollgate.operators import publish as pub
+    from tollgate.sources.tables import staged
+
+    masked = pub.mask_by_key(staged(spark, sf001), MASKING)
+    text = plan_text(masked.groupBy("transaction_id").count())
+    shuffles = [block for block in text.split("\n\n") if ") Exchange" in block]
+    assert len(shuffles) == 1 and "hashpartitioning(sha2(" in shuffles[0]
+    assert not masked.exceptAll(pub.mask_columns(staged(spark, sf001), MASKING)).count()

@@ -93,8 +93,8 @@ def require_hashed_key(rules: list[MaskRule]) -> None:
         raise MaskingError("no masking rule hashes transaction_id")
 
 
-def apply_masking(df: DataFrame, rules: list[MaskRule]) -> DataFrame:
-    """Mask ``df`` as ``rules`` direct, in one projection; any bad rule raises."""
+def masked_columns(df: DataFrame, rules: list[MaskRule]) -> dict[str, Column]:
+    """The columns of ``df`` that ``rules`` mask, by name; any bad rule raises."""
     columns = set(df.columns)
     replacements: dict[str, Column] = {}
     for rule in rules:
@@ -109,4 +109,10 @@ def apply_masking(df: DataFrame, rules: list[MaskRule]) -> DataFrame:
         else:
             expr = redact_column(current)
         replacements[rule.column] = expr
+    return replacements
+
+
+def apply_masking(df: DataFrame, rules: list[MaskRule]) -> DataFrame:
+    """Mask ``df`` as ``rules`` direct, in one projection; any bad rule raises."""
+    replacements = masked_columns(df, rules)
     return df.withColumns(replacements) if replacements else df

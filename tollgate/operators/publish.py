@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.masking import MaskRule, apply_masking, require_hashed_key
+from tollgate.functions.masking import MaskRule, apply_masking, masked_columns, require_hashed_key
 from tollgate.functions.numeric import percent_half_up
 from tollgate.functions.timestamps import ntz_literal
 
@@ -52,6 +52,16 @@ def mask_columns(df: DataFrame, rules: list[MaskRule]) -> DataFrame:
     return apply_masking(df, list(rules))
 
 
+def mask_by_key(df: DataFrame, rules: list[MaskRule], partitions: int | None = None) -> DataFrame:
+    """``mask_columns``, with the result partitioned by the masked ``transaction_id``.
+
+    Rows are shuffled before they are masked: raw ids take a fraction of the space of their hashes.
+    """
+    require_hashed_key(rules)
+    key = masked_columns(df, rules)["transaction_id"]
+    return mask_columns(df.repartition(*([partitions] if partitions else []), key), rules)
+
+
 def dedup_by_key(df: DataFrame, keys, order_by="ingest_seq") -> DataFrame:
     """One row per key: the row with the lowest ``order_by`` (a column or a list, compared in order).
 

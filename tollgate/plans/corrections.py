@@ -110,7 +110,7 @@ def corrected_rows(published: DataFrame, batches: DataFrame, verdicts: DataFrame
     values = [c for c in PUBLISHED_COLUMNS if c not in ("transaction_id", "data_quality_score", "processed_at")]
     stays = F.coalesce(pub.publishable_condition(), F.lit(False))
     # partitioned by the masked key from the start: reduced and joined in place, without a second shuffle
-    masked = pub.mask_columns(passing.filter("transaction_id is not null").withColumn("_stays", stays), rules).repartition("transaction_id")
+    masked = pub.mask_by_key(passing.filter("transaction_id is not null").withColumn("_stays", stays), rules)
     latest = masked.groupBy("transaction_id").agg(F.max(F.struct("batch_date", "ingest_seq", F.struct(*values).alias("row"), "_stays")).alias("_v"))
     versions = latest.select("transaction_id", "_v._stays", F.col("_v.row").alias("_new"))
     rows = published.join(versions, "transaction_id", "left").filter("_stays is null or _stays")
