@@ -25,6 +25,17 @@ def _earlier_batches():
     return Window.partitionBy("user_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def compact_ids(rows: DataFrame) -> DataFrame:
+    """``rows`` with each ``transaction_id`` as the bytes that its hex digits stand for: the same order in half the space.
+
+    If any id is something else than lower-case hex digits in pairs, all stay as they are.
+    """
+    is_hex = F.regexp_like("transaction_id", F.lit(r"^([0-9a-f]{2})*\z"))
+    if rows.filter(~is_hex).isEmpty():
+        return rows.withColumn("transaction_id", F.unhex("transaction_id"))
+    return rows
+
+
 def rows_pushed_back(rows: DataFrame, firsts: DataFrame, batches: int) -> DataFrame:
     """Per user and batch, how many older rows come after the batch's ``first`` row in the history: ``shifted``.
 
@@ -55,6 +66,7 @@ def user_changes(rows: DataFrame, batches: int) -> DataFrame:
     ``late_rows`` are new rows placed before an older row of the user, ``shifted`` the older
     rows placed after a new one, and ``new_mean`` says whether the user's exact mean amount changed.
     """
+    rows = compact_ids(rows)  # ids are only compared here
     place = F.struct(*_dated(), F.col("transaction_id").alias("id"))
     cells = rows.groupBy(*USER_BATCH).agg(
         F.count(F.lit(1)).alias("new_rows"), F.count("amount").alias("_n"), (F.coalesce(F.sum("amount"), F.lit(0)) * 100).cast("decimal(20,0)").alias("_sum"),
