@@ -147,3 +147,19 @@ def test_replay_shuffles_raw_ids_and_not_their_hashes(spark, sf001):
     shuffles = [block for block in text.split("\n\n") if ") Exchange" in block]
     assert len(shuffles) == 1 and "hashpartitioning(sha2(" in shuffles[0]
     assert not masked.exceptAll(pub.mask_columns(staged(spark, sf001), MASKING)).count()
+
+
+def test_a_table_kept_by_key_is_joined_where_it_lies(spark):
+    from tollgate.workspace import discard, materialize
+
+    texts = materialize(spark.range(100).selectExpr("id as line", "repeat('word ', 5) as content"), "texts", by="line")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = texts.join(spark.range(0, 200, 10).withColumnRenamed("id", "line"), "line", "left_semi")
+        text = plan_text(found)
+        assert not any(") Exchange" in block and "content" in block for block in text.split("\n\n"))
+        assert found.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    discard(texts)
+    assert not spark.catalog.tableExists(texts.listed_as)

@@ -201,7 +201,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Lines are told apart by 64-bit hashes.
     """
     rows = with_row_keys(docs)
-    lines = materialize(distinct_lines(rows), "distinct_lines")
+    # the texts are joined with few lines again and again, and stay where they are
+    lines = materialize(distinct_lines(rows), "distinct_lines", by="line")
     kept = lines.join(near_repeats(lines, similarity), "line", "left_anti").groupBy(F.col("place._row").alias("_row")).agg(
         F.collect_list("place.pos").alias("_kept"))
     kept = materialize(kept, "kept_lines")

@@ -49,7 +49,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", by: str | None = None) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Used where a result feeds several actions, or where a later write changes
@@ -58,19 +58,27 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     readers prune columns and push filters down, and a lost executor only
     costs re-reading files, not recomputing the plan.  The plan's shuffle files
     are deleted at once, the table by ``discard`` or when the Spark application ends.
+
+    With ``by`` the table is kept in buckets of that column, as many as a shuffle has
+    partitions.  Joins on the column then read it as it lies, and only the other side is shuffled.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    listed = path.rsplit("/", 1)[-1].replace("-", "_") if by else None  # Spark keeps bucket layouts in its catalog
     kept = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        writer = df.write.option("compression", "zstd")
+        if by:
+            writer.format("parquet").option("path", path).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), by).saveAsTable(listed)
+        else:
+            writer.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, kept)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    table = spark.read.schema(df.schema).parquet(path)
-    table.written_to = path
+    table = spark.table(listed) if by else spark.read.schema(df.schema).parquet(path)
+    table.written_to, table.listed_as = path, listed
     return table
 
 
@@ -80,6 +88,8 @@ def discard(*tables: DataFrame) -> None:
         spark = table.sparkSession
         folder = spark._jvm.org.apache.hadoop.fs.Path(table.written_to)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        if table.listed_as:
+            spark.sql(f"DROP TABLE IF EXISTS {table.listed_as}")
 
 
 def with_row_keys(df: DataFrame, name: str = "keyed_rows") -> DataFrame:
