@@ -24,6 +24,15 @@ def test_reconciliation_balances(spark, sf001):
     assert sum(r["published_rows"] for r in rec) == replayed - seed
 
 
+def test_replay_writes_its_rows_once(spark, sf0001):
+    table, replay = runs.replay(spark, sf0001)
+    stored = table.read(spark)
+    assert replay.assigned.inputFiles() and set(replay.assigned.inputFiles()) <= set(stored.inputFiles())
+    before = spark.read.parquet(f"{sf0001}/published_transactions.parquet").count()
+    assert replay.assigned.count() == stored.count() - before > 0
+    assert replay.assigned.filter("batch_date is null or processed_at <> batch_date + interval 1 hour").count() == 0
+
+
 def test_incremental_history_equals_full_rebuild(spark, sf0001):
     incremental = runs.incremental_enrich_history(spark, sf0001)
     full = mdl.enrich_history(mdl.standardize_transactions(runs.replay_daily_batches(spark, sf0001)))

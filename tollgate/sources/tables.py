@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tollgate.schemas import PUBLISHED_COLUMNS, STAGED_COLUMNS
-from tollgate.workspace import materialize, path_exists
+from tollgate.workspace import dropping_shuffles, materialize, path_exists
 
 #: Masked keys are hex digits, which this codec stores in half the space.
 COMPRESSION = "zstd"
@@ -114,6 +115,19 @@ def append_rows(df: DataFrame, target: str | JdbcTable, row_count: int | None =
     return n
 
 
+def append_and_read(spark: SparkSession, table: AppendOnlyTable | BucketedTable, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to ``table`` and return them as read back from the files that this added.
+
+    The rows are computed and written once, even if they are computed from the table itself.
+    What is returned can be read until the table's content is replaced.
+    """
+    before = set(table.read(spark).inputFiles())
+    with dropping_shuffles(spark):
+        table.store(rows)
+    added = [unquote(file) for file in table.read(spark).inputFiles() if file not in before]
+    return spark.read.schema(rows.schema).parquet(*added) if added else spark.createDataFrame([], rows.schema)
+
+
 @dataclass(frozen=True)
 class AppendOnlyTable:
     """A Parquet table stored as read-only base files plus one folder this engine appends to.
@@ -171,6 +185,9 @@ class AppendOnlyTable:
     def append(self, df: DataFrame, row_count: int | None = None) -> int:
         return append_rows(df, self.appends, row_count)
 
+    def store(self, df: DataFrame) -> None:
+        write_table(df, self.appends, "append")
+
     def replace(self, spark: SparkSession, rows: DataFrame) -> "AppendOnlyTable":
         """Make ``rows`` the table's whole content; they may be computed from the table itself."""
         following = replace(self, base=(), generation=self.generation + 1)
@@ -221,9 +238,12 @@ class BucketedTable:
     def append(self, df: DataFrame, row_count: int | None = None) -> int:
         n = df.count() if row_count is None else row_count
         if n:
-            self._writer(df.select(*df.sparkSession.table(self.name).columns), "append").saveAsTable(self.name)
+            self.store(df)
         return n
 
+    def store(self, df: DataFrame) -> None:
+        self._writer(df.select(*df.sparkSession.table(self.name).columns), "append").saveAsTable(self.name)
+
     @property
     def erased(self) -> str:
         return f"{self.name}_erased"

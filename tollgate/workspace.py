@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession):
+    """Within this block the shuffle files of each query are deleted as soon as it ends."""
+    kept = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, kept)
+
+
 def materialize(df: DataFrame, name: str = "materialized", by: str | None = None) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
@@ -65,16 +77,12 @@ def materialize(df: DataFrame, name: str = "materialized", by: str | None = None
     spark = df.sparkSession
     path = scratch_path(spark, name)
     listed = path.rsplit("/", 1)[-1].replace("-", "_") if by else None  # Spark keeps bucket layouts in its catalog
-    kept = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with dropping_shuffles(spark):
         writer = df.write.option("compression", "zstd")
         if by:
             writer.format("parquet").option("path", path).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), by).saveAsTable(listed)
         else:
             writer.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, kept)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     table = spark.table(listed) if by else spark.read.schema(df.schema).parquet(path)
