@@ -149,6 +149,23 @@ def test_replay_shuffles_raw_ids_and_not_their_hashes(spark, sf001):
     assert not masked.exceptAll(pub.mask_columns(staged(spark, sf001), MASKING)).count()
 
 
+def test_keys_of_all_batches_are_shuffled_once_as_raw_ids(spark, sf001):
+    from tollgate.plans import pipeline as pl
+    from tollgate.plans.config import configured_suites
+    from tollgate.sources.tables import published, staged
+
+    known = published(spark, sf001).select("transaction_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pl.plan_replay(staged(spark, sf001), known, *configured_suites(spark, sf001), MASKING)
+        text = plan_text(plan.candidates.select("batch_date", "transaction_id").join(known, "transaction_id", "left"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [block for block in text.split("\n\n") if ") Exchange" in block]
+    # the other one is that of the published keys
+    assert len(shuffles) == 2 and sum("hashpartitioning(sha2(" in block for block in shuffles) == 1
+
+
 def test_a_table_kept_by_key_is_joined_where_it_lies(spark):
     from tollgate.workspace import discard, materialize
 

@@ -32,7 +32,7 @@ def publishing_outcome(days: DataFrame, verdicts: DataFrame, replay: pl.Replay)
     """``days(batch_date, records_inserted, ...)`` with each day's verdict and what it published."""
     published = replay.assigned.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("_new"), F.count("transaction_id").alias("_new_keys"))
-    keys = replay.candidates.groupBy("batch_date").agg(F.count("transaction_id").alias("_keys"))
+    keys = replay.candidates.filter("transaction_id is not null").groupBy("batch_date").agg(F.count(F.lit(1)).alias("_keys"))
     rows = days.join(verdicts.select("batch_date", "passed", "reason"), "batch_date").join(published, "batch_date", "left").join(
         keys, "batch_date", "left")
     count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
